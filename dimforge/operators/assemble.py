@@ -65,10 +65,11 @@ def home_currency_accounts(accounts: DataFrame, currency: str = "CNY") -> DataFr
     The currency is stripped of U+0020 and compared case-sensitively, so
     ``' CNY '`` is kept while ``'cny'``, ``''`` and a value with other padding
     are dropped.  The filter runs before any join, so it never removes a
-    master row.
+    master row.  The capture time is carried along; unused, it is pruned.
     """
     return (accounts
             .select(strip("accountid").alias("investorid"),
                     strip("password").alias("password"),
-                    F.coalesce(strip("currencyid"), F.lit(currency)).alias("currencyid"))
+                    F.coalesce(strip("currencyid"), F.lit(currency)).alias("currencyid"),
+                    "ods_load_ts")
             .where(F.col("currencyid") == F.lit(currency)))
