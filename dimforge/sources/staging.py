@@ -115,6 +115,10 @@ def table_scan(spark: SparkSession, staging_dir: str, name: str = "ctp_investor"
     return spark.table(name)
 
 
+# DuckDB form of a whole-table scan of the master.
+TABLE_SCAN_SQL = "SELECT * FROM ctp_investor"
+
+
 def sql_select(spark: SparkSession, staging_dir: str,
                sql: str = "select * from department", tables: list[str] | None = None) -> DataFrame:
     """Run SQL text over the staging tables, registered under their own names."""
@@ -122,6 +126,10 @@ def sql_select(spark: SparkSession, staging_dir: str,
     return spark.sql(sql)
 
 
+# DuckDB form of the ad hoc department query.
+SQL_SELECT_SQL = "SELECT * FROM department"
+
+
 def limit_rows(spark: SparkSession, staging_dir: str, name: str = "department", n: int = 10) -> DataFrame:
     """Any ``n`` stored rows of a table, for a quick look."""
     return read_staging(spark, staging_dir, name).limit(n)
