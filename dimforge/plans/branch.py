@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from dimforge.functions.hierarchy import parent_code
 from dimforge.functions.text import strip
 from dimforge.sources import catalog
-from dimforge.sources.staging import read_staging
+from dimforge.sources.staging import read_staging, require_columns
 from dimforge.session import fresh_path
 
 BRANCH_COLUMNS = ["branch_id", "branch_no", "branch_name", "up_branch_no", "branch_type",
@@ -63,6 +63,7 @@ def ensure_target(spark: SparkSession, table: str, schema: T.StructType = BRANCH
 def branch_dimension(spark: SparkSession, staging_dir: str, ds_date: str | None = None,
                      target: str = "branch_dimension") -> DataFrame:
     """Full refresh of the branch target; returns the target's rows afterwards."""
+    require_columns(spark, staging_dir, ["department"])
     ensure_target(spark, target)
     catalog.load(branch_rows(read_staging(spark, staging_dir, "department"), ds_date), target,
                  "overwrite")

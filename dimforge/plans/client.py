@@ -26,7 +26,7 @@ from dimforge.operators.assemble import Side, assemble, cleaned_side, home_curre
 from dimforge.plans.branch import business_date, ensure_target
 from dimforge.session import work_root
 from dimforge.sources import catalog
-from dimforge.sources.staging import Staging
+from dimforge.sources.staging import CLIENT_TABLES, Staging, require_columns
 
 CLIENT_COLUMNS = [
     "client_id", "brokers_id", "branch_id", "client_name", "client_fname", "client_type",
@@ -171,6 +171,7 @@ def client_master(spark: SparkSession, staging_dir: str, target: str = "client_m
     Password and identity numbers reach the target unmasked, as the warehouse
     expects; a target without those columns drops them when conforming.
     """
+    require_columns(spark, staging_dir, CLIENT_TABLES + ["code_book"])
     staging = Staging(spark, staging_dir)
     book = CodeBook(staging["code_book"])
     ensure_target(spark, target, CLIENT_SCHEMA)
