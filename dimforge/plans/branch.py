@@ -101,3 +101,8 @@ SELECT trim(departmentid, ' ') AS branch_id,
        CAST(NULL AS VARCHAR) AS ds_date
 FROM department
 """
+
+# DuckDB form of the partitioned daily loads: one copy of the branch rows per date.
+BRANCH_DIMENSION_DAILY_LOAD_SQL = "\nUNION ALL\n".join(
+    BRANCH_DIMENSION_SQL.replace("CAST(NULL AS VARCHAR) AS ds_date", f"'{d}' AS ds_date")
+    for d in ("20261230", "20261231"))

@@ -345,3 +345,8 @@ LEFT JOIN book b8 ON b8.system = 'SQ63' AND b8.domain = 'ct_ck.assetmanagetype'
 LEFT JOIN book b9 ON b9.system = 'SQ63' AND b9.domain = 'ct_ck.province_cn' AND b9.code = k_province
 LEFT JOIN book b10 ON b10.system = 'SQ63' AND b10.domain = 'ct_ck.city_cn' AND b10.code = k_city
 """
+
+# DuckDB form of the partitioned daily loads: one copy of the client rows per date.
+CLIENT_MASTER_DAILY_LOAD_SQL = ("WITH cm AS (" + CLIENT_MASTER_SQL + ")\n"
+                                "SELECT *, '20261230' AS ds_date FROM cm UNION ALL "
+                                "SELECT *, '20261231' AS ds_date FROM cm")
