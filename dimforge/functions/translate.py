@@ -6,9 +6,10 @@ a miss, a NULL code or an unknown system or domain gives the input unchanged.
 Translating once is not the same as translating twice, because some values are
 themselves codes of the same domain.
 
-Translation runs inside Spark as a left join against one domain's slice of the
-book, followed by ``coalesce(value, code)``.  The book is small and bounded, so
-its slices are broadcast and every lookup of a row happens in the same
+Translation runs inside Spark as a left join on ``(system, domain, code)``
+against the book, followed by ``coalesce(value, code)``.  The book is small and
+bounded, so it is broadcast once - every lookup joins the same relation and
+Spark reuses the exchange - and every lookup of a row happens in the same
 whole-stage-codegen pipeline without a shuffle of the large side.  The book is
 validated once (no NULL fields, one value per key) because a repeated key would
 multiply rows in a join; exact repeated rows are dropped first.
@@ -71,20 +72,34 @@ class CodeBook:
                 .select(F.col("code").alias(key), F.col("value").alias(value)))
         return F.broadcast(part) if self.broadcastable else part
 
+    def keyed(self) -> DataFrame:
+        """The whole book keyed by ``struct(system, domain, code)``.
+
+        Every translation joins this same relation, so Spark builds and
+        broadcasts it once and reuses the exchange for all lookups.
+        """
+        part = self.clean.select(F.struct("system", "domain", "code").alias("book_key"), "value")
+        return F.broadcast(part) if self.broadcastable else part
+
     def translate(self, df: DataFrame, specs: list[tuple[str, Column, str, str]]) -> DataFrame:
         """Add one translated column per ``(output, code expression, system, domain)``.
 
-        Each spec is one left join against its domain's slice; rows are never
-        added or dropped because the book has one value per key.
+        Each spec is one left join on ``(system, domain, code)`` against the
+        shared broadcast book; rows are never added or dropped because the
+        book has one value per key.  A NULL code finds no entry and stays NULL.
         """
-        for i, (out, code_expr, system, domain) in enumerate(specs):
-            code_col, key_col, value_col = f"__code_{i}", f"__key_{i}", f"__value_{i}"
-            df = df.withColumn(code_col, code_expr.cast("string"))
-            df = df.join(self.lookup(system, domain, key_col, value_col),
-                         F.col(code_col) == F.col(key_col), "left")
-            df = (df.withColumn(out, F.coalesce(F.col(value_col), F.col(code_col)))
-                    .drop(code_col, key_col, value_col))
-        return df
+        outputs = [out for out, _, _, _ in specs]
+        keep = [c for c in df.columns if c not in outputs]
+        df = df.select("*", *[expr.cast("string").alias(f"__code_{i}") for i, (_, expr, _, _) in enumerate(specs)])
+        book = self.keyed()
+        for i, (_, _, system, domain) in enumerate(specs):
+            probe = F.struct(F.lit(system).alias("system"), F.lit(domain).alias("domain"),
+                             F.col(f"__code_{i}").alias("code"))
+            side = book.select(F.col("book_key").alias(f"__key_{i}"), F.col("value").alias(f"__value_{i}"))
+            df = df.join(side, probe == F.col(f"__key_{i}"), "left")
+        return df.select(*[F.col(f"`{c}`") for c in keep],
+                         *[F.coalesce(F.col(f"__value_{i}"), F.col(f"__code_{i}")).alias(out)
+                           for i, out in enumerate(outputs)])
 
     def register_sql_function(self, spark: SparkSession, name: str = "translate_code") -> str:
         """Make translation callable by name from SQL text: ``name(system, domain, code)``.

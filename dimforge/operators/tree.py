@@ -32,21 +32,29 @@ def walk_up(edges: DataFrame, node: str = "node", parent: str = "parent",
     ensure_checkpoint_dir(spark)
     links = edges.select(F.col(node).alias("cur"), F.col(parent).alias("nxt"))
     frontier = edges.select(F.col(node).alias("node"), F.col(node).alias("cur"), F.lit(0).alias("depth"))
-    ancestors = spark.createDataFrame([], "node string, ancestor string, depth int")
-    cycles = spark.createDataFrame([], "node string, cycle_length int")
+    found: list[DataFrame] = []
+    loops: list[DataFrame] = []
+    listed = spark.createDataFrame([], "node string, ancestor string")
     for _ in range(max_steps):
         step = (frontier.join(links, "cur")
                         .select("node", F.col("nxt").alias("ancestor"), (F.col("depth") + 1).alias("depth")))
-        step = step.checkpoint()
-        cycles = cycles.unionByName(step.where(F.col("ancestor") == F.col("node"))
-                                        .select("node", F.col("depth").alias("cycle_length")))
+        loops.append(step.where(F.col("ancestor") == F.col("node"))
+                         .select("node", F.col("depth").alias("cycle_length")))
         fresh = (step.where(F.col("ancestor") != F.col("node"))
-                     .join(ancestors.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
+                     .join(listed, ["node", "ancestor"], "left_anti")
                      .checkpoint())
         if fresh.isEmpty():
             break
-        ancestors = ancestors.unionByName(fresh).checkpoint()
+        found.append(fresh)
+        listed = listed.unionByName(fresh.select("node", "ancestor"))
         frontier = fresh.select("node", F.col("ancestor").alias("cur"), "depth")
     else:
         raise RuntimeError(f"parent links still unresolved after {max_steps} steps")
-    return ancestors, cycles.checkpoint()
+    empty = spark.createDataFrame([], "node string, ancestor string, depth int")
+    ancestors = empty
+    for part in found:
+        ancestors = ancestors.unionByName(part)
+    cycles = loops[0]
+    for part in loops[1:]:
+        cycles = cycles.unionByName(part)
+    return ancestors, cycles
