@@ -16,11 +16,13 @@ is deduplicated, because the warehouse load keeps every join match.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.functions.text import equals_then, first_non_null, pick
+from dimforge.functions.text import equals_then, first_non_null, pick, strip
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.assemble import Side, assemble, cleaned_side, home_currency_accounts
 from dimforge.plans.branch import business_date, ensure_target
@@ -350,3 +352,80 @@ LEFT JOIN book b10 ON b10.system = 'SQ63' AND b10.domain = 'ct_ck.city_cn' AND b
 CLIENT_MASTER_DAILY_LOAD_SQL = ("WITH cm AS (" + CLIENT_MASTER_SQL + ")\n"
                                 "SELECT *, '20261230' AS ds_date FROM cm UNION ALL "
                                 "SELECT *, '20261231' AS ds_date FROM cm")
+
+
+# Staging sources with a capture time, and how each names the client it belongs to.
+TIMED_SOURCES = [("ctp_investor", "investorid"), ("cap_investor", "investorid"),
+                 ("investor_property", "investorid"), ("trading_account", "accountid")]
+
+
+class _SinceStaging(Staging):
+    """Staging tables as they stood before ``cutoff`` (untimed tables stay whole)."""
+
+    def __init__(self, base: Staging, cutoff):
+        super().__init__(base.spark, base.staging_dir)
+        self._base, self._cutoff = base, cutoff
+
+    def __getitem__(self, name: str) -> DataFrame:
+        df = self._base[name]
+        if "ods_load_ts" in df.columns:
+            df = df.where(F.col("ods_load_ts") < F.lit(self._cutoff))
+        return df
+
+
+class _KeyedStaging(Staging):
+    """Staging tables restricted to the masters of some stripped client ids."""
+
+    def __init__(self, base: Staging, keys: DataFrame):
+        super().__init__(base.spark, base.staging_dir)
+        self._base, self._keys = base, keys
+
+    def __getitem__(self, name: str) -> DataFrame:
+        df = self._base[name]
+        if name == "ctp_investor":
+            df = df.join(self._keys, strip("investorid") == F.col("changed_id"), "left_semi")
+        return df
+
+
+def changed_clients(staging: Staging, cutoff) -> DataFrame:
+    """Stripped client ids with a capture at or after ``cutoff`` in any timed source."""
+    frames = [staging[t].where(F.col("ods_load_ts") >= F.lit(cutoff))
+                        .select(strip(k).alias("changed_id"))
+              for t, k in TIMED_SOURCES]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.where(F.col("changed_id").isNotNull()).distinct()
+
+
+def client_master_merge_changed(staging: Staging, book: CodeBook, target: str, cutoff) -> None:
+    """Recompute the rows of clients captured since ``cutoff`` and swap them into ``target``.
+
+    Only masters whose stripped id changed are joined to their sources; the
+    target's other rows are kept as they are.  The merged contents replace the
+    target in one catalog switch.
+    """
+    spark = staging.spark
+    changed = changed_clients(staging, cutoff)
+    recomputed = client_master_rows(_KeyedStaging(staging, changed), book)
+    current = spark.table(target)
+    kept = current.join(changed, current["client_id"] == changed["changed_id"], "left_anti")
+    catalog.replace_atomically(kept.unionByName(recomputed), target, f"{work_root(spark)}/versions/{target}")
+
+
+def client_master_incremental(spark: SparkSession, staging_dir: str, cutoff=None,
+                              target: str = "client_master_incremental") -> DataFrame:
+    """Client target built from captures before ``cutoff``, then brought up to date.
+
+    The first load stands for yesterday's target; the incremental merge then
+    recomputes only clients with later captures.  Afterwards the target equals
+    a full rebuild from all captures.
+    """
+    cutoff = cutoff or dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    staging = Staging(spark, staging_dir)
+    book = CodeBook(staging["code_book"])
+    ensure_target(spark, target, CLIENT_SCHEMA)
+    catalog.replace_atomically(client_master_rows(_SinceStaging(staging, cutoff), book), target,
+                               f"{work_root(spark)}/versions/{target}")
+    client_master_merge_changed(staging, book, target, cutoff)
+    return spark.table(target)

@@ -40,3 +40,8 @@ def test_branch_dimension_plan_has_no_exchange(spark, small_dir):
     plan = branch.branch_rows(read_staging(spark, small_dir, "department"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_daily_load_replaces_only_its_partition(spark, medium_dir, matches_sql):
+    df = branch.branch_dimension_daily_load(spark, medium_dir, target="branch_daily_test")
+    matches_sql(df, branch.BRANCH_DIMENSION_DAILY_LOAD_SQL, medium_dir)

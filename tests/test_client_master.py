@@ -15,3 +15,15 @@ def test_client_master_plan_is_jvm_only(spark, small_dir):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_daily_load_keeps_other_partitions(spark, medium_dir, matches_sql):
+    df = client.client_master_daily_load(spark, medium_dir, target="client_daily_test")
+    matches_sql(df, client.CLIENT_MASTER_DAILY_LOAD_SQL, medium_dir)
+
+
+def test_incremental_merge_equals_full_rebuild(spark, data_dir, matches_sql):
+    for tables in ["sf0.01", "odd"]:
+        d = f"{data_dir}/{tables}"
+        df = client.client_master_incremental(spark, d, target=f"client_incr_{tables.replace('.', '')}")
+        matches_sql(df, client.CLIENT_MASTER_SQL, d)
