@@ -9,7 +9,9 @@ each table are prefixed with the table's short name, so same-named columns
 stay apart.
 
 NULL keys never match.  Spark infers ``IsNotNull`` on the join keys and drops
-such rows before the shuffle; adaptive execution splits skewed key partitions.
+such rows before the shuffle.  A key holding a large share of the master (a
+blank id, say) would put all its rows in one task of every join in the
+chain, so such hot keys are found first with a bounded sketch and salted.
 """
 
 from __future__ import annotations
@@ -37,21 +39,61 @@ class Side:
     required: bool = False
 
 
-def assemble(master: DataFrame, key: str, sides: list[Side], master_name: str = "m") -> DataFrame:
+# A key holding at least this many master rows is spread over salt buckets.
+DEFAULT_HOT_KEY_ROWS = 2_000_000
+DEFAULT_SALT_BUCKETS = 64
+# Most keys the hot-key sketch reports (a bounded list).
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEYS) -> list[str]:
+    """Keys holding at least ``min_rows`` rows, from one frequent-items sketch pass.
+
+    The sketch reads only the key column and keeps bounded state per task; the
+    answer holds at most ``max_keys`` keys.
+    """
+    items = (df.select(F.expr(f"approx_top_k(`{key}`, {max_keys}, {max(4 * max_keys, 8192)})").alias("top"))
+               .select(F.explode("top").alias("i"))
+               .where(F.col("i.item").isNotNull() & (F.col("i.count") >= min_rows))
+               .select(F.col("i.item").cast("string").alias("k")))
+    return [r.k for r in items.collect()]
+
+
+def assemble(master: DataFrame, key: str, sides: list[Side], master_name: str = "m",
+             hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+             salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Master rows joined to every side on ``master.key == side.key``.
 
     Required sides are inner-joined (master rows without a match vanish);
     optional sides are left-joined (unmatched master rows stay, with NULLs).
     Repeated keys multiply rows: a master row yields
     ``prod(required matches) * prod(max(1, optional matches))`` rows.
+
+    Hot keys (at least ``hot_key_rows`` master rows, found by a sketch pass)
+    are salted: their master rows are spread over ``salt_buckets`` buckets
+    and the side rows of those keys are repeated once per bucket, so no task
+    receives a whole hot key.  ``hot_key_rows=None`` skips the check.
     """
+    hot = hot_keys(master, key, hot_key_rows) if hot_key_rows else []
     out = prefixed(master, master_name)
     master_key = F.col(f"{master_name}_{key}")
+    salt_col = f"{master_name}__salt"
+    if hot:
+        is_hot = master_key.isin(hot)
+        out = out.withColumn(salt_col, F.when(is_hot, F.floor(F.rand(7) * salt_buckets)).otherwise(0).cast("int"))
     for side in sorted(sides, key=lambda s: not s.required):
         side_df = prefixed(side.df, side.name)
-        out = out.join(side_df, master_key == F.col(f"{side.name}_{side.key}"),
-                       "inner" if side.required else "left")
-    return out
+        side_key = F.col(f"{side.name}_{side.key}")
+        cond = master_key == side_key
+        if hot:
+            side_salt = f"{side.name}__salt"
+            buckets = F.when(side_key.isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+            side_df = side_df.withColumn(side_salt, F.explode(buckets))
+            cond = cond & (F.col(salt_col) == F.col(side_salt))
+        out = out.join(side_df, cond, "inner" if side.required else "left")
+        if hot:
+            out = out.drop(f"{side.name}__salt")
+    return out.drop(salt_col) if hot else out
 
 
 def cleaned_side(df: DataFrame, key: str, values: list[str], key_name: str = "investorid") -> DataFrame:

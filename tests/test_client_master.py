@@ -27,3 +27,20 @@ def test_incremental_merge_equals_full_rebuild(spark, data_dir, matches_sql):
         d = f"{data_dir}/{tables}"
         df = client.client_master_incremental(spark, d, target=f"client_incr_{tables.replace('.', '')}")
         matches_sql(df, client.CLIENT_MASTER_SQL, d)
+
+
+def test_salted_hot_keys_give_the_same_rows(spark, data_dir):
+    from tests.compare import spark_rows
+    from dimforge.operators import assemble as asm
+
+    for tables in ["sf0.01", "odd"]:
+        staging = Staging(spark, f"{data_dir}/{tables}")
+        master, sides = client.client_sources(staging)
+        hot = asm.hot_keys(master, "investorid", 2)
+        assert hot
+        plain = asm.assemble(master, "investorid", sides, hot_key_rows=None)
+        salted = asm.assemble(master, "investorid", sides, hot_key_rows=2, salt_buckets=4)
+        cols = ["m_investorid", "m_ods_load_ts", "c_ods_load_ts", "s_ods_load_ts", "t_ods_load_ts",
+                "a_idcardaddress", "e_education"]
+        assert spark_rows(salted.select(cols)) == spark_rows(plain.select(cols))
+        assert "m__salt" not in salted.columns
