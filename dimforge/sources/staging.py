@@ -103,6 +103,13 @@ class Staging:
             self._frames[name] = read_staging(self.spark, self.staging_dir, name)
         return self._frames[name]
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Staging":
+        """Staging tables given as DataFrames (from another source, or built in memory)."""
+        staging = cls(spark, "")
+        staging._frames = dict(frames)
+        return staging
+
     def register_views(self, names: list[str] | None = None) -> None:
         """Make staging tables queryable by name from SQL text."""
         for name in names or list(STAGING_COLUMNS):
