@@ -65,24 +65,46 @@ def merge_newer(target: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("client_id", "v.load_ts", "v.source_id", *[f"v.{n}" for n in TRACKED_NAMES])
 
 
-def versions(caps: DataFrame) -> DataFrame:
+def versions(caps: DataFrame, bucket: str = "day") -> DataFrame:
     """Validity intervals of the tracked values per key (type 2 history).
 
     Exact copies are removed first.  A version starts at a key's first capture
     and at every capture whose tracked values differ from the previous
     capture's (NULL equal to NULL); it ends where the next version starts.
+
+    The previous and next captures are found within ``(key, bucket)`` groups
+    (``bucket`` truncates the capture time), and across bucket boundaries
+    through a small table of each bucket's last capture and first version.
+    A client captured a great many times is thus spread over its buckets
+    instead of being ordered in one task.
     """
-    distinct_caps = caps.dropDuplicates(["client_id", "load_ts", "source_id"])
-    by_key = Window.partitionBy("client_id").orderBy("load_ts", "source_id")
+    vals = F.struct(*TRACKED_NAMES)
+    order = ["load_ts", "source_id"]
+    d = (caps.dropDuplicates(["client_id", "load_ts", "source_id"])
+             .withColumn("bucket", F.date_trunc(bucket, "load_ts")))
+    in_bucket = Window.partitionBy("client_id", "bucket").orderBy(*order)
+    by_bucket = Window.partitionBy("client_id").orderBy("bucket")
+
+    d = d.withColumn("prev_in_bucket", F.lag(vals).over(in_bucket))
+    last = (d.groupBy("client_id", "bucket").agg(F.max(F.struct(*order, vals.alias("v"))).alias("last"))
+             .withColumn("prev_bucket_last", F.lag("last.v").over(by_bucket))
+             .select("client_id", "bucket", "prev_bucket_last"))
+    d = d.join(last, ["client_id", "bucket"])
+    first_in_bucket = F.lag("load_ts").over(in_bucket).isNull()
+    prev = F.when(first_in_bucket, F.col("prev_bucket_last")).otherwise(F.col("prev_in_bucket"))
     same = F.lit(True)
     for n in TRACKED_NAMES:
-        same = same & F.col(n).eqNullSafe(F.lag(n).over(by_key))
-    starts = (distinct_caps.withColumn("is_start", F.lag("load_ts").over(by_key).isNull() | ~same)
-                           .where(F.col("is_start")))
-    by_version = Window.partitionBy("client_id").orderBy("load_ts", "source_id")
-    return starts.select("client_id", *TRACKED_NAMES, F.col("load_ts").alias("valid_from"),
-                         F.lead("load_ts").over(by_version).alias("valid_to")) \
-                 .withColumn("is_current", F.col("valid_to").isNull())
+        same = same & F.col(n).eqNullSafe(prev[n])
+    starts = d.withColumn("is_start", prev.isNull() | ~same).where(F.col("is_start"))
+
+    starts = starts.withColumn("next_in_bucket", F.lead("load_ts").over(in_bucket))
+    first = (starts.groupBy("client_id", "bucket").agg(F.min("load_ts").alias("first_start"))
+                   .withColumn("next_bucket_first", F.lead("first_start").over(by_bucket))
+                   .select("client_id", "bucket", "next_bucket_first"))
+    starts = starts.join(first, ["client_id", "bucket"])
+    return (starts.select("client_id", *TRACKED_NAMES, F.col("load_ts").alias("valid_from"),
+                          F.coalesce("next_in_bucket", "next_bucket_first").alias("valid_to"))
+                  .withColumn("is_current", F.col("valid_to").isNull()))
 
 
 def changed_columns(old: str, new: str) -> Column:

@@ -47,3 +47,18 @@ def test_merge_is_idempotent_and_keeps_newer(spark):
     want = [("1", "new"), ("2", "old2"), ("3", "n3")]
     assert sorted((r.client_id, r.mobile) for r in once.collect()) == want
     assert sorted((r.client_id, r.mobile) for r in twice.collect()) == want
+
+
+def test_versions_cross_bucket_boundaries(spark):
+    from dimforge.operators.captures import versions
+    t = dt.datetime
+    rows = [("1", t(2026, 10, 1, 23), "a", None, "1", None), ("1", t(2026, 10, 2, 1), "a", None, "1", None),
+            ("1", t(2026, 10, 2, 5), "b", None, "1", None), ("1", t(2026, 10, 5), "b", None, "1", None),
+            ("1", t(2026, 10, 6), "a", None, "1", None), ("2", t(2026, 10, 3), None, None, None, None),
+            ("2", t(2026, 10, 4), None, None, None, None)]
+    got = sorted((r.client_id, r.mobile, r.valid_from, r.valid_to, r.is_current)
+                 for r in versions(_caps(spark, rows)).collect())
+    assert got == [("1", "a", t(2026, 10, 1, 23), t(2026, 10, 2, 5), False),
+                   ("1", "a", t(2026, 10, 6), None, True),
+                   ("1", "b", t(2026, 10, 2, 5), t(2026, 10, 6), False),
+                   ("2", None, t(2026, 10, 3), None, True)]
