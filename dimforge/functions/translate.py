@@ -51,7 +51,7 @@ class CodeBook:
     """A validated code book with its join and SQL forms.
 
     Building it runs one small aggregate over the book to validate it and to
-    learn its size, which decides whether its slices are broadcast.
+    learn its size, which decides whether it is broadcast.
     """
 
     def __init__(self, book: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
@@ -65,13 +65,6 @@ class CodeBook:
         self.rows = summary["rows"]
         self.broadcastable = self.rows <= max_broadcast_rows
 
-    def lookup(self, system: str, domain: str, key: str = "code", value: str = "value") -> DataFrame:
-        """The ``(code, value)`` pairs of one domain, broadcast when small enough."""
-        part = (self.clean
-                .where((F.col("system") == F.lit(system)) & (F.col("domain") == F.lit(domain)))
-                .select(F.col("code").alias(key), F.col("value").alias(value)))
-        return F.broadcast(part) if self.broadcastable else part
-
     def keyed(self) -> DataFrame:
         """The whole book keyed by ``struct(system, domain, code)``.
 

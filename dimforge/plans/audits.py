@@ -17,7 +17,7 @@ from dimforge.functions.translate import CodeBook
 from dimforge.operators.assemble import Side, assemble
 from dimforge.operators.quality import (OTHER_WHITESPACE, column_profile, count_if, exact_repeats, flag_exists,
                                         key_whitespace, repeated_keys, sorted_distinct, union_all)
-from dimforge.plans.client import CODE_SYSTEM, DOMAIN_PREFIX, client_sources
+from dimforge.plans.client import CLIENT_MASTER_SQL, CODE_SYSTEM, DOMAIN_PREFIX, client_master_rows, client_sources
 from dimforge.plans.fields import master_with_override
 from dimforge.session import fresh_path
 from dimforge.sources.staging import (CLIENT_TABLES, KEY_COLUMNS, SHARED_CLIENT_COLUMNS, STAGING_COLUMNS,
@@ -530,3 +530,40 @@ FROM {t}""")
 # DuckDB form of the column profile (blank and padding white space: space, tab,
 # no-break space, ideographic space).
 STAGING_NULL_PROFILE_SQL = _profile_sql()
+
+
+def client_id_spellings(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Client ids that the master stores under several raw spellings.
+
+    The client master strips the id for ``client_id`` but joins on the raw id,
+    so each spelling (``'0001'``, ``'0001 '``, ...) yields its own rows with the
+    same ``client_id`` and only the spellings its sources share get their data.
+    Per such client: the spellings sorted by code point, master rows, and
+    client master rows.
+    """
+    staging = Staging(spark, staging_dir)
+    m = staging["ctp_investor"].select(strip("investorid").alias("client_id"), F.col("investorid").alias("raw_id"))
+    spellings = (m.where(F.col("client_id") != "")
+                  .groupBy("client_id", "raw_id").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("client_id")
+                  .agg(F.count(F.lit(1)).alias("spelling_count"),
+                       F.array_sort(F.collect_list("raw_id")).alias("spellings"),
+                       F.sum("n").cast("bigint").alias("master_rows"))
+                  .where(F.col("spelling_count") >= 2))
+    book = CodeBook(staging["code_book"])
+    emitted = (client_master_rows(staging, book).groupBy("client_id")
+               .agg(F.count(F.lit(1)).alias("client_master_rows")))
+    return (spellings.join(emitted, "client_id", "left")
+                     .select("client_id", "spellings", "master_rows",
+                             F.coalesce("client_master_rows", F.lit(0).cast("bigint")).alias("client_master_rows")))
+
+
+# DuckDB form of the spelling report, over the DuckDB form of the client master.
+CLIENT_ID_SPELLINGS_SQL = ("WITH cm AS (" + CLIENT_MASTER_SQL + """),
+s AS (SELECT trim(investorid, ' ') AS client_id, list_sort(list(DISTINCT investorid)) AS spellings,
+             count(*) AS master_rows
+      FROM ctp_investor WHERE trim(investorid, ' ') <> '' GROUP BY 1 HAVING count(DISTINCT investorid) >= 2)
+SELECT s.client_id, s.spellings, s.master_rows,
+       (SELECT count(*) FROM cm WHERE cm.client_id = s.client_id) AS client_master_rows
+FROM s
+""")

@@ -23,6 +23,7 @@ JOBS = [
     (audits.null_key_recovery, audits.NULL_KEY_RECOVERY_SQL),
     (audits.shared_contact_clients, audits.SHARED_CONTACT_CLIENTS_SQL),
     (audits.shared_id_document_clients, audits.SHARED_ID_DOCUMENT_CLIENTS_SQL),
+    (audits.client_id_spellings, audits.CLIENT_ID_SPELLINGS_SQL),
 ]
 
 
