@@ -105,3 +105,11 @@ def test_atomic_replace_survives_a_failed_run(spark, target):
     assert rows(spark, target) == [("N", "N", 1)]
     catalog.replace_atomically(spark.createDataFrame([("M", "M", 2)], SCHEMA), target, versions)
     assert rows(spark, target) == [("M", "M", 2)]
+
+
+def test_overwrite_twice_equals_once(spark, target):
+    df = spark.createDataFrame([("A", "B", 1), ("A", "B", 1)], SCHEMA)
+    catalog.load(df, target)
+    once = rows(spark, target)
+    catalog.load(df, target)
+    assert rows(spark, target) == once == [("A", "B", 1), ("A", "B", 1)]

@@ -30,3 +30,31 @@ def test_forms_agree(spark, book, probes):
     data.createOrReplaceTempView("probes")
     got_sql = dict(spark.sql("SELECT i, translate_prop(s, d, c) FROM probes").collect())
     assert got_sql == expected
+
+
+# Translation cases: (system, domain, code, expected result).
+CASES = [
+    ("SQ63", "ct_ck.id_type", "A", "a"), ("SQ63", "ct_ck.id_type", "E", "E"), ("SQ63", "ct_ck.id_type", "O", "N"),
+    ("SQ63", "ct_ck.id_type", "A ", "A "), ("SQ63", "ct_ck.id_type", "", ""), ("SQ63", "ct_ck.id_type", None, None),
+    ("SQ63", "ct_ck.money_type", "USD", "1"), ("SQ63", "ct_ck.money_type", "usd", "usd"),
+    ("SQ63", "ct_ck.trade_type", "6", "12"), ("SQ63", "ct_ck.sett_trade_type", "31", "2"),
+    ("SQ63", "ct_ck.bank_no", "Z", "z"), ("SQ63", "ct_ck.isactive", "1", "0"),
+    ("SQ63", "ct_ck.city_cn", "156440300", "深圳市"), ("SQ63", "ct_ck.gender", "1", "1"),
+    ("SQ63", None, "A", "A"), ("other", "ct_ck.id_type", "A", "A"), (None, "ct_ck.id_type", "A", "A"),
+]
+BOOK = [
+    ("SQ63", "ct_ck.id_type", "A", "a"), ("SQ63", "ct_ck.id_type", "N", "y"), ("SQ63", "ct_ck.id_type", "O", "N"),
+    ("SQ63", "ct_ck.money_type", "USD", "1"), ("SQ63", "ct_ck.trade_type", "2", "12"),
+    ("SQ63", "ct_ck.trade_type", "6", "12"), ("SQ63", "ct_ck.sett_trade_type", "31", "2"),
+    ("SQ63", "ct_ck.bank_no", "Z", "z"), ("SQ63", "ct_ck.isactive", "1", "0"),
+    ("SQ63", "ct_ck.city_cn", "156440300", "深圳市"),
+]
+
+
+def test_translation_cases_through_sql(spark):
+    cb = CodeBook(spark.createDataFrame(BOOK, "system string, domain string, code string, value string"))
+    cb.register_sql_function(spark, "translate_case")
+    spark.createDataFrame([(i, s, d, c) for i, (s, d, c, _) in enumerate(CASES)],
+                          "i int, s string, d string, c string").createOrReplaceTempView("cases")
+    got = dict(spark.sql("SELECT i, translate_case(s, d, c) FROM cases").collect())
+    assert got == {i: want for i, (_, _, _, want) in enumerate(CASES)}
