@@ -26,7 +26,7 @@ from dimforge.functions.text import equals_then, first_non_null, pick, strip
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.assemble import Side, assemble, cleaned_side, home_currency_accounts
 from dimforge.plans.branch import business_date, ensure_target
-from dimforge.session import work_root
+from dimforge.session import ensure_checkpoint_dir, work_root
 from dimforge.sources import catalog
 from dimforge.sources.staging import CLIENT_TABLES, Staging, require_columns
 
@@ -186,13 +186,17 @@ def client_master_daily_load(spark: SparkSession, staging_dir: str,
                              target: str = "client_master_daily") -> DataFrame:
     """Load the client master into ``ds_date`` partitions, one date at a time.
 
-    A reload of a date replaces only that date's partition.
+    A reload of a date replaces only that date's partition.  The rows are
+    computed once and written with ``checkpoint()`` to the shared checkpoint
+    folder; every load then reads those files instead of joining the six
+    sources again.
     """
     staging = Staging(spark, staging_dir)
     book = CodeBook(staging["code_book"])
     schema = T.StructType(CLIENT_SCHEMA.fields + [T.StructField("ds_date", T.StringType(), True)])
     ensure_target(spark, target, schema, partition_by=["ds_date"])
-    rows = client_master_rows(staging, book)
+    ensure_checkpoint_dir(spark)
+    rows = client_master_rows(staging, book).checkpoint()
     for d in dates:
         catalog.load_partition(rows, target, "ds_date", d)
     return spark.table(target).select(*CLIENT_COLUMNS, "ds_date")

@@ -17,7 +17,9 @@ Structured Streaming:
   the count per ``(day, branch, client)``; every micro-batch upserts those
   absolute counts into a detail table and recomputes the totals of the days
   and branches it touched, so each window's row is written with its full
-  counts and a replayed batch writes the same values again.
+  counts and a replayed batch writes the same values again.  Detail rows of
+  days whose window has closed are dropped, so the detail table holds only
+  the open days.
 
 Both sinks replace their table versions atomically (see
 ``dimforge.sources.catalog.replace_atomically``), so a reader never sees a
@@ -38,7 +40,8 @@ from dimforge.sources import catalog
 from dimforge.sources.staging import staging_schema
 
 # How late a capture may arrive, by capture time, and still be counted.
-LATENESS = "13 days"
+LATENESS_DAYS = 13
+LATENESS = f"{LATENESS_DAYS} days"
 MICROS_PER_DAY = 86_400_000_000
 
 KEYED_SCHEMA = T.StructType(
@@ -120,23 +123,29 @@ def _same_group(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
-def _count_merger(detail: str, counts: str, root: str):
+def _count_merger(detail: str, counts: str, root: str, closed_after_days: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keys = ["day", "branch_id", "client_id"]
-        batch = batch.select(*keys, "captures")
+        batch = batch.select(*keys, "captures").persist()
         current = spark.table(detail)
-        kept = current.join(batch, _same_group(current, batch, keys), "left_anti")
-        catalog.replace_atomically(kept.unionByName(batch), detail, f"{root}/{detail}")
+        full = current.join(batch, _same_group(current, batch, keys), "left_anti").unionByName(batch).persist()
         touched = batch.select("day", "branch_id").distinct()
-        fresh_detail = spark.table(detail)
-        totals = (fresh_detail.join(touched, _same_group(fresh_detail, touched, ["day", "branch_id"]), "left_semi")
-                              .groupBy("day", "branch_id")
-                              .agg(F.sum("captures").cast("bigint").alias("captures"),
-                                   F.count(F.lit(1)).alias("clients")))
+        totals = (full.join(touched, _same_group(full, touched, ["day", "branch_id"]), "left_semi")
+                      .groupBy("day", "branch_id")
+                      .agg(F.sum("captures").cast("bigint").alias("captures"),
+                           F.count(F.lit(1)).alias("clients")))
         old = spark.table(counts)
         untouched = old.join(touched, _same_group(old, touched, ["day", "branch_id"]), "left_anti")
         catalog.replace_atomically(untouched.unionByName(totals), counts, f"{root}/{counts}")
+        newest = full.agg(F.max("day")).first()[0]
+        kept = full
+        if newest is not None:
+            # Days whose window closed can get no more updates; their totals are final.
+            kept = full.where(F.col("day") >= F.date_sub(F.lit(newest), closed_after_days))
+        catalog.replace_atomically(kept, detail, f"{root}/{detail}")
+        full.unpersist()
+        batch.unpersist()
     return merge
 
 
@@ -150,7 +159,7 @@ def start_capture_count_stream(spark: SparkSession, source: str, counts: str, ch
     updates = capture_count_updates(read_capture_stream(spark, source, max_files_per_trigger))
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_count_merger(detail, counts, f"{work_root(spark)}/versions")))
+              .foreachBatch(_count_merger(detail, counts, f"{work_root(spark)}/versions", LATENESS_DAYS + 2)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "0 seconds")
     return writer.start()
 
