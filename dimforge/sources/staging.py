@@ -172,6 +172,13 @@ def schema_check(spark: SparkSession, staging_dir: str,
     return result
 
 
+# DuckDB form of the schema check on complete tables: stored row counts, nothing missing.
+STAGING_SCHEMA_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, []::VARCHAR[] AS missing_columns FROM {t}"
+    for t in ["department", "ctp_investor", "cap_investor", "investor_property", "trading_account",
+              "investor_ex", "investor_edu", "code_book"])
+
+
 def require_columns(spark: SparkSession, staging_dir: str, names: list[str]) -> None:
     """Stop a dependent job when a staging table lacks a required column."""
     for name in names:

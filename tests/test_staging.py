@@ -38,3 +38,7 @@ def test_declared_schema_keeps_values_exactly(spark, small_dir):
     assert [f.dataType.simpleString() for f in df.schema.fields][-1] == "timestamp"
     assert all(f.dataType.simpleString() == "string" for f in df.schema.fields[:-1])
     assert df.count() == spark.read.parquet(os.path.join(small_dir, "ctp_investor.parquet")).count()
+
+
+def test_schema_check_matches_sql(spark, medium_dir, matches_sql):
+    matches_sql(staging.schema_check(spark, medium_dir), staging.STAGING_SCHEMA_CHECK_SQL, medium_dir)
