@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.operators.captures import (LATEST_COLUMNS, TRACKED_NAMES, as_latest_table, captures,
+from dimforge.operators.captures import (TRACKED_NAMES, as_latest_table, captures,
                                          changed_columns, latest_per_key, merge_newer, versions)
 from dimforge.plans.branch import ensure_target
 from dimforge.session import fresh_path, work_root
@@ -126,6 +126,3 @@ SELECT * FROM (
   FROM n LEFT JOIN o ON o.client_id = n.client_id)
 WHERE change = 'added' OR len(changed_columns) > 0
 """
-
-__all__ = ["LATEST_COLUMNS", "client_latest_capture", "client_master_upsert", "client_history_scd2",
-           "client_snapshot_diff"]

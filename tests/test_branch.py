@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from dimforge.functions.hierarchy import parent_code
 from dimforge.plans import branch

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dimforge.operators.captures import as_latest_table, captures, latest_per_key, merge_newer
 from dimforge.plans import history
