@@ -6,7 +6,7 @@ columns are dropped, the order follows the target) because ``insertInto`` is
 positional.  Only ``overwrite`` and ``append`` are accepted; any other mode is
 rejected before anything is written.
 
-Three overwrite scopes are offered:
+Four overwrite scopes are offered:
 
 * ``load`` replaces the whole table (or appends to it);
 * ``load_partition`` replaces only one partition of a partitioned target, via
@@ -14,7 +14,10 @@ Three overwrite scopes are offered:
 * ``replace_atomically`` writes the new contents to a fresh folder and then
   points the table at it in one catalog operation, so readers see either the
   complete old or the complete new contents, and a run that dies part way
-  leaves the table as it was.
+  leaves the table as it was;
+* ``overwrite_touched_partitions`` replaces the partitions the new rows fall
+  in (dynamic partition overwrite), as an incremental merge into a keyed,
+  bucketed table needs.
 """
 
 from __future__ import annotations
@@ -124,3 +127,22 @@ def replace_atomically(df: DataFrame, table: str, versions_root: str) -> str:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     return location
+
+
+def overwrite_touched_partitions(df: DataFrame, table: str) -> None:
+    """Replace exactly the partitions of ``table`` that ``df`` has rows for.
+
+    The rows are conformed to the table (partition columns included) and
+    written with dynamic partition overwrite: partitions without rows in
+    ``df`` are left as they are.  ``df`` must not read ``table`` itself
+    (checkpoint it first when it does).
+    """
+    spark = df.sparkSession
+    conformed = conform(df, _target_schema(spark, table))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        conformed.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)

@@ -8,8 +8,10 @@ Structured Streaming:
   ``(ods_load_ts, raw id)`` order.  The per-key maximum lives in Spark's state
   store (checkpointed with the offsets); every micro-batch emits the keys it
   changed and merges them into a keyed catalog table, the later capture
-  winning.  The merge compares capture order rather than trusting arrival
-  order, so replaying a batch after a failure changes nothing.
+  winning.  The table is partitioned into hash buckets of the client id and a
+  batch rewrites only the buckets its keys fall in.  The merge compares
+  capture order rather than trusting arrival order, so replaying a batch
+  after a failure changes nothing.
 
 * ``run_capture_count_stream`` counts captures and distinct clients per UTC
   day and branch.  A watermark of 13 days bounds the state: a day's counts
@@ -21,9 +23,9 @@ Structured Streaming:
   days whose window has closed are dropped, so the detail table holds only
   the open days.
 
-Both sinks replace their table versions atomically (see
-``dimforge.sources.catalog.replace_atomically``), so a reader never sees a
-half-written batch and a stopped query restarts from its checkpoint.
+The count sinks replace their table versions atomically (see
+``dimforge.sources.catalog.replace_atomically``); the keyed table replaces
+whole buckets.  A stopped query restarts from its checkpoint.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from pyspark.sql import types as T
 from dimforge.functions.text import strip
 from dimforge.operators.captures import TRACKED_NAMES, as_latest_table, captures, merge_newer
 from dimforge.plans.branch import ensure_target
-from dimforge.session import work_root
+from dimforge.session import ensure_checkpoint_dir, work_root
 from dimforge.sources import catalog
 from dimforge.sources.staging import staging_schema
 
@@ -44,9 +46,12 @@ LATENESS_DAYS = 13
 LATENESS = f"{LATENESS_DAYS} days"
 MICROS_PER_DAY = 86_400_000_000
 
+# Hash buckets of the keyed client table; a micro-batch rewrites only the buckets it touches.
+KEY_BUCKETS = 64
 KEYED_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampType() if c == "load_ts" else T.StringType(), True)
-     for c in ["client_id", "load_ts", "source_id", *TRACKED_NAMES]])
+     for c in ["client_id", "load_ts", "source_id", *TRACKED_NAMES]]
+    + [T.StructField("bucket", T.IntegerType(), True)])
 DETAIL_SCHEMA = T.StructType([
     T.StructField("day", T.DateType(), True), T.StructField("branch_id", T.StringType(), True),
     T.StructField("client_id", T.StringType(), True), T.StructField("captures", T.LongType(), True)])
@@ -76,11 +81,20 @@ def latest_capture_updates(stream: DataFrame) -> DataFrame:
                 .select("client_id", "v.load_ts", "v.source_id", *[f"v.{n}" for n in TRACKED_NAMES]))
 
 
-def _keyed_merger(table: str, versions_root: str):
+def key_bucket(buckets: int = KEY_BUCKETS):
+    return F.pmod(F.xxhash64("client_id"), F.lit(buckets)).cast("int")
+
+
+def _keyed_merger(table: str, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = merge_newer(spark.table(table), batch)
-        catalog.replace_atomically(merged, table, versions_root)
+        batch = batch.withColumn("bucket", key_bucket(buckets)).persist()
+        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        if touched:
+            current = spark.table(table).where(F.col("bucket").isin(touched))
+            merged = merge_newer(current, batch.drop("bucket")).withColumn("bucket", key_bucket(buckets))
+            catalog.overwrite_touched_partitions(merged.checkpoint(), table)
+        batch.unpersist()
     return merge
 
 
@@ -88,11 +102,12 @@ def start_latest_capture_stream(spark: SparkSession, source: str, table: str, ch
                                 max_files_per_trigger: int | None = None, available_now: bool = True,
                                 processing_time: str | None = None):
     """Start the latest-capture stream into the keyed ``table``; returns the query."""
-    ensure_target(spark, table, KEYED_SCHEMA)
+    ensure_target(spark, table, KEYED_SCHEMA, partition_by=["bucket"])
+    ensure_checkpoint_dir(spark)
     updates = latest_capture_updates(read_capture_stream(spark, source, max_files_per_trigger))
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_keyed_merger(table, f"{work_root(spark)}/versions/{table}")))
+              .foreachBatch(_keyed_merger(table, KEY_BUCKETS)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "0 seconds")
     return writer.start()
 
