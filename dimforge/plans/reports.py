@@ -16,7 +16,7 @@ from dimforge.functions.text import is_eight_digit_date
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.quality import column_profile, count_if
 from dimforge.plans.branch import branch_rows
-from dimforge.plans.client import CLIENT_COLUMNS, client_master_rows
+from dimforge.plans.client import CLIENT_COLUMNS, CLIENT_MASTER_SQL, client_master_rows
 from dimforge.session import checked_broadcast
 from dimforge.sources.staging import Staging
 
@@ -168,7 +168,6 @@ _CLIENT_MASTER_CTE = "WITH cm AS ({client_master})\n"
 
 
 def _over_client_master(sql: str) -> str:
-    from dimforge.plans.client import CLIENT_MASTER_SQL
     return _CLIENT_MASTER_CTE.format(client_master=CLIENT_MASTER_SQL) + sql
 
 
