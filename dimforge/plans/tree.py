@@ -9,7 +9,7 @@ find codes listed under several names, and count clients per subtree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.hierarchy import parent_code
@@ -42,6 +42,29 @@ def branch_cycles(spark: SparkSession, staging_dir: str) -> DataFrame:
     return cycles.select(F.col("node").alias("branch_id"), F.col("cycle_length").cast("int"))
 
 
+def code_placement(code) -> Column:
+    """How the parent rule places a stripped branch code."""
+    d = strip(code)
+    n = F.char_length(d)
+    return (F.when(d.isNull(), "no_code").when(d == "FU", "root").when(n == 2, "under_root")
+             .when(n.isin(4, 6), "under_prefix").when(n > 6, "under_office").otherwise("own_parent"))
+
+
+def branch_code_levels(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Department rows and distinct codes per stripped code length and placement.
+
+    Malformed codes show up as lengths placed ``own_parent`` (0, 1, 3, 5) and
+    long service-point codes as ``under_office`` (they hang off their first six
+    characters, skipping any level in between).
+    """
+    d = read_staging(spark, staging_dir, "department")
+    return (d.select(F.char_length(strip("departmentid")).alias("code_length"),
+                     code_placement("departmentid").alias("placement"),
+                     strip("departmentid").alias("code"))
+             .groupBy("code_length", "placement")
+             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("code").alias("distinct_codes")))
+
+
 def branch_orphan_parents(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Branches whose derived parent is neither themselves nor any branch."""
     edges = branch_edges(spark, staging_dir)
@@ -123,6 +146,18 @@ BRANCH_ORPHAN_PARENTS_SQL = "WITH" + _EDGES_SQL + """
 SELECT b AS branch_id, p AS up_branch_no FROM e WHERE p <> b AND p NOT IN (SELECT b FROM e)
 """
 
+BRANCH_CODE_LEVELS_SQL = """
+SELECT CAST(length(trim(departmentid, ' ')) AS INTEGER) AS code_length,
+       CASE WHEN departmentid IS NULL THEN 'no_code'
+            WHEN trim(departmentid, ' ') = 'FU' THEN 'root'
+            WHEN length(trim(departmentid, ' ')) = 2 THEN 'under_root'
+            WHEN length(trim(departmentid, ' ')) IN (4, 6) THEN 'under_prefix'
+            WHEN length(trim(departmentid, ' ')) > 6 THEN 'under_office'
+            ELSE 'own_parent' END AS placement,
+       count(*) AS rows, count(DISTINCT trim(departmentid, ' ')) AS distinct_codes
+FROM department GROUP BY 1, 2
+"""
+
 BRANCH_NAME_CONFLICTS_SQL = """
 SELECT trim(departmentid, ' ') AS branch_id,
        list_sort(list(DISTINCT trim(departmentname, ' ')) FILTER (WHERE departmentname IS NOT NULL)) AS names,

@@ -9,6 +9,7 @@ JOBS = [
     (tree.branch_ancestors, tree.BRANCH_ANCESTORS_SQL),
     (tree.branch_cycles, tree.BRANCH_CYCLES_SQL),
     (tree.branch_orphan_parents, tree.BRANCH_ORPHAN_PARENTS_SQL),
+    (tree.branch_code_levels, tree.BRANCH_CODE_LEVELS_SQL),
     (tree.branch_name_conflicts, tree.BRANCH_NAME_CONFLICTS_SQL),
     (tree.branch_subtree_client_counts, tree.BRANCH_SUBTREE_CLIENT_COUNTS_SQL),
 ]
