@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import strip
+from dimforge.session import ensure_checkpoint_dir
+from dimforge.sources.catalog import overwrite_touched_partitions
 
 # Tracked client values: stored column and the name used downstream.
 TRACKED = [("mobile", "mobile"), ("email", "email"), ("isactive", "isactive"), ("risklevel", "risk_level")]
@@ -65,6 +67,33 @@ def merge_newer(target: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("client_id", "v.load_ts", "v.source_id", *[f"v.{n}" for n in TRACKED_NAMES])
 
 
+# Hash buckets of keyed client tables; a merge rewrites only the buckets it touches.
+KEY_BUCKETS = 64
+
+
+def key_bucket(buckets: int = KEY_BUCKETS) -> Column:
+    """The hash bucket of a row's ``client_id``."""
+    return F.pmod(F.xxhash64("client_id"), F.lit(buckets)).cast("int")
+
+
+def merge_into_buckets(table: str, updates: DataFrame, buckets: int = KEY_BUCKETS) -> None:
+    """Merge keyed ``updates`` into a bucket-partitioned keyed table, newer captures winning.
+
+    Only the buckets the updates fall in are read, merged and overwritten; the
+    merged rows are checkpointed first, so the write never reads the table it
+    replaces.  The bucket ids gathered on the driver are at most ``buckets``.
+    """
+    spark = updates.sparkSession
+    ensure_checkpoint_dir(spark)
+    updates = updates.withColumn("bucket", key_bucket(buckets)).persist()
+    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+    if touched:
+        current = spark.table(table).where(F.col("bucket").isin(touched))
+        merged = merge_newer(current, updates.drop("bucket")).withColumn("bucket", key_bucket(buckets))
+        overwrite_touched_partitions(merged.checkpoint(), table)
+    updates.unpersist()
+
+
 def versions(caps: DataFrame, bucket: str = "day") -> DataFrame:
     """Validity intervals of the tracked values per key (type 2 history).
 

@@ -15,18 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.operators.captures import (TRACKED_NAMES, as_latest_table, captures,
-                                         changed_columns, latest_per_key, merge_newer, versions)
+from dimforge.operators.captures import (TRACKED_NAMES, as_latest_table, captures, changed_columns,
+                                         latest_per_key, merge_into_buckets, versions)
 from dimforge.plans.branch import ensure_target
-from dimforge.session import fresh_path, work_root
-from dimforge.sources import catalog
+from dimforge.session import fresh_name, fresh_path
 from dimforge.sources.staging import read_staging
 
 UTC = dt.timezone.utc
 # Keyed client table: public columns plus the raw id that orders equal capture times.
 KEYED_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampType() if c == "load_ts" else T.StringType(), True)
-     for c in ["client_id", "load_ts", "source_id", *TRACKED_NAMES]])
+     for c in ["client_id", "load_ts", "source_id", *TRACKED_NAMES]]
+    + [T.StructField("bucket", T.IntegerType(), True)])
 
 
 def client_latest_capture(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -37,20 +37,20 @@ def client_latest_capture(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def client_master_upsert(spark: SparkSession, staging_dir: str,
                          cutoff: dt.datetime = dt.datetime(2026, 12, 1, tzinfo=UTC),
-                         target: str = "client_latest") -> DataFrame:
+                         target: str | None = None) -> DataFrame:
     """Build the keyed table from captures before ``cutoff``, then merge the later ones.
 
-    Each merge writes the merged state as a new version of the table and
-    switches the table to it, so a failed merge leaves the previous state.
-    Merging the same captures again changes nothing.
+    The keyed table is partitioned into hash buckets of the client id; a merge
+    reads and rewrites only the buckets its captures fall in, a later capture
+    replacing an earlier one and never the reverse.  Merging the same captures
+    again changes nothing.
     """
     caps = captures(read_staging(spark, staging_dir, "ctp_investor"))
     cut = F.lit(cutoff)
-    versions_root = f"{work_root(spark)}/versions/{target}"
-    ensure_target(spark, target, KEYED_SCHEMA)
-    catalog.replace_atomically(latest_per_key(caps.where(F.col("load_ts") < cut)), target, versions_root)
-    later = latest_per_key(caps.where(F.col("load_ts") >= cut))
-    catalog.replace_atomically(merge_newer(spark.table(target), later), target, versions_root)
+    target = target or fresh_name("client_latest")
+    ensure_target(spark, target, KEYED_SCHEMA, partition_by=["bucket"])
+    merge_into_buckets(target, latest_per_key(caps.where(F.col("load_ts") < cut)))
+    merge_into_buckets(target, latest_per_key(caps.where(F.col("load_ts") >= cut)))
     return as_latest_table(spark.table(target))
 
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.text import strip
-from dimforge.operators.captures import TRACKED_NAMES, as_latest_table, captures, merge_newer
+from dimforge.operators.captures import KEY_BUCKETS, TRACKED_NAMES, as_latest_table, captures, merge_into_buckets
 from dimforge.plans.branch import ensure_target
 from dimforge.session import ensure_checkpoint_dir, work_root
 from dimforge.sources import catalog
@@ -46,8 +46,6 @@ LATENESS_DAYS = 13
 LATENESS = f"{LATENESS_DAYS} days"
 MICROS_PER_DAY = 86_400_000_000
 
-# Hash buckets of the keyed client table; a micro-batch rewrites only the buckets it touches.
-KEY_BUCKETS = 64
 KEYED_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampType() if c == "load_ts" else T.StringType(), True)
      for c in ["client_id", "load_ts", "source_id", *TRACKED_NAMES]]
@@ -81,20 +79,9 @@ def latest_capture_updates(stream: DataFrame) -> DataFrame:
                 .select("client_id", "v.load_ts", "v.source_id", *[f"v.{n}" for n in TRACKED_NAMES]))
 
 
-def key_bucket(buckets: int = KEY_BUCKETS):
-    return F.pmod(F.xxhash64("client_id"), F.lit(buckets)).cast("int")
-
-
 def _keyed_merger(table: str, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.withColumn("bucket", key_bucket(buckets)).persist()
-        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
-        if touched:
-            current = spark.table(table).where(F.col("bucket").isin(touched))
-            merged = merge_newer(current, batch.drop("bucket")).withColumn("bucket", key_bucket(buckets))
-            catalog.overwrite_touched_partitions(merged.checkpoint(), table)
-        batch.unpersist()
+        merge_into_buckets(table, batch, buckets)
     return merge
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimforge.operators.captures import as_latest_table, captures, latest_per_key, merge_newer
 from dimforge.plans import history
@@ -61,3 +62,16 @@ def test_versions_cross_bucket_boundaries(spark):
                    ("1", "a", t(2026, 10, 6), None, True),
                    ("1", "b", t(2026, 10, 2, 5), t(2026, 10, 6), False),
                    ("2", None, t(2026, 10, 3), None, True)]
+
+
+def test_bucketed_merge_twice_changes_nothing(spark, data_dir):
+    from tests.compare import spark_rows
+    from dimforge.operators.captures import latest_per_key, merge_into_buckets
+    from dimforge.sources.staging import read_staging
+
+    d = f"{data_dir}/odd"
+    table = "client_latest_twice"
+    once = spark_rows(history.client_master_upsert(spark, d, target=table))
+    later = captures(read_staging(spark, d, "ctp_investor")).where(F.col("load_ts") >= F.lit(dt.datetime(2026, 12, 1)))
+    merge_into_buckets(table, latest_per_key(later))
+    assert spark_rows(as_latest_table(spark.table(table))) == once
