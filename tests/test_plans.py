@@ -55,3 +55,20 @@ def test_scans_read_only_the_columns_used(spark, small_dir):
 def test_code_book_filters_reach_the_scan(spark, small_dir):
     plan = physical(fields.translate_codes_sql(spark, small_dir))
     assert "PushedFilters: [IsNotNull(system), IsNotNull(domain), EqualTo(system,SQ63)" in plan
+
+
+def test_salted_assembly_still_shuffles_each_input_once(spark, small_dir):
+    from dimforge.operators.assemble import assemble
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        master, sides = client.client_sources(Staging(spark, small_dir))
+        plan = physical(assemble(master, "investorid", sides, hot_key_rows=2, salt_buckets=4))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(keyed) == 6
+    assert all("m__salt" in line or "__salt" in line for line in keyed)
+    assert plan.count("SortMergeJoin") == 5
