@@ -47,3 +47,15 @@ def test_classify_first_match_and_null(spark):
         return text.classify(c, [("0", "org"), ("0", "again"), ("1", "person")], "other")
 
     assert values(spark, ["0", "1", "2", None, ""], expr) == ["org", "person", "other", "other", "other"]
+
+
+def test_key_padding_counts_every_white_space_kind(spark):
+    from dimforge.operators.quality import key_whitespace
+
+    keys = ["1", " 1", "1\u2003", "\n1", " 1\u00a0", "\u3000", "", "  ", None, "1 1"]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    r = key_whitespace(df, "k").first()
+    assert (r.rows, r.null_keys) == (10, 1)
+    assert r.space_padded == 3       # leading space, leading space, two spaces
+    assert r.other_padded == 4       # em space, line feed, no-break space, ideographic space
+    assert r.blank_keys == 3         # ideographic space, empty, spaces
