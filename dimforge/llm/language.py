@@ -57,7 +57,7 @@ class ContextTrees:
         self.languages = sorted(texts)
         self.grams, self.bits, self.contexts, self.escapes = [], [], [], []
         padded = [_padded([text.lower() for text in texts[language]]) for language in self.languages]
-        for order in range(MAX_CONTEXT + 1):
+        for order in range(MAX_CONTEXT + 1) if padded else ():
             counted = [np.unique(_grams(text, order + 1), return_counts=True) for text in padded]
             known = np.arange(256, dtype=np.uint32) if not order else np.unique(np.concatenate([g for g, _ in counted]))
             counts = np.zeros((len(known), len(padded)))
@@ -95,9 +95,12 @@ class ContextTrees:
         sizes = np.array([len(text) for text in texts])
         text = _padded([text.lower() for text in texts])
         of = np.repeat(np.arange(len(texts)), sizes + MAX_CONTEXT)
+        own = np.ones(len(of), bool)
+        own[(np.cumsum(sizes + MAX_CONTEXT)[:, None] - np.arange(1, MAX_CONTEXT + 1)).ravel()] = False
         for at in range(0, len(of), CHUNK_BYTES):
             part = of[at:at + CHUNK_BYTES]
             bits = self._bits(_grams(text[at:at + len(part) + MAX_CONTEXT], MAX_CONTEXT + 1), MAX_CONTEXT)
+            bits[~own[at:at + len(part)]] = 0
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             result[part[starts]] += np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
         return result
