@@ -27,8 +27,9 @@ from dimforge.llm.word_tokens import word_tokenizer
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Third lengths tried for every first one, and steps of the fit.
-THIRDS = 12
+# Third lengths tried for every first one, in turn: pairs alone suit even
+# spreads of lengths, triples others.  Steps of the fit.
+THIRDS = (1, 12)
 FIT_STEPS = 400
 TEXTS_AT_A_TIME = 500
 
@@ -57,16 +58,19 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: in
                                              ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
 
 
-def exact_patterns(counts: np.ndarray) -> np.ndarray:
-    """Triples of lengths that occur and add up to a full sequence; 0 stands for no third document."""
+def exact_patterns(counts: np.ndarray, n_thirds: int) -> np.ndarray:
+    """Triples of lengths that occur and add up to a full sequence; 0 stands for no third document.
+
+    The third lengths are 0 and up to ``n_thirds`` - 1 others.
+    """
     capacity = len(counts) - 1
     present = np.flatnonzero(counts)
     present = present[present < capacity]
     if not len(present):
         return np.zeros((0, 3), int)
     # Third lengths spread evenly over the documents rather than over the lengths.
-    spread = np.searchsorted(np.cumsum(counts[present]), np.linspace(0, counts[present].sum(), THIRDS, endpoint=False),
-                             side="right")
+    spread = np.searchsorted(np.cumsum(counts[present]), np.linspace(0, counts[present].sum(), n_thirds, endpoint=False),
+                             side="right")[1:]
     thirds = np.unique(np.append(0, present[spread]))
     first, third = (side.ravel() for side in np.meshgrid(present, thirds))
     second = capacity - first - third
@@ -94,12 +98,18 @@ def pack_lengths(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Pack ``counts[length]`` documents of each length; returns patterns with their repeats.
 
     The last index is the length of a sequence.  Nothing here depends on how
-    many documents there are, only on how many lengths.
+    many documents there are, only on how many lengths.  Of the pattern lists
+    that ``THIRDS`` gives, the one that needs the fewest sequences counts.
     """
+    return min((_pack(counts, n_thirds) for n_thirds in THIRDS), key=lambda packed: sum(n for _, n in packed))
+
+
+def _pack(counts: np.ndarray, n_thirds: int) -> list[tuple[tuple[int, ...], int]]:
+    """Whole repeats of fitted patterns, then the best fit of what they leave."""
     left = counts.copy()
     left[0] = 0
     packed = []
-    patterns = exact_patterns(counts)
+    patterns = exact_patterns(counts, n_thirds)
     repeats = np.floor(fit_repeats(patterns, counts)).astype(int)
     for i in np.argsort(-repeats, kind="stable"):
         if not repeats[i]:
