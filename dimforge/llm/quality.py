@@ -25,9 +25,9 @@ MIN_SOURCE_DOCUMENTS = 100
 # which counts as no less than the second number: even sources lose nothing.
 FENCE = 6.0
 MEASURES = {
-    "symbol_share": (F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), 0.01),
-    "repeated_line_share": (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.1),
-    "word_length": (F.col("word_chars") / F.greatest("n_words", F.lit(1)), 1.0),
+    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.01),
+    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.1),
+    "word_length": ("word_chars / greatest(n_words, 1)", 1.0),
 }
 
 
@@ -85,7 +85,7 @@ def usual_ranges(rows: DataFrame) -> DataFrame:
     """The range of each measure per language and source, from merged quantile sketches."""
     sketches = rows.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
-        *(F.kll_sketch_agg_double(value.cast("double")).alias(name) for name, (value, _) in MEASURES.items()))
+        *(F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(name) for name, (value, _) in MEASURES.items()))
     languages = sketches.groupBy(F.col("lang").alias("own")).agg(
         *(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in MEASURES))
     both = sketches.join(languages, F.col("lang").eqNullSafe(F.col("own")))
@@ -113,7 +113,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     rows = written(measured(docs).withColumn("base_failed", failed), "text-measures")
     usual = F.lit(True)
     for name, (value, _) in MEASURES.items():
-        usual &= value.between(F.col(f"least_{name}"), F.col(f"most_{name}"))
+        usual &= F.expr(value).between(F.col(f"least_{name}"), F.col(f"most_{name}"))
     ranges = usual_ranges(rows.where("NOT base_failed"))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return rows.join(ranges, same, "left").select(
