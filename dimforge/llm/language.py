@@ -24,7 +24,7 @@ from dimforge.llm.common import documents
 MAX_CONTEXT = 3
 DOCUMENTS_PER_LANGUAGE = 400
 # Bytes scored at a time, and bytes that the confidence of a long text rests on.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 EVIDENCE_BYTES = 50
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double"
@@ -91,6 +91,15 @@ class ContextTrees:
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language needs for each text, whatever its length."""
+        result, first, size = np.zeros((len(texts), len(self.languages))), 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= CHUNK_BYTES or end == len(texts):
+                result[first:end] = self._sums(texts[first:end])
+                first, size = end, 0
+        return result
+
+    def _sums(self, texts: list[bytes]) -> np.ndarray:
         result = np.zeros((len(texts), len(self.languages)))
         sizes = np.array([len(text) for text in texts])
         text = _padded([text.lower() for text in texts])
