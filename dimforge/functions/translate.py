@@ -17,6 +17,8 @@ multiply rows in a join; exact repeated rows are dropped first.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,25 +76,32 @@ class CodeBook:
         part = self.clean.select(F.struct("system", "domain", "code").alias("book_key"), "value")
         return F.broadcast(part) if self.broadcastable else part
 
+    @cached_property
+    def domains(self) -> set[tuple[str, str]]:
+        """The ``(system, domain)`` pairs that have any entry."""
+        return {tuple(row) for row in self.clean.select("system", "domain").distinct().collect()}
+
     def translate(self, df: DataFrame, specs: list[tuple[str, Column, str, str]]) -> DataFrame:
         """Add one translated column per ``(output, code expression, system, domain)``.
 
         Each spec is one left join on ``(system, domain, code)`` against the
-        shared broadcast book; rows are never added or dropped because the
-        book has one value per key.  A NULL code finds no entry and stays NULL.
+        shared book; rows are never added or dropped because a key has one value.
+        A domain without entries needs no join: its codes stay as they are.  A
+        NULL code finds no entry and stays NULL.
         """
         outputs = [out for out, _, _, _ in specs]
         keep = [c for c in df.columns if c not in outputs]
         df = df.select("*", *[expr.cast("string").alias(f"__code_{i}") for i, (_, expr, _, _) in enumerate(specs)])
-        book = self.keyed()
-        for i, (_, _, system, domain) in enumerate(specs):
-            probe = F.struct(F.lit(system).alias("system"), F.lit(domain).alias("domain"),
-                             F.col(f"__code_{i}").alias("code"))
-            side = book.select(F.col("book_key").alias(f"__key_{i}"), F.col("value").alias(f"__value_{i}"))
-            df = df.join(side, probe == F.col(f"__key_{i}"), "left")
-        return df.select(*[F.col(f"`{c}`") for c in keep],
-                         *[F.coalesce(F.col(f"__value_{i}"), F.col(f"__code_{i}")).alias(out)
-                           for i, out in enumerate(outputs)])
+        book, values = self.keyed(), []
+        for i, (out, _, system, domain) in enumerate(specs):
+            values.append(F.col(f"__code_{i}").alias(out))
+            if (system, domain) in self.domains:
+                probe = F.struct(F.lit(system).alias("system"), F.lit(domain).alias("domain"),
+                                 F.col(f"__code_{i}").alias("code"))
+                side = book.select(F.col("book_key").alias(f"__key_{i}"), F.col("value").alias(f"__value_{i}"))
+                df = df.join(side, probe == F.col(f"__key_{i}"), "left")
+                values[-1] = F.coalesce(f"__value_{i}", f"__code_{i}").alias(out)
+        return df.select(*[F.col(f"`{c}`") for c in keep], *values)
 
     def register_sql_function(self, spark: SparkSession, name: str = "translate_code") -> str:
         """Make translation callable by name from SQL text: ``name(system, domain, code)``.

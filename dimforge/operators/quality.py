@@ -31,7 +31,8 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    """Rows that meet ``cond``; 0 for an empty table."""
+    return F.count(F.when(cond, 1))
 
 
 def whole_row(df: DataFrame) -> Column:
@@ -69,17 +70,20 @@ def column_profile(df: DataFrame, columns: list[str], chars: str = PROFILE_WHITE
 
     The table is unpivoted to ``(column_name, value)`` so that one aggregate
     profiles every column; the exact distinct count is then a two-level
-    aggregate keyed by ``(column_name, value)``, spread over all tasks.
+    aggregate keyed by ``(column_name, value)``, spread over all tasks.  An
+    empty table has one row of zeros per column.
     """
     long = df.unpivot([], columns, "column_name", "value")
     v = F.col("value")
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         count_if(v.isNull()).alias("nulls"),
         count_if(v.isNotNull() & is_blank(v, chars)).alias("blanks"),
         count_if(v.isNotNull() & is_padded(v, chars)).alias("padded"),
         F.count_distinct(v).alias("distinct_values"),
     )
+    names = df.sparkSession.createDataFrame([(column,) for column in columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0)
 
 
 def exact_repeats(df: DataFrame) -> DataFrame:

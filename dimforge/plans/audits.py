@@ -551,7 +551,7 @@ def client_id_spellings(spark: SparkSession, staging_dir: str) -> DataFrame:
                        F.sum("n").cast("bigint").alias("master_rows"))
                   .where(F.col("spelling_count") >= 2))
     book = CodeBook(staging["code_book"])
-    emitted = (client_master_rows(staging, book).groupBy("client_id")
+    emitted = (client_master_rows(staging, book, ["client_id"]).groupBy("client_id")
                .agg(F.count(F.lit(1)).alias("client_master_rows")))
     return (spellings.join(emitted, "client_id", "left")
                      .select("client_id", "spellings", "master_rows",

@@ -17,6 +17,7 @@ is deduplicated, because the warehouse load keeps every join match.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,11 +148,18 @@ def _code_fields() -> list[tuple[str, Column, str]]:
     ]
 
 
-def client_master_rows(staging: Staging, book: CodeBook) -> DataFrame:
-    """The 50 client master columns, one row per join match."""
+TRANSLATED_COLUMNS = ("client_type", "id_type", "gender", "profession_code", "nationality", "risk_level", "isactive",
+                      "assetmanagetype", "addr_province", "addr_city")
+
+
+def client_master_rows(staging: Staging, book: CodeBook, columns: Sequence[str] = CLIENT_COLUMNS) -> DataFrame:
+    """The client master's ``columns``, by default all 50, one row per join match.
+
+    Only the codes among them are looked up.
+    """
     joined = client_joined(staging)
-    plain = _plain_fields()
-    codes = _code_fields()
+    plain = {name: expr for name, expr in _plain_fields().items() if name in columns}
+    codes = [field for field in _code_fields() if field[0] in columns]
     merged = joined.select(
         *[expr.alias(name) for name, expr in plain.items()],
         *[expr.alias(f"raw_{name}") for name, expr, _ in codes],
@@ -160,7 +168,7 @@ def client_master_rows(staging: Staging, book: CodeBook) -> DataFrame:
         (name, F.col(f"raw_{name}"), CODE_SYSTEM, DOMAIN_PREFIX + domain)
         for name, _, domain in codes
     ])
-    return translated.select(*CLIENT_COLUMNS)
+    return translated.select(*columns)
 
 
 def client_master_with_date(staging: Staging, book: CodeBook, ds_date: str | None) -> DataFrame:
@@ -191,6 +199,7 @@ def client_master_daily_load(spark: SparkSession, staging_dir: str,
     folder; every load then reads those files instead of joining the six
     sources again.
     """
+    require_columns(spark, staging_dir, CLIENT_TABLES + ["code_book"])
     staging = Staging(spark, staging_dir)
     book = CodeBook(staging["code_book"])
     schema = T.StructType(CLIENT_SCHEMA.fields + [T.StructField("ds_date", T.StringType(), True)])
@@ -208,6 +217,7 @@ def client_master_replace(spark: SparkSession, staging_dir: str, target: str) ->
     A run stopped part way leaves the target as it was; running again ends as
     one clean run, with no partial or repeated rows.
     """
+    require_columns(spark, staging_dir, CLIENT_TABLES + ["code_book"])
     staging = Staging(spark, staging_dir)
     book = CodeBook(staging["code_book"])
     ensure_target(spark, target, CLIENT_SCHEMA)
@@ -426,6 +436,7 @@ def client_master_incremental(spark: SparkSession, staging_dir: str, cutoff=None
     a full rebuild from all captures.
     """
     cutoff = cutoff or dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    require_columns(spark, staging_dir, CLIENT_TABLES + ["code_book"])
     staging = Staging(spark, staging_dir)
     book = CodeBook(staging["code_book"])
     ensure_target(spark, target, CLIENT_SCHEMA)

@@ -9,6 +9,8 @@ first step and reduced to one partial count per task before the second.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +18,20 @@ from dimforge.functions.text import is_eight_digit_date
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.quality import column_profile, count_if
 from dimforge.plans.branch import branch_rows
-from dimforge.plans.client import CLIENT_COLUMNS, CLIENT_MASTER_SQL, client_master_rows
+from dimforge.plans.client import CLIENT_COLUMNS, CLIENT_MASTER_SQL, TRANSLATED_COLUMNS, client_master_rows
 from dimforge.session import checked_broadcast
 from dimforge.sources.staging import Staging
 
 
-def client_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Client master rows computed from the staging tables (not re-read from a target)."""
+def client_rows(spark: SparkSession, staging_dir: str, codes: Sequence[str] = ()) -> DataFrame:
+    """Client master rows computed from the staging tables (not re-read from a target).
+
+    Of the translated columns only ``codes`` are there, so a report pays for
+    no lookup that it doesn't show.
+    """
     staging = Staging(spark, staging_dir)
-    return client_master_rows(staging, CodeBook(staging["code_book"]))
+    columns = [column for column in CLIENT_COLUMNS if column not in TRANSLATED_COLUMNS or column in codes]
+    return client_master_rows(staging, CodeBook(staging["code_book"]), columns)
 
 
 def distinct_clients(rows: DataFrame, groups: list[str], flags: dict[str, Column] | None = None) -> DataFrame:
@@ -52,7 +59,7 @@ def clients_per_branch(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def clients_per_province(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Distinct clients per translated province name."""
-    return distinct_clients(client_rows(spark, staging_dir), ["addr_province"]).select("addr_province", "clients")
+    return distinct_clients(client_rows(spark, staging_dir, ["addr_province"]), ["addr_province"]).select("addr_province", "clients")
 
 
 def open_month(open_date: Column) -> Column:
@@ -91,7 +98,7 @@ def frozen_clients_by_branch(spark: SparkSession, staging_dir: str) -> DataFrame
 
 def client_master_profile(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Rows, NULLs, empty values and distinct values of every client master column."""
-    profile = column_profile(client_rows(spark, staging_dir), CLIENT_COLUMNS, chars="")
+    profile = column_profile(client_rows(spark, staging_dir, TRANSLATED_COLUMNS), CLIENT_COLUMNS, chars="")
     return profile.select("column_name", "rows", "nulls", "blanks", "distinct_values")
 
 
@@ -152,9 +159,8 @@ def client_audit_sample(spark: SparkSession, staging_dir: str, seed: int = 17, p
     sizes = sizes.withColumn("k", F.greatest(F.lit(1), F.round(F.col("n") / per).cast("bigint")))
     sizes = sizes.withColumn("t", F.least(F.lit(1.0), (F.col("k") + 4 * F.sqrt("k") + 8) / F.col("n")))
     keyed = clients.join(sizes, F.col("branch_id").eqNullSafe(F.col("size_branch"))).drop("size_branch")
-    short = (keyed.where(F.col("u") < F.col("t"))
-                  .groupBy(F.col("branch_id").alias("short_branch"))
-                  .agg(F.count(F.lit(1)).alias("m"), F.first("k").alias("k2"))
+    short = (keyed.groupBy(F.col("branch_id").alias("short_branch"))
+                  .agg(F.count(F.when(F.col("u") < F.col("t"), 1)).alias("m"), F.first("k").alias("k2"))
                   .where(F.col("m") < F.col("k2"))
                   .select("short_branch", F.lit(True).alias("short")))
     keyed = (keyed.join(short, F.col("branch_id").eqNullSafe(F.col("short_branch")), "left")

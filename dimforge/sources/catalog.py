@@ -66,10 +66,17 @@ def _target_schema(spark: SparkSession, table: str) -> T.StructType:
 
 
 def load(df: DataFrame, table: str, mode: str = "overwrite") -> None:
-    """Conform rows to an existing table, then overwrite or append them."""
+    """Conform rows to an existing table, then overwrite or append them.
+
+    Overwriting a partitioned table would remove the partitions that ``df``
+    lacks, so it is refused; ``load_partition`` names what it replaces.
+    """
     _check_mode(mode)
     spark = df.sparkSession
-    conformed = conform(df, _target_schema(spark, table))
+    schema = _target_schema(spark, table)
+    if mode == "overwrite" and any(column.isPartition for column in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} is partitioned: replace one of its partitions with load_partition")
+    conformed = conform(df, schema)
     conformed.write.insertInto(table, overwrite=(mode == "overwrite"))
 
 

@@ -144,7 +144,11 @@ def _count_merger(detail: str, counts: str, root: str, closed_after_days: int):
         kept = full
         if newest is not None:
             # Days whose window closed can get no more updates; their totals are final.
-            kept = full.where(F.col("day") >= F.date_sub(F.lit(newest), closed_after_days))
+            # The days of this batch stay whole until the next one, in case it is replayed.
+            days = touched.select(F.col("day").alias("touched_day")).distinct()
+            kept = (full.join(days, F.col("day") == F.col("touched_day"), "left")
+                        .where((F.col("day") >= F.date_sub(F.lit(newest), closed_after_days))
+                               | F.col("touched_day").isNotNull()).drop("touched_day"))
         catalog.replace_atomically(kept, detail, f"{root}/{detail}")
         full.unpersist()
         batch.unpersist()
