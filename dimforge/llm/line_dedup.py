@@ -138,8 +138,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     suspects = written(rows.select("row", "text").mapInArrow(
         partial(_suspects, repeated=repeated, min_chars=min_chars), "row long, key string, lines array<int>"),
         "repeated-lines")
-    shared = (suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("row").alias("keeper"))
-              .where(F.col("n") >= min_documents).select("key", "keeper"))
+    # Read back from a table, the keys don't tie the join to the aggregate's
+    # partitions, so Spark can split a line that very many documents hold.
+    shared = written(suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("row").alias("keeper"))
+                     .where(F.col("n") >= min_documents).select("key", "keeper"), "shared-lines")
     drops = (suspects.join(shared, "key").where("row <> keeper")
              .groupBy("row").agg(F.collect_list("lines").alias("drops")))
     return rows.join(drops, "row", "left").select("doc_id", "text", "drops").mapInArrow(
