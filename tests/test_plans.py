@@ -28,7 +28,8 @@ def test_client_master_shuffles_each_input_once(spark, small_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         staging = Staging(spark, small_dir)
-        plan = physical(client.client_master_rows(staging, CodeBook(staging["code_book"])))
+        book = CodeBook(staging["code_book"])
+        plan = physical(client.client_master_rows(staging, book))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
@@ -39,7 +40,10 @@ def test_client_master_shuffles_each_input_once(spark, small_dir):
     lines = plan.splitlines()
     built = [line for line in lines if "BroadcastExchange" in line and "ReusedExchange" not in line]
     reused = [line for line in lines if "ReusedExchange" in line]
-    assert len(built) == 1 and len(reused) == 9
+    # one lookup for each translated field whose domain the book knows
+    known = sum((client.CODE_SYSTEM, client.DOMAIN_PREFIX + domain) in book.domains
+                for _, _, domain in client._code_fields())
+    assert len(built) == 1 and len(reused) == known - 1 > 0
 
 
 def test_scans_read_only_the_columns_used(spark, small_dir):
