@@ -15,15 +15,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.functions.text import strip
-from dimforge.session import ensure_checkpoint_dir
-from dimforge.sources.catalog import overwrite_touched_partitions
 
 # Tracked client values: stored column and the name used downstream.
 TRACKED = [("mobile", "mobile"), ("email", "email"), ("isactive", "isactive"), ("risklevel", "risk_level")]
 TRACKED_NAMES = [out for _, out in TRACKED]
 LATEST_COLUMNS = ["client_id", *TRACKED_NAMES, "last_load_ts"]
+# Keyed captures as stored: the raw id orders equal capture times.
+KEYED_SCHEMA = T.StructType([T.StructField(c, T.TimestampType() if c == "load_ts" else T.StringType(), True)
+                             for c in ["client_id", "load_ts", "source_id", *TRACKED_NAMES]])
 
 
 def captures(master: DataFrame) -> DataFrame:
@@ -38,14 +40,9 @@ def captures(master: DataFrame) -> DataFrame:
                   .where(F.col("client_id") != ""))
 
 
-def _newest(prefix: str = "") -> Column:
-    return F.struct(F.col(f"{prefix}load_ts").alias("load_ts"), F.col(f"{prefix}source_id").alias("source_id"),
-                    *[F.col(f"{prefix}{n}").alias(n) for n in TRACKED_NAMES])
-
-
 def latest_per_key(caps: DataFrame) -> DataFrame:
     """The latest capture of every key, keeping the order columns for later merges."""
-    return (caps.groupBy("client_id").agg(F.max(_newest()).alias("v"))
+    return (caps.groupBy("client_id").agg(F.max(F.struct("load_ts", "source_id", *TRACKED_NAMES)).alias("v"))
                 .select("client_id", "v.load_ts", "v.source_id", *[f"v.{n}" for n in TRACKED_NAMES]))
 
 
@@ -54,46 +51,6 @@ def as_latest_table(state: DataFrame) -> DataFrame:
     return state.select("client_id", *TRACKED_NAMES, F.col("load_ts").alias("last_load_ts"))
 
 
-def merge_newer(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge two keyed states: per key the capture later in ``(load_ts, source_id)`` order wins.
-
-    New keys are inserted; an older capture never replaces a newer one, so
-    merging the same updates twice changes nothing.
-    """
-    t = target.select("client_id", _newest().alias("t"))
-    u = updates.select("client_id", _newest().alias("u"))
-    merged = t.join(u, "client_id", "full_outer").select(
-        "client_id", F.greatest(F.col("t"), F.col("u")).alias("v"))
-    return merged.select("client_id", "v.load_ts", "v.source_id", *[f"v.{n}" for n in TRACKED_NAMES])
-
-
-# Hash buckets of keyed client tables; a merge rewrites only the buckets it touches.
-KEY_BUCKETS = 64
-
-
-def key_bucket(buckets: int = KEY_BUCKETS) -> Column:
-    """The hash bucket of a row's ``client_id``."""
-    return F.pmod(F.xxhash64("client_id"), F.lit(buckets)).cast("int")
-
-
-def merge_into_buckets(table: str, updates: DataFrame, buckets: int = KEY_BUCKETS) -> None:
-    """Merge keyed ``updates`` into a bucket-partitioned keyed table, newer captures winning.
-
-    Only the buckets the updates fall in are read, merged and overwritten; the
-    merged rows are checkpointed first, so the write never reads the table it
-    replaces.  The bucket ids gathered on the driver are at most ``buckets``.
-    """
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    updates = updates.withColumn("bucket", key_bucket(buckets)).persist()
-    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
-    if touched:
-        current = spark.table(table).where(F.col("bucket").isin(touched))
-        merged = merge_newer(current, updates.drop("bucket")).withColumn("bucket", key_bucket(buckets))
-        overwrite_touched_partitions(merged.checkpoint(), table)
-    updates.unpersist()
-
-
 def versions(caps: DataFrame, bucket: str = "day") -> DataFrame:
     """Validity intervals of the tracked values per key (type 2 history).
 

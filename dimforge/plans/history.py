@@ -13,21 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dimforge.operators.captures import (TRACKED_NAMES, as_latest_table, captures, changed_columns,
-                                         latest_per_key, merge_into_buckets, versions)
-from dimforge.plans.branch import ensure_target
+from dimforge.operators.captures import (KEYED_SCHEMA, TRACKED_NAMES, as_latest_table, captures, changed_columns,
+                                         latest_per_key, versions)
 from dimforge.session import fresh_name, fresh_path
+from dimforge.sources.batches import BatchTable
 from dimforge.sources.staging import read_staging
 
 UTC = dt.timezone.utc
-# Keyed client table: public columns plus the raw id that orders equal capture times.
-KEYED_SCHEMA = T.StructType(
-    [T.StructField(c, T.TimestampType() if c == "load_ts" else T.StringType(), True)
-     for c in ["client_id", "load_ts", "source_id", *TRACKED_NAMES]]
-    + [T.StructField("bucket", T.IntegerType(), True)])
-
 
 def client_latest_capture(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The latest master capture per stripped client id."""
@@ -40,18 +33,14 @@ def client_master_upsert(spark: SparkSession, staging_dir: str,
                          target: str | None = None) -> DataFrame:
     """Build the keyed table from captures before ``cutoff``, then merge the later ones.
 
-    The keyed table is partitioned into hash buckets of the client id; a merge
-    reads and rewrites only the buckets its captures fall in, a later capture
-    replacing an earlier one and never the reverse.  Merging the same captures
-    again changes nothing.
+    Each merge writes only its own captures; of several captures of a client the
+    latest counts.  Merging the same captures again changes nothing.
     """
     caps = captures(read_staging(spark, staging_dir, "ctp_investor"))
-    cut = F.lit(cutoff)
-    target = target or fresh_name("client_latest")
-    ensure_target(spark, target, KEYED_SCHEMA, partition_by=["bucket"])
-    merge_into_buckets(target, latest_per_key(caps.where(F.col("load_ts") < cut)))
-    merge_into_buckets(target, latest_per_key(caps.where(F.col("load_ts") >= cut)))
-    return as_latest_table(spark.table(target))
+    keyed = BatchTable(spark, target or fresh_name("client_latest"), KEYED_SCHEMA, latest_per_key).create()
+    keyed.write(latest_per_key(caps.where(F.col("load_ts") < F.lit(cutoff))), 0)
+    keyed.write(latest_per_key(caps.where(F.col("load_ts") >= F.lit(cutoff))), 1)
+    return as_latest_table(keyed.rows())
 
 
 def client_history_scd2(spark: SparkSession, staging_dir: str, history_path: str | None = None) -> DataFrame:

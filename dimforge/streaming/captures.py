@@ -1,61 +1,39 @@
 """Streaming jobs over master captures as they land.
 
-Captures arrive as Parquet files in a landing folder (any file sizes, rows up
-to 13 days late by capture time, some stored twice).  Two jobs read them with
-Structured Streaming:
+Captures arrive as Parquet files in a landing folder: any file sizes, rows late
+by any span, some stored twice.  Two jobs read them with Structured Streaming:
 
 * ``run_latest_capture_stream`` keeps, per client, the capture latest in
-  ``(ods_load_ts, raw id)`` order.  The per-key maximum lives in Spark's state
-  store (checkpointed with the offsets); every micro-batch emits the keys it
-  changed and merges them into a keyed catalog table, the later capture
-  winning.  The table is partitioned into hash buckets of the client id and a
-  batch rewrites only the buckets its keys fall in.  The merge compares
-  capture order rather than trusting arrival order, so replaying a batch
-  after a failure changes nothing.
-
-* ``run_capture_count_stream`` counts captures and distinct clients per UTC
-  day and branch.  A watermark of 13 days bounds the state: a day's counts
-  are kept open while rows for it can still arrive.  The state store keeps
-  the count per ``(day, branch, client)``; every micro-batch upserts those
-  absolute counts into a detail table and recomputes the totals of the days
-  and branches it touched, so each window's row is written with its full
-  counts and a replayed batch writes the same values again.  Detail rows of
-  days whose window has closed are dropped, so the detail table holds only
-  the open days.
-
-The count sinks replace their table versions atomically (see
-``dimforge.sources.catalog.replace_atomically``); the keyed table replaces
-whole buckets.  A stopped query restarts from its checkpoint.
+  ``(ods_load_ts, raw id)`` order.  The maximum per client lives in Spark's state
+  store, and every micro-batch writes the clients that it changed.
+
+* ``run_capture_count_stream`` counts captures and distinct clients per UTC day
+  and branch.  Every micro-batch counts its own rows per day window, branch and
+  client.  Nothing has to wait for a window to close, so there is no watermark
+  and no row comes too late.
+
+Both write to a ``BatchTable``: a batch costs what its own rows cost, and a
+replayed batch replaces itself.  A stopped query restarts from its checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from dimforge.functions.text import strip
-from dimforge.operators.captures import KEY_BUCKETS, TRACKED_NAMES, as_latest_table, captures, merge_into_buckets
-from dimforge.plans.branch import ensure_target
-from dimforge.session import ensure_checkpoint_dir, work_root
-from dimforge.sources import catalog
+from dimforge.operators.captures import KEYED_SCHEMA, TRACKED_NAMES, as_latest_table, captures, latest_per_key
+from dimforge.sources.batches import BatchTable
 from dimforge.sources.staging import staging_schema
 
-# How late a capture may arrive, by capture time, and still be counted.
-LATENESS_DAYS = 13
-LATENESS = f"{LATENESS_DAYS} days"
-MICROS_PER_DAY = 86_400_000_000
-
-KEYED_SCHEMA = T.StructType(
-    [T.StructField(c, T.TimestampType() if c == "load_ts" else T.StringType(), True)
-     for c in ["client_id", "load_ts", "source_id", *TRACKED_NAMES]]
-    + [T.StructField("bucket", T.IntegerType(), True)])
-DETAIL_SCHEMA = T.StructType([
+COUNT_KEYS = ["day", "branch_id", "client_id"]
+COUNTED_SCHEMA = T.StructType([
     T.StructField("day", T.DateType(), True), T.StructField("branch_id", T.StringType(), True),
     T.StructField("client_id", T.StringType(), True), T.StructField("captures", T.LongType(), True)])
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType(), True), T.StructField("branch_id", T.StringType(), True),
-    T.StructField("captures", T.LongType(), True), T.StructField("clients", T.LongType(), True)])
 
 
 def staged_file_pattern(staging_dir: str, name: str) -> str:
@@ -71,107 +49,69 @@ def read_capture_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def latest_capture_updates(stream: DataFrame) -> DataFrame:
-    """Per-key latest capture as a stateful streaming aggregate (update mode)."""
-    caps = captures(stream)
-    newest = F.struct("load_ts", "source_id", *TRACKED_NAMES)
-    return (caps.groupBy("client_id").agg(F.max(newest).alias("v"))
-                .select("client_id", "v.load_ts", "v.source_id", *[f"v.{n}" for n in TRACKED_NAMES]))
+def _start(stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool, processing_time: str) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(store)
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+    return writer.trigger(**trigger).start()
 
 
-def _keyed_merger(table: str, buckets: int):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_buckets(table, batch, buckets)
-    return merge
+def latest_capture_table(spark: SparkSession, table: str) -> BatchTable:
+    return BatchTable(spark, table, KEYED_SCHEMA, latest_per_key)
 
 
 def start_latest_capture_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                                processing_time: str | None = None):
+                                processing_time: str = "0 seconds") -> StreamingQuery:
     """Start the latest-capture stream into the keyed ``table``; returns the query."""
-    ensure_target(spark, table, KEYED_SCHEMA, partition_by=["bucket"])
-    ensure_checkpoint_dir(spark)
-    updates = latest_capture_updates(read_capture_stream(spark, source, max_files_per_trigger))
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_keyed_merger(table, KEY_BUCKETS)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "0 seconds")
-    return writer.start()
+    keyed = latest_capture_table(spark, table).create(checkpoint)
+    changed = latest_per_key(captures(read_capture_stream(spark, source, max_files_per_trigger)))
+    return _start(changed, "update", keyed.write, checkpoint, available_now, processing_time)
 
 
 def run_latest_capture_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume everything available under ``source`` and return the keyed table."""
+    """Consume everything available under ``source`` and return the latest capture per client."""
     start_latest_capture_stream(spark, source, table, checkpoint, max_files_per_trigger).awaitTermination()
-    return as_latest_table(spark.table(table))
+    return as_latest_table(latest_capture_table(spark, table).rows())
 
 
-def capture_count_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Captures per UTC day, branch and client, as a watermarked streaming aggregate."""
-    caps = stream.select("ods_load_ts", strip("departmentid").alias("branch_id"),
+def count_captures(rows: DataFrame) -> DataFrame:
+    """Captures per UTC day, branch and client."""
+    day = F.window("ods_load_ts", "1 day").start
+    micros_per_day = 86_400_000_000
+    return (rows.groupBy(day.alias("start"), strip("departmentid").alias("branch_id"),
                          strip("investorid").alias("client_id"))
-    counted = (caps.withWatermark("ods_load_ts", lateness)
-                   .groupBy(F.window("ods_load_ts", "1 day"), "branch_id", "client_id")
-                   .agg(F.count(F.lit(1)).alias("captures")))
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("window.start")) / MICROS_PER_DAY).cast("int"))
-    return counted.select(day.alias("day"), "branch_id", "client_id", "captures")
-
-
-def _same_group(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
-def _count_merger(detail: str, counts: str, root: str, closed_after_days: int):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keys = ["day", "branch_id", "client_id"]
-        batch = batch.select(*keys, "captures").persist()
-        current = spark.table(detail)
-        full = current.join(batch, _same_group(current, batch, keys), "left_anti").unionByName(batch).persist()
-        touched = batch.select("day", "branch_id").distinct()
-        totals = (full.join(touched, _same_group(full, touched, ["day", "branch_id"]), "left_semi")
-                      .groupBy("day", "branch_id")
-                      .agg(F.sum("captures").cast("bigint").alias("captures"),
-                           F.count(F.lit(1)).alias("clients")))
-        old = spark.table(counts)
-        untouched = old.join(touched, _same_group(old, touched, ["day", "branch_id"]), "left_anti")
-        catalog.replace_atomically(untouched.unionByName(totals), counts, f"{root}/{counts}")
-        newest = full.agg(F.max("day")).first()[0]
-        kept = full
-        if newest is not None:
-            # Days whose window closed can get no more updates; their totals are final.
-            # The days of this batch stay whole until the next one, in case it is replayed.
-            days = touched.select(F.col("day").alias("touched_day")).distinct()
-            kept = (full.join(days, F.col("day") == F.col("touched_day"), "left")
-                        .where((F.col("day") >= F.date_sub(F.lit(newest), closed_after_days))
-                               | F.col("touched_day").isNotNull()).drop("touched_day"))
-        catalog.replace_atomically(kept, detail, f"{root}/{detail}")
-        full.unpersist()
-        batch.unpersist()
-    return merge
-
-
-def start_capture_count_stream(spark: SparkSession, source: str, counts: str, checkpoint: str,
+                .agg(F.count("*").alias("captures"))
+                .withColumn("day", F.date_from_unix_date(F.floor(F.unix_micros("start") / micros_per_day).cast("int"))))
+
+
+def _add_up(counted: DataFrame) -> DataFrame:
+    return counted.groupBy(*COUNT_KEYS).agg(F.sum("captures").alias("captures"))
+
+
+def capture_count_table(spark: SparkSession, table: str) -> BatchTable:
+    return BatchTable(spark, table, COUNTED_SCHEMA, _add_up)
+
+
+def capture_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Captures and distinct clients per day and branch, from what the stream has stored."""
+    return (capture_count_table(spark, table).rows().groupBy("day", "branch_id")
+            .agg(F.sum("captures").alias("captures"), F.count("client_id").alias("clients")))
+
+
+def start_capture_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, available_now: bool = True,
-                               processing_time: str | None = None):
-    """Start the windowed capture counts into table ``counts``; returns the query."""
-    detail = f"{counts}_by_client"
-    ensure_target(spark, detail, DETAIL_SCHEMA)
-    ensure_target(spark, counts, COUNTS_SCHEMA)
-    updates = capture_count_updates(read_capture_stream(spark, source, max_files_per_trigger))
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_count_merger(detail, counts, f"{work_root(spark)}/versions", LATENESS_DAYS + 2)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "0 seconds")
-    return writer.start()
-
-
-def run_capture_count_stream(spark: SparkSession, source: str, counts: str, checkpoint: str,
+                               processing_time: str = "0 seconds") -> StreamingQuery:
+    """Start the windowed capture counts into ``table``; returns the query."""
+    counted = capture_count_table(spark, table).create(checkpoint)
+    return _start(read_capture_stream(spark, source, max_files_per_trigger), "append",
+                  lambda rows, batch: counted.write(count_captures(rows), batch),
+                  checkpoint, available_now, processing_time)
+
+
+def run_capture_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume everything available under ``source`` and return the counts table."""
-    start_capture_count_stream(spark, source, counts, checkpoint, max_files_per_trigger).awaitTermination()
-    return spark.table(counts)
+    """Consume everything available under ``source`` and return the counts."""
+    start_capture_count_stream(spark, source, table, checkpoint, max_files_per_trigger).awaitTermination()
+    return capture_counts(spark, table)

@@ -113,14 +113,3 @@ def test_overwrite_twice_equals_once(spark, target):
     once = rows(spark, target)
     catalog.load(df, target)
     assert rows(spark, target) == once == [("A", "B", 1), ("A", "B", 1)]
-
-
-def test_overwrite_touched_partitions_keeps_the_rest(spark):
-    name = fresh_name("b")
-    schema = T.StructType(SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-    catalog.create_table(spark, name, schema, partition_by=["bucket"], location=fresh_path(spark, f"tables/{name}"))
-    catalog.load(spark.createDataFrame([("a", "x", 1, 0), ("b", "x", 2, 1), ("c", "x", 3, 2)], schema), name, "append")
-    catalog.overwrite_touched_partitions(spark.createDataFrame([("B", "y", 20, 1), ("B2", "y", 21, 1)], schema), name)
-    assert sorted(tuple(r) for r in spark.table(name).collect()) == [
-        ("B", "y", 20, 1), ("B2", "y", 21, 1), ("a", "x", 1, 0), ("c", "x", 3, 2)]
-    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.operators.captures import as_latest_table, captures, latest_per_key, merge_newer
+from dimforge.operators.captures import as_latest_table, captures, latest_per_key
 from dimforge.plans import history
 
 JOBS = [
@@ -42,8 +42,8 @@ def test_merge_is_idempotent_and_keeps_newer(spark):
                                        ("2", t(2026, 10, 1), "old2", None, None, None)]))
     upd = latest_per_key(_caps(spark, [("1", t(2026, 11, 1), "late", None, None, None),
                                        ("3", t(2026, 12, 2), "n3", None, None, None)]))
-    once = merge_newer(old, upd)
-    twice = merge_newer(once, upd)
+    once = latest_per_key(old.union(upd))
+    twice = latest_per_key(once.union(upd))
     want = [("1", "new"), ("2", "old2"), ("3", "n3")]
     assert sorted((r.client_id, r.mobile) for r in once.collect()) == want
     assert sorted((r.client_id, r.mobile) for r in twice.collect()) == want
@@ -64,14 +64,8 @@ def test_versions_cross_bucket_boundaries(spark):
                    ("2", None, t(2026, 10, 3), None, True)]
 
 
-def test_bucketed_merge_twice_changes_nothing(spark, data_dir):
+def test_merging_twice_changes_nothing(spark, data_dir):
     from tests.compare import spark_rows
-    from dimforge.operators.captures import latest_per_key, merge_into_buckets
-    from dimforge.sources.staging import read_staging
-
-    d = f"{data_dir}/odd"
-    table = "client_latest_twice"
-    once = spark_rows(history.client_master_upsert(spark, d, target=table))
-    later = captures(read_staging(spark, d, "ctp_investor")).where(F.col("load_ts") >= F.lit(dt.datetime(2026, 12, 1)))
-    merge_into_buckets(table, latest_per_key(later))
-    assert spark_rows(as_latest_table(spark.table(table))) == once
+
+    once = spark_rows(history.client_master_upsert(spark, f"{data_dir}/odd", target="client_latest_twice"))
+    assert spark_rows(history.client_master_upsert(spark, f"{data_dir}/odd", target="client_latest_twice")) == once

@@ -3,31 +3,50 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.quality import column_profile, key_whitespace
 from dimforge.plans import branch, client, reports
 from dimforge.plans.branch import ensure_target
-from dimforge.session import fresh_name, fresh_path, work_root
-from dimforge.sources import catalog
+from dimforge.session import fresh_name, fresh_path
+from dimforge.sources import batches, catalog
 from dimforge.sources.staging import Staging
 from dimforge.streaming import captures
 
 
-def test_counts_survive_a_replayed_batch_that_spans_many_days(spark):
-    counts = fresh_name("replayed_counts")
-    detail = f"{counts}_by_client"
-    ensure_target(spark, detail, captures.DETAIL_SCHEMA)
-    ensure_target(spark, counts, captures.COUNTS_SCHEMA)
-    merge = captures._count_merger(detail, counts, f"{work_root(spark)}/versions", 15)
-    old, new = dt.date(2026, 10, 1), dt.date(2026, 12, 1)
-    schema = "day date, branch_id string, client_id string, captures long"
-    merge(spark.createDataFrame([(old, "b", "1", 1), (old, "b", "2", 1)], schema), 0)
-    second = spark.createDataFrame([(old, "b", "3", 1), (new, "b", "1", 2)], schema)
+def _counted(spark, *rows):
+    return spark.createDataFrame(rows, captures.COUNTED_SCHEMA)
+
+
+def _counts(spark, table):
+    return {tuple(row) for row in captures.capture_counts(spark, table).collect()}
+
+
+def test_counts_survive_replays_failed_writes_and_folding(spark, monkeypatch):
+    name = fresh_name("replayed_counts")
+    table = captures.capture_count_table(spark, name).create("a")
+    old, new = dt.date(2026, 10, 1), dt.date(2026, 12, 31)
+    table.write(_counted(spark, (old, "b", "1", 1), (old, "b", "2", 1)), 0)
+    second = _counted(spark, (old, "b", "3", 1), (new, None, "1", 2))
+    with pytest.raises(Exception, match="stopped"):
+        table.write(second.withColumn("captures", F.expr("CAST(raise_error('stopped') AS BIGINT)")), 1)
+    assert _counts(spark, name) == {(old, "b", 2, 2)}
     for _ in range(2):
-        merge(second, 1)
-        assert {tuple(row) for row in spark.table(counts).select("day", "branch_id", "captures", "clients").collect()} \
-            == {(old, "b", 3, 3), (new, "b", 2, 1)}
+        table.write(second, 1)
+        assert _counts(spark, name) == {(old, "b", 3, 3), (new, None, 2, 1)}
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+    for _ in range(2):
+        table.write(_counted(spark, (old, "b", "1", 4)), 2)
+        assert _counts(spark, name) == {(old, "b", 7, 3), (new, None, 2, 1)}
+    assert [row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()] == ["batch=2"]
+
+
+def test_a_second_checkpoint_cannot_fill_the_same_table(spark):
+    name = fresh_name("one_checkpoint")
+    captures.capture_count_table(spark, name).create("a").create("a")
+    with pytest.raises(ValueError, match="checkpoint"):
+        captures.capture_count_table(spark, name).create("b")
 
 
 def test_profiles_of_an_empty_table(spark):

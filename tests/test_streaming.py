@@ -34,16 +34,10 @@ def _landing(spark, source):
     return path
 
 
-@pytest.fixture(scope="module")
-def odd_landing(spark, data_dir):
-    # The odd table arrives far more out of order than 13 days; only the
-    # latest-capture stream, which has no lateness bound, takes it whole.
-    return _landing(spark, f"{data_dir}/odd/ctp_investor.parquet")
-
-
 @pytest.fixture(scope="module")
 def landing(spark, data_dir):
-    return _landing(spark, f"{data_dir}/sf0.01/ctp_investor.parquet")
+    # The odd table holds rows that arrive months after their day.
+    return _landing(spark, f"{data_dir}/odd/ctp_investor.parquet")
 
 
 def _stop_after(query, batches):
@@ -56,8 +50,7 @@ def _stop_after(query, batches):
     query.stop()
 
 
-def test_latest_stream_restarts_exactly_once(spark, data_dir, matches_sql, odd_landing):
-    landing = odd_landing
+def test_latest_stream_restarts_exactly_once(spark, data_dir, matches_sql, landing):
     table, checkpoint = fresh_name("latest"), fresh_path(spark, "checkpoints/latest")
     first = stream_jobs.start_latest_capture_stream(spark, landing, table, checkpoint, max_files_per_trigger=1,
                                                     available_now=False)
@@ -74,4 +67,4 @@ def test_count_stream_restarts_exactly_once(spark, data_dir, matches_sql, landin
                                                    available_now=False)
     _stop_after(first, 3)
     out = stream_jobs.run_capture_count_stream(spark, landing, table, checkpoint, max_files_per_trigger=1)
-    matches_sql(out, streams.CAPTURE_COUNTS_SQL, f"{data_dir}/sf0.01")
+    matches_sql(out, streams.CAPTURE_COUNTS_SQL, f"{data_dir}/odd")
