@@ -26,6 +26,11 @@ def strip(c: ColumnLike) -> Column:
     return F.trim(_col(c))
 
 
+def bare(c: ColumnLike) -> Column:
+    """The value without any padding, as people and ids are compared; NULL if nothing is left."""
+    return F.nullif(F.btrim(_col(c), F.lit(PROFILE_WHITESPACE)), F.lit(""))
+
+
 def first_non_null(*cols: ColumnLike, default: str | None = None) -> Column:
     """First non-NULL value, exactly as stored, else ``default``."""
     parts = [_col(c).cast("string") for c in cols]

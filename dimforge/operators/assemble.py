@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import strip
@@ -101,6 +101,11 @@ def cleaned_side(df: DataFrame, key: str, values: list[str], key_name: str = "in
     return df.select(strip(key).alias(key_name), *[strip(v).alias(v) for v in values])
 
 
+def home_currency(column: str, currency: str = "CNY") -> Column:
+    """Whether a stored currency is the home currency; a missing one counts as home."""
+    return F.coalesce(strip(column), F.lit(currency)) == F.lit(currency)
+
+
 def home_currency_accounts(accounts: DataFrame, currency: str = "CNY") -> DataFrame:
     """Accounts in the home currency, a missing currency counting as home.
 

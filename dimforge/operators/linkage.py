@@ -1,113 +1,70 @@
-"""Record linkage of override records to master clients (Fellegi-Sunter).
-
-Records are compared through identifying values of several kinds (identity
-document, mobile, name, name with birthday, address).  A record and a client
-*agree* on a kind when they share a value of that kind, and only values held
-by at most ``max_clients_per_value`` distinct master clients count: a value
-shared by more clients cannot single out a person, so it is no evidence of
-identity.  Candidate pairs are therefore produced by equi-joins on
-``(kind, value)`` against selective values only - never by comparing all
-records of a group - and each record meets at most that many clients per
-value.
-
-The match score is learned from labels the data carries itself: a pair whose
-override id equals the client's id is a known match, and a pair of two
-different non-empty ids is taken as a non-match.  Per kind, the agreement
-rate among matches (m) and among non-matches (u) is counted over those pairs
-(with add-one smoothing), which gives the Fellegi-Sunter probability of each
-agreement pattern under conditional independence.  Kinds are far from
-independent among candidates (every candidate agrees on something), so each
-pattern's probability is then learned from its own labelled pairs, shrunk
-toward the independence estimate when a pattern has few of them.  Only the
-agreement-pattern counts, at most ``2 ** kinds`` rows per label, reach the
-driver.  Every pair gets its pattern's match probability and the log2 odds
-ratio against the prior (the match weight).
+"""Record linkage: who shares an identifying value, and how likely is it the same person.
+
+Two steps that know nothing of a particular table:
+
+* ``shared_values`` reduces the people who hold a value to one row: their number
+  and the first and last of them.  A record then meets one row per value, however
+  many people hold it, so a value that a third of all people share costs no more
+  than any other, and no value has to be left out.
+
+* ``learn_agreement`` and ``match_weight`` judge a pair by the Fellegi-Sunter
+  model.  Each compared field adds the log2 ratio of how often it agrees (or
+  differs) in pairs of the same person and in pairs of different people.  A field
+  that one side lacks adds nothing.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_CLIENTS_PER_VALUE = 20
 
+def with_values(rows: DataFrame, kinds: dict[str, list[str]]) -> DataFrame:
+    """One row per row and kind whose columns are all filled, with ``kind`` and ``value``."""
+    values = F.array(*[
+        F.when(F.concat(*columns).isNotNull(), F.struct(F.lit(kind).alias("kind"), F.to_json(F.array(*columns)).alias("value")))
+        for kind, columns in kinds.items()])
+    return rows.withColumn("v", F.explode(F.array_compact(values))).select(*rows.columns, "v.*")
 
-def selective_values(master_values: DataFrame, max_clients: int = DEFAULT_MAX_CLIENTS_PER_VALUE) -> DataFrame:
-    """``(kind, value, client_id)`` for values held by at most ``max_clients`` clients.
 
-    Triples are made distinct first (spread by client as well as value), so
-    the per-value count is a map-side-combined aggregate even for a value
-    that a large share of clients hold.
-    """
-    triples = master_values.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
-    counts = (triples.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("holders"))
-                     .where(F.col("holders") <= max_clients).drop("holders"))
-    return triples.join(counts, ["kind", "value"], "left_semi")
-
-
-def candidate_pairs(record_values: DataFrame, selective: DataFrame, kinds: list[str]) -> DataFrame:
-    """Per ``(record_key, client_id)`` sharing a selective value: one agreement flag per kind."""
-    hits = (record_values.where(F.col("value").isNotNull() & (F.col("value") != ""))
-                         .join(selective, ["kind", "value"]))
-    return hits.groupBy("record_key", "client_id").agg(
-        *[F.max(F.when(F.col("kind") == k, 1).otherwise(0)).alias(f"agree_{k}") for k in kinds])
-
-
-def fit_from_labels(counts: list[tuple[tuple[int, ...], int, int]], kinds: int) -> tuple[float, list[float], list[float]]:
-    """Match prior ``p`` and per-kind ``m`` and ``u`` from ``(pattern, label, count)`` rows."""
-    matches = sum(n for _, label, n in counts if label == 1)
-    others = sum(n for _, label, n in counts if label == 0)
-    p = (matches + 1) / (matches + others + 2)
-    m = [(sum(n * g[k] for g, label, n in counts if label == 1) + 1) / (matches + 2) for k in range(kinds)]
-    u = [(sum(n * g[k] for g, label, n in counts if label == 0) + 1) / (others + 2) for k in range(kinds)]
-    return p, m, u
-
-
-def pattern_scores(p: float, m: list[float], u: list[float],
-                   observed: dict[tuple[int, ...], tuple[int, int]] | None = None,
-                   prior_weight: float = 5.0) -> list[tuple[tuple[int, ...], float, float]]:
-    """Match weight and probability of every agreement pattern.
-
-    The independence model gives a prior probability per pattern; with
-    ``observed[pattern] = (matches, non_matches)`` it is updated as if it were
-    ``prior_weight`` pseudo-pairs.  The weight is the log2 odds ratio of the
-    pattern's probability against the overall match rate ``p``.
-    """
-    observed = observed or {}
-    out = []
-    for g in itertools.product([0, 1], repeat=len(m)):
-        lm = math.prod(m[k] if g[k] else 1 - m[k] for k in range(len(m)))
-        lu = math.prod(u[k] if g[k] else 1 - u[k] for k in range(len(m)))
-        independent = p * lm / (p * lm + (1 - p) * lu)
-        hits, misses = observed.get(g, (0, 0))
-        prob = (hits + prior_weight * independent) / (hits + misses + prior_weight)
-        prob = min(max(prob, 1e-9), 1 - 1e-9)
-        weight = math.log2((prob / (1 - prob)) / (p / (1 - p)))
-        out.append((g, weight, prob))
-    return out
-
-
-def score_pairs(pairs: DataFrame, kinds: list[str], label: str = "label") -> DataFrame:
-    """Add ``match_weight`` and ``match_probability`` learned from the labelled pairs.
-
-    ``label`` is 1 for a known match, 0 for a known non-match and NULL for a
-    pair to be judged.  Only the pattern counts reach the driver; the scores
-    go back as a table of at most ``2 ** len(kinds)`` rows, joined by pattern.
+def shared_values(people: DataFrame, key: str, kinds: dict[str, list[str]]) -> DataFrame:
+    """Per ``kind`` and ``value``: the number of holders, and the ``first`` and ``last`` of them."""
+    person = F.struct(key, *[column for column in people.columns if column != key])
+    return with_values(people, kinds).groupBy("kind", "value").agg(
+        F.count_distinct(key).alias("holders"), F.min(person).alias("first"), F.max(person).alias("last"))
+
+
+def learn_agreement(pairs: DataFrame, agreements: dict[str, Column], same: Column) -> dict[str, tuple[float, ...]]:
+    """Weights of a model from judged ``pairs``: ``{field: (if it differs, if it agrees)}``.
+
+    ``agreements`` says per field whether a pair agrees (NULL: can't be compared).
+    The entry ``""`` holds the log2 odds of any pair to be the same person.  One
+    count per field, answer and judgement reaches the driver.
     """
-    flags = [f"agree_{k}" for k in kinds]
-    counts = [(tuple(int(r[f]) for f in flags), int(r[label]), int(r["n"]))
-              for r in pairs.where(F.col(label).isNotNull())
-                            .groupBy(*flags, label).agg(F.count(F.lit(1)).alias("n")).collect()]
-    p, m, u = fit_from_labels(counts, len(kinds))
-    observed: dict[tuple[int, ...], tuple[int, int]] = {}
-    for g, lab, n in counts:
-        hits, misses = observed.get(g, (0, 0))
-        observed[g] = (hits + n, misses) if lab == 1 else (hits, misses + n)
-    spark = pairs.sparkSession
-    table = spark.createDataFrame(
-        [(*g, w, pr) for g, w, pr in pattern_scores(p, m, u, observed)],
-        ", ".join(f"{f} int" for f in flags) + ", match_weight double, match_probability double")
-    return pairs.join(F.broadcast(table), flags)
+    answers = F.array(F.struct(F.lit("").alias("field"), F.lit(True).alias("agrees")),
+                      *[F.struct(F.lit(field).alias("field"), agrees.alias("agrees"))
+                        for field, agrees in agreements.items()])
+    counts = {tuple(row)[:3]: row["count"] for row in
+              pairs.select(same.alias("same"), F.explode(answers).alias("a")).select("a.*", "same")
+                   .where("agrees IS NOT NULL AND same IS NOT NULL").groupBy("field", "agrees", "same").count().collect()}
+
+    def count(field: str, agrees: bool, is_same: bool) -> int:
+        return counts.get((field, agrees, is_same), 0) + 1
+
+    def share(field: str, agrees: bool, is_same: bool) -> float:
+        return count(field, agrees, is_same) / (count(field, True, is_same) + count(field, False, is_same))
+
+    weights = {field: tuple(math.log2(share(field, agrees, True) / share(field, agrees, False))
+                            for agrees in (False, True)) for field in agreements}
+    return weights | {"": (math.log2(count("", True, True) / count("", True, False)),)}
+
+
+def match_weight(agreements: dict[str, Column], weights: dict[str, tuple[float, ...]]) -> Column:
+    """The log2 odds that a pair is the same person."""
+    total = F.lit(weights[""][0])
+    for field, agrees in agreements.items():
+        differs, equal = weights[field]
+        total = total + F.when(agrees, equal).when(~agrees, differs).otherwise(0.0)
+    return total

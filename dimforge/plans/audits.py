@@ -17,9 +17,11 @@ from dimforge.functions.translate import CodeBook
 from dimforge.operators.assemble import Side, assemble
 from dimforge.operators.quality import (OTHER_WHITESPACE, column_profile, count_if, exact_repeats, flag_exists,
                                         key_whitespace, repeated_keys, sorted_distinct, union_all)
+from dimforge.plans.branch import ensure_target
 from dimforge.plans.client import CLIENT_MASTER_SQL, CODE_SYSTEM, DOMAIN_PREFIX, client_master_rows, client_sources
 from dimforge.plans.fields import master_with_override
-from dimforge.session import fresh_path
+from dimforge.session import fresh_path, work_root
+from dimforge.sources import catalog
 from dimforge.sources.staging import (CLIENT_TABLES, KEY_COLUMNS, SHARED_CLIENT_COLUMNS, STAGING_COLUMNS,
                                       Staging)
 
@@ -157,26 +159,38 @@ WHERE trim({KEY_COLUMNS[t]}, ' ') IS NOT NULL
 GROUP BY 2""" for t in SIDE_TABLES)
 
 
-def split_usable_keys(df: DataFrame, key: str = "investorid") -> tuple[DataFrame, DataFrame]:
-    """Rows with a usable key, and the others with a ``reason``.
+def divert(checked: DataFrame, passed: str, quarantine: str) -> DataFrame:
+    """Write the rows without a ``reason`` to table ``passed``, the others to ``quarantine``.
 
-    A key is unusable when NULL (``null_key``) or empty once stripped
-    (``blank_key``).  Together the two parts hold every row of ``df``.
+    Both tables are replaced, so a rerun repeats nothing.  A third table,
+    ``<quarantine>_counts``, tells how many rows have each reason.  Returns the
+    quarantined rows.
     """
-    reason = F.when(F.col(key).isNull(), "null_key").when(strip(key) == "", "blank_key")
-    bad = df.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    good = df.where(F.col(key).isNotNull() & (strip(key) != ""))
-    return good, bad
+    spark = checked.sparkSession
+    reason = F.col("reason")
 
+    def replace(table: str, rows: DataFrame) -> DataFrame:
+        ensure_target(spark, table, rows.schema)
+        catalog.replace_atomically(rows, table, f"{work_root(spark)}/versions/{table}")
+        return spark.table(table)
 
-def null_key_quarantine(spark: SparkSession, staging_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Override rows without a usable client id, written to a quarantine table."""
-    cap = Staging(spark, staging_dir)["cap_investor"]
-    _, bad = split_usable_keys(cap)
-    path = quarantine_path or fresh_path(spark, "quarantine/cap_investor")
-    bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("investorid", "investorname", "identifiedcardno", "mobile",
-                                           "ods_load_ts", "reason")
+    replace(passed, checked.where(reason.isNull()).drop("reason"))
+    bad = replace(quarantine, checked.where(reason.isNotNull()))
+    replace(f"{quarantine}_counts", bad.groupBy("reason").agg(F.count("*").alias("rows")))
+    return bad
+
+
+def check_override_keys(overrides: DataFrame) -> DataFrame:
+    """Override rows with the ``reason`` why their client id can't be used, NULL if it can."""
+    return overrides.withColumn("reason", F.when(F.col("investorid").isNull(), "null_key")
+                                           .when(strip("investorid") == "", "blank_key"))
+
+
+def null_key_quarantine(spark: SparkSession, staging_dir: str, passed: str = "usable_overrides",
+                        quarantine: str = "unusable_overrides") -> DataFrame:
+    """Keep override rows without a client id from later merges, which read table ``passed``."""
+    bad = divert(check_override_keys(Staging(spark, staging_dir)["cap_investor"]), passed, quarantine)
+    return bad.select("investorid", "investorname", "identifiedcardno", "mobile", "ods_load_ts", "reason")
 
 
 NULL_KEY_QUARANTINE_SQL = """
@@ -195,16 +209,11 @@ def validate_master_rows(m: DataFrame) -> DataFrame:
     return m.withColumn("reason", reason)
 
 
-def master_row_validation(spark: SparkSession, staging_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Master captures failing validation, written to a quarantine table.
-
-    Valid rows continue unchanged (``validate_master_rows`` where reason is
-    NULL); per-reason counts are a ``groupBy('reason')`` of the quarantine.
-    """
-    checked = validate_master_rows(Staging(spark, staging_dir)["ctp_investor"])
-    path = quarantine_path or fresh_path(spark, "quarantine/ctp_investor")
-    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("investorid", "opendate", "ods_load_ts", "reason")
+def master_row_validation(spark: SparkSession, staging_dir: str, passed: str = "valid_master_rows",
+                          quarantine: str = "invalid_master_rows") -> DataFrame:
+    """Keep unusable master captures from the client load, which reads table ``passed``."""
+    bad = divert(validate_master_rows(Staging(spark, staging_dir)["ctp_investor"]), passed, quarantine)
+    return bad.select("investorid", "opendate", "ods_load_ts", "reason")
 
 
 MASTER_ROW_VALIDATION_SQL = """

@@ -27,9 +27,9 @@ from dimforge.functions.text import equals_then, first_non_null, pick, strip
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.assemble import Side, assemble, cleaned_side, home_currency_accounts
 from dimforge.plans.branch import business_date, ensure_target
-from dimforge.session import ensure_checkpoint_dir, work_root
+from dimforge.session import ensure_checkpoint_dir, work_root, written
 from dimforge.sources import catalog
-from dimforge.sources.staging import CLIENT_TABLES, Staging, require_columns
+from dimforge.sources.staging import CLIENT_TABLES, KEY_COLUMNS, Staging, require_columns
 
 CLIENT_COLUMNS = [
     "client_id", "brokers_id", "branch_id", "client_name", "client_fname", "client_type",
@@ -388,17 +388,14 @@ class _SinceStaging(Staging):
 
 
 class _KeyedStaging(Staging):
-    """Staging tables restricted to the masters of some stripped client ids."""
+    """Staging tables restricted to the rows of some stripped client ids."""
 
     def __init__(self, base: Staging, keys: DataFrame):
         super().__init__(base.spark, base.staging_dir)
         self._base, self._keys = base, keys
 
     def __getitem__(self, name: str) -> DataFrame:
-        df = self._base[name]
-        if name == "ctp_investor":
-            df = df.join(self._keys, strip("investorid") == F.col("changed_id"), "left_semi")
-        return df
+        return self._base[name].join(self._keys, strip(KEY_COLUMNS[name]) == F.col("changed_id"), "left_semi")
 
 
 def changed_clients(staging: Staging, cutoff) -> DataFrame:
@@ -415,12 +412,12 @@ def changed_clients(staging: Staging, cutoff) -> DataFrame:
 def client_master_merge_changed(staging: Staging, book: CodeBook, target: str, cutoff) -> None:
     """Recompute the rows of clients captured since ``cutoff`` and swap them into ``target``.
 
-    Only masters whose stripped id changed are joined to their sources; the
+    Every source is cut down to the changed clients before it is joined; the
     target's other rows are kept as they are.  The merged contents replace the
     target in one catalog switch.
     """
     spark = staging.spark
-    changed = changed_clients(staging, cutoff)
+    changed = written(changed_clients(staging, cutoff), "changed-clients")
     recomputed = client_master_rows(_KeyedStaging(staging, changed), book)
     current = spark.table(target)
     kept = current.join(changed, current["client_id"] == changed["changed_id"], "left_anti")

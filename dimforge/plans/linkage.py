@@ -1,87 +1,114 @@
-"""Identity linkage: override records that describe a master client under another id.
-
-Each override (back-office) row is compared with the master clients through
-its identity document, mobile, name, name with birthday and identity-card
-address; the master side also contributes the addresses of ``investor_ex``.
-Pairs are scored by a Fellegi-Sunter model learned from the pairs whose ids
-are known to agree or differ (see ``dimforge.operators.linkage``).  The report lists the candidate pairs whose
-ids differ - the override id missing, blank or another client's - with their
-agreements, score and match probability; ``linked`` marks pairs more likely
-to be the same person than not.
+"""Linking people: override records to master clients, and clients to each other.
+
+``client_identity_linkage`` looks for override records that describe a master
+client under another id or none.  ``linked_client_groups`` groups master and
+override clients who share a phone or an identity document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions.text import strip
-from dimforge.operators.linkage import candidate_pairs, score_pairs, selective_values
+from dimforge.functions.text import PROFILE_WHITESPACE, bare
+from dimforge.operators.components import connected_components
+from dimforge.operators.linkage import learn_agreement, match_weight, shared_values, with_values
 from dimforge.operators.quality import union_all
 from dimforge.sources.staging import Staging
 
-KINDS = ["document", "mobile", "name", "name_birthday", "address"]
-
-
-def _values(df: DataFrame, key: str, address: str | None) -> DataFrame:
-    doc_no = strip("identifiedcardno")
-    name = strip("investorname")
-    birthday = strip("birthday")
-    values = [
-        F.struct(F.lit("document").alias("kind"),
-                 F.when(doc_no != "", F.concat_ws("|", F.coalesce(strip("identifiedcardtype"), F.lit("")), doc_no))
-                  .alias("value")),
-        F.struct(F.lit("mobile").alias("kind"), strip("mobile").alias("value")),
-        F.struct(F.lit("name").alias("kind"), name.alias("value")),
-        F.struct(F.lit("name_birthday").alias("kind"),
-                 F.when((name != "") & (birthday != ""), F.concat_ws("|", name, birthday)).alias("value")),
-    ]
-    if address:
-        values.append(F.struct(F.lit("address").alias("kind"), strip(address).alias("value")))
-    return df.select(key, F.explode(F.array(*values)).alias("v")).select(key, "v.kind", "v.value")
-
-
-def scored_candidates(spark: SparkSession, staging_dir: str, max_clients_per_value: int = 20,
-                      train_share: float = 1.0) -> DataFrame:
-    """Every candidate pair of an override record and a master client, scored.
-
-    ``same_id`` marks pairs whose stripped override id is the client's id.
-    Labels come from the records with an id; ``train_share`` below 1 keeps
-    the other records' labels out of the fit (``in_training`` marks which),
-    so that the score can be checked on pairs it was not fitted on.
+PERSON_FIELDS = ["investorname", "identifiedcardno", "mobile", "telephone", "email", "birthday", "idcardaddress"]
+# Values, alone or together, that point to a person.
+IDENTIFYING = {
+    "document": ["identifiedcardno"],
+    "name_birthday": ["investorname", "birthday"],
+    "name_mobile": ["investorname", "mobile"],
+    "name_telephone": ["investorname", "telephone"],
+    "name_email": ["investorname", "email"],
+    "name_address": ["investorname", "idcardaddress"],
+    "mobile_birthday": ["mobile", "birthday"],
+}
+
+
+def master_people(staging: Staging) -> DataFrame:
+    """Every client of the master with each set of personal values that it was captured with."""
+    addresses = staging["investor_ex"].select(bare("investorid").alias("client_id"),
+                                              bare("idcardaddress").alias("idcardaddress")).distinct()
+    people = staging["ctp_investor"].select(bare("investorid").alias("client_id"),
+                                            *[bare(field).alias(field) for field in PERSON_FIELDS[:-1]])
+    return people.where("client_id IS NOT NULL").distinct().join(addresses, "client_id", "left")
+
+
+def agreements(left: str, right: str) -> dict[str, Column]:
+    """Per field whether two people agree, from their columns' prefixes; NULL where one lacks it."""
+    return {field: bare(left + field) == bare(right + field) for field in PERSON_FIELDS}
+
+
+def client_identity_linkage(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Override records that share identifying values with a master client of another id.
+
+    A record gets a row per such client: the first holder of a shared value whose
+    id isn't the record's own.  ``clients`` says how many master clients hold the
+    value, so that a value shared by many is one row and not one per client.  The
+    match probability is learned from the pairs that a reviewer has judged;
+    ``linked`` marks pairs that are more likely the same person than not.
     """
     staging = Staging(spark, staging_dir)
-    m = staging["ctp_investor"].withColumn("client_id", strip("investorid")).where(F.col("client_id") != "")
-    master_values = union_all([
-        _values(m, "client_id", None),
-        staging["investor_ex"].select(strip("investorid").alias("client_id"), F.lit("address").alias("kind"),
-                                      strip("idcardaddress").alias("value")),
-    ])
-    selective = selective_values(master_values, max_clients_per_value)
-
-    c = staging["cap_investor"]
-    records = c.select(F.xxhash64(*[F.col(x) for x in c.columns]).alias("record_key"),
-                       F.col("investorid").alias("c_investorid"), F.col("ods_load_ts").alias("c_load_ts"),
-                       *[F.col(x) for x in ["identifiedcardtype", "identifiedcardno", "mobile", "investorname",
-                                            "birthday", "idcardaddress"]])
-    record_values = _values(records, "record_key", "idcardaddress")
-    identity = records.select("record_key", "c_investorid", "c_load_ts").dropDuplicates(["record_key"])
-    own_id = strip("c_investorid")
-    in_training = (F.abs(F.xxhash64("record_key") % 1000) < F.lit(int(train_share * 1000)))
-    label = (F.when(~in_training | own_id.isNull() | (own_id == ""), F.lit(None))
-              .when(own_id == F.col("client_id"), F.lit(1)).otherwise(F.lit(0)))
-    pairs = (candidate_pairs(record_values, selective, KINDS).join(identity, "record_key")
-             .withColumn("in_training", in_training).withColumn("label", label))
-    return (score_pairs(pairs, KINDS)
-                 .select("c_investorid", "c_load_ts", "client_id",
-                         *[(F.col(f"agree_{k}") == 1).alias(f"agree_{k}") for k in KINDS],
-                         "match_weight", "match_probability",
-                         (F.col("match_probability") >= 0.5).alias("linked"),
-                         F.coalesce(own_id == F.col("client_id"), F.lit(False)).alias("same_id"),
-                         "in_training"))
-
-
-def client_identity_linkage(spark: SparkSession, staging_dir: str, max_clients_per_value: int = 20) -> DataFrame:
-    """Scored links between override records and master clients with other or missing ids."""
-    return (scored_candidates(spark, staging_dir, max_clients_per_value)
-            .where(~F.col("same_id")).drop("same_id", "in_training"))
+    weights = learn_agreement(staging["reviewed_pair"], agreements("master_", "override_"), F.col("same_person") == "1")
+
+    records = staging["cap_investor"].select("investorid", "ods_load_ts",
+                                             *[bare(field).alias(field) for field in PERSON_FIELDS]).distinct()
+    own_id = F.coalesce(bare("investorid"), F.lit(""))
+    other = F.when(F.col("first.client_id") != own_id, F.col("first")).when(F.col("last.client_id") != own_id, F.col("last"))
+    pairs = (with_values(records, IDENTIFYING)
+             .join(shared_values(master_people(staging), "client_id", IDENTIFYING), ["kind", "value"])
+             .withColumn("client", other).where("client IS NOT NULL"))
+
+    compared = agreements("", "client.")
+    best = pairs.select("investorid", "ods_load_ts", "client.client_id", F.struct(
+        match_weight(compared, weights).alias("match_weight"), (-F.col("holders")).alias("fewest"),
+        *[agrees.alias(f"same_{field}") for field, agrees in compared.items()]).alias("match"))
+    best = best.groupBy("investorid", "ods_load_ts", "client_id").agg(F.max("match").alias("match"))
+    return best.select(F.col("investorid").alias("c_investorid"), F.col("ods_load_ts").alias("c_load_ts"), "client_id",
+                       (-F.col("match.fewest")).alias("clients"), *[f"match.same_{field}" for field in compared],
+                       "match.match_weight",
+                       (1 / (1 + F.pow(F.lit(2.0), -F.col("match.match_weight")))).alias("match_probability"),
+                       (F.col("match.match_weight") >= 0).alias("linked"))
+
+
+def linked_client_groups(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Clients tied by a shared mobile or identity document number, directly or through others.
+
+    Everyone who holds a value is tied to its smallest holder, which joins the
+    same clients as ties between all of them would.
+    """
+    staging = Staging(spark, staging_dir)
+    holders = with_values(union_all([
+        staging[table].select(bare("investorid").alias("client_id"), bare("mobile").alias("mobile"),
+                              bare("identifiedcardno").alias("document")).where("client_id IS NOT NULL")
+        for table in ["ctp_investor", "cap_investor"]]), {"mobile": ["mobile"], "document": ["document"]})
+    holders = holders.select("kind", "value", "client_id").distinct()
+    smallest = (holders.groupBy("kind", "value").agg(F.min("client_id").alias("b"), F.count("*").alias("n"))
+                .where("n > 1").drop("n"))
+    links = holders.join(smallest, ["kind", "value"]).select(F.col("client_id").alias("a"), "b")
+    members = connected_components(links).select(F.col("node").alias("client_id"), F.col("root").alias("group_id"))
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    everyone = members.union(sizes.select("group_id", "group_id"))
+    return everyone.join(sizes, "group_id").select("client_id", "group_id", "group_size")
+
+
+# DuckDB form of the groups: the smallest client is passed on along ties until nothing changes.
+LINKED_CLIENT_GROUPS_SQL = """
+WITH RECURSIVE held AS (
+  SELECT DISTINCT client_id, unnest([['mobile', mobile], ['document', document]]) AS value
+  FROM (SELECT trim(investorid, '{padding}') AS client_id, trim(mobile, '{padding}') AS mobile,
+               trim(identifiedcardno, '{padding}') AS document
+        FROM (SELECT investorid, mobile, identifiedcardno FROM ctp_investor
+              UNION ALL SELECT investorid, mobile, identifiedcardno FROM cap_investor))
+  WHERE client_id <> ''),
+ties AS (
+  SELECT DISTINCT x.client_id AS a, y.client_id AS b
+  FROM held x JOIN held y ON x.value = y.value AND x.client_id <> y.client_id WHERE x.value[2] <> ''),
+reached AS (SELECT a, b FROM ties UNION SELECT r.a, t.b FROM reached r JOIN ties t ON r.b = t.a),
+grouped AS (SELECT a AS client_id, min(b) AS group_id FROM reached GROUP BY a)
+SELECT client_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grouped
+""".format(padding=PROFILE_WHITESPACE)

@@ -52,6 +52,17 @@ STAGING_COLUMNS: dict[str, list[str]] = {
     "code_book": ["system", "domain", "code", "value"],
 }
 
+# Tables beside those of the dimension loads: captures of addresses and education
+# codes with their times, and pairs of records that a reviewer has judged.
+COMPARED_FIELDS = ["investorname", "investorfullname", "identifiedcardtype", "identifiedcardno", "mobile",
+                   "telephone", "email", "birthday", "idcardaddress"]
+EXTRA_COLUMNS = {
+    "investor_ex_capture": ["investorid", "idcardaddress", "ods_load_ts"],
+    "investor_edu_capture": ["investorid", "education", "ods_load_ts"],
+    "reviewed_pair": ["same_person", *[f"{side}_{field}" for side in ("master", "override")
+                                       for field in COMPARED_FIELDS]],
+}
+
 # The client key of each table, as the dimension jobs join it.
 KEY_COLUMNS = {
     "ctp_investor": "investorid",
@@ -73,7 +84,7 @@ def staging_schema(name: str) -> T.StructType:
     """Declared schema of a staging table."""
     return T.StructType([
         T.StructField(c, T.TimestampType() if c == "ods_load_ts" else T.StringType(), True)
-        for c in STAGING_COLUMNS[name]
+        for c in (STAGING_COLUMNS | EXTRA_COLUMNS)[name]
     ])
 
 
@@ -183,6 +194,7 @@ def require_columns(spark: SparkSession, staging_dir: str, names: list[str]) ->
     """Stop a dependent job when a staging table lacks a required column."""
     for name in names:
         stored = set(spark.read.parquet(staging_path(staging_dir, name)).columns)
-        missing = sorted(c for c in STAGING_COLUMNS[name] if c != "ods_load_ts" and c not in stored)
+        missing = sorted(c for c in (STAGING_COLUMNS | EXTRA_COLUMNS)[name]
+                         if c != "ods_load_ts" and c not in stored)
         if missing:
             raise MissingColumnsError(f"staging table {name} lacks columns: {', '.join(missing)}")

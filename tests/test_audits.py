@@ -3,6 +3,8 @@
 import pytest
 
 from dimforge.plans import audits
+from dimforge.sources.staging import read_staging
+from tests.compare import spark_rows
 
 JOBS = [
     (audits.duplicate_key_report, audits.DUPLICATE_KEY_REPORT_SQL),
@@ -32,3 +34,14 @@ JOBS = [
 def test_audit_matches_sql(spark, data_dir, matches_sql, job, sql, tables):
     tables_dir = f"{data_dir}/{tables}"
     matches_sql(job(spark, tables_dir), sql, tables_dir)
+
+
+@pytest.mark.parametrize("job,table,passed,bad", [
+    (audits.null_key_quarantine, "cap_investor", "usable_overrides", "unusable_overrides"),
+    (audits.master_row_validation, "ctp_investor", "valid_master_rows", "invalid_master_rows"),
+])
+def test_quarantined_and_passed_rows_are_the_whole_table(spark, data_dir, job, table, passed, bad):
+    rows = job(spark, f"{data_dir}/odd")
+    both = spark.table(passed).union(spark.table(bad).drop("reason"))
+    assert spark_rows(both) == spark_rows(read_staging(spark, f"{data_dir}/odd", table))
+    assert spark_rows(spark.table(f"{bad}_counts")) == spark_rows(rows.groupBy("reason").count())

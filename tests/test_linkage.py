@@ -1,98 +1,65 @@
-"""Identity linkage: EM recovery on known patterns and candidate pairs against brute force."""
+"""Links between people against brute force, held-out judgements and SQL."""
 
-import duckdb
+from collections import defaultdict
 
-from dimforge.operators.linkage import fit_from_labels
+import pytest
+from pyspark.sql import functions as F
+
+from dimforge.functions.text import PROFILE_WHITESPACE
+from dimforge.operators.linkage import learn_agreement, match_weight, shared_values
 from dimforge.plans import linkage
+from dimforge.sources.staging import Staging
 
 
-def test_fit_from_labels_counts_agreement_rates():
-    counts = [((1, 0), 1, 8), ((0, 0), 1, 2), ((1, 1), 0, 1), ((0, 1), 0, 9)]
-    p, m, u = fit_from_labels(counts, 2)
-    assert p == (10 + 1) / (20 + 2)
-    assert m == [(8 + 1) / 12, (0 + 1) / 12]
-    assert u == [(1 + 1) / 12, (10 + 1) / 12]
+def _people(staging, table, fields):
+    return [{name: (value.strip(PROFILE_WHITESPACE) or None) if isinstance(value, str) else value
+             for name, value in row.asDict().items()} | {"raw_id": row.investorid}
+            for row in staging[table].select("investorid", *fields).collect()]
 
 
-def _strip(v):
-    return None if v is None else v.strip(" ")
+def _values(person):
+    for kind, fields in linkage.IDENTIFYING.items():
+        if all(person.get(field) for field in fields):
+            yield kind, tuple(person[field] for field in fields)
 
 
-def brute_force_pairs(tables_dir, max_clients=20):
-    con = duckdb.connect()
-    m = con.execute(f"SELECT investorid, identifiedcardtype, identifiedcardno, mobile, investorname, birthday "
-                    f"FROM read_parquet('{tables_dir}/ctp_investor.parquet')").fetchall()
-    ex = con.execute(f"SELECT investorid, idcardaddress FROM read_parquet('{tables_dir}/investor_ex.parquet')").fetchall()
-    c = con.execute(f"SELECT investorid, ods_load_ts, identifiedcardtype, identifiedcardno, mobile, investorname, "
-                    f"birthday, idcardaddress FROM read_parquet('{tables_dir}/cap_investor.parquet')").fetchall()
-    con.close()
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_links_match_brute_force(spark, data_dir, tables):
+    staging = Staging(spark, f"{data_dir}/{tables}")
+    addresses = defaultdict(set)
+    for row in _people(staging, "investor_ex", ["idcardaddress"]):
+        addresses[row["investorid"]].add(row["idcardaddress"])
+    holders = defaultdict(set)
+    for person in _people(staging, "ctp_investor", linkage.PERSON_FIELDS[:-1]):
+        for address in addresses.get(person["investorid"], {None}) if person["investorid"] else ():
+            for value in _values(person | {"idcardaddress": address}):
+                holders[value].add(person["investorid"])
+    want = set()
+    for record in _people(staging, "cap_investor", [*linkage.PERSON_FIELDS, "ods_load_ts"]):
+        for value in _values(record):
+            held = holders.get(value, set())
+            for client in [c for c in (min(held), max(held)) if c != record["investorid"]][:1] if held else ():
+                want.add((record["raw_id"], record["ods_load_ts"], client))
+    rows = linkage.client_identity_linkage(spark, f"{data_dir}/{tables}").collect()
+    assert want and {(row.c_investorid, row.c_load_ts, row.client_id) for row in rows} == want
+    assert all(row.linked == (row.match_probability >= 0.5) for row in rows)
 
-    def values(t, no, mob, name, bday):
-        out = []
-        no, name, bday = _strip(no), _strip(name), _strip(bday)
-        if no not in (None, ""):
-            out.append(("document", (_strip(t) or "") + "|" + no))
-        out.append(("mobile", _strip(mob)))
-        out.append(("name", name))
-        if name not in (None, "") and bday not in (None, ""):
-            out.append(("name_birthday", name + "|" + bday))
-        return [(k, v) for k, v in out if v not in (None, "")]
 
-    holders = {}
-    for iid, t, no, mob, name, bday in m:
-        cid = _strip(iid)
-        if cid == "":
-            continue
-        for kv in values(t, no, mob, name, bday):
-            holders.setdefault(kv, set()).add(cid)
-    for iid, addr in ex:
-        a = _strip(addr)
-        if a not in (None, ""):
-            holders.setdefault(("address", a), set()).add(_strip(iid))
-    pairs = {}
-    for iid, ts, t, no, mob, name, bday, addr in c:
-        vals = values(t, no, mob, name, bday)
-        a = _strip(addr)
-        if a not in (None, ""):
-            vals.append(("address", a))
-        for kind, v in vals:
-            clients = holders.get((kind, v), set())
-            if len(clients) > max_clients:
-                continue
-            for cid in clients:
-                own = _strip(iid)
-                if own is None or own == "" or own != cid:
-                    pairs.setdefault((iid, ts.replace(tzinfo=None) if ts else ts, cid), set()).add(kind)
-    return pairs
+def test_a_value_that_many_share_is_one_row(spark):
+    people = spark.range(5000).select(F.format_string("%05d", "id").alias("client_id"), F.lit("x").alias("mobile"))
+    rows = shared_values(people, "client_id", {"mobile": ["mobile"]}).collect()
+    assert [(row.holders, row.first.client_id, row["last"].client_id) for row in rows] == [(5000, "00000", "04999")]
 
 
-def test_candidate_pairs_match_brute_force(spark, data_dir):
-    d = f"{data_dir}/sf0.001"
-    out = linkage.client_identity_linkage(spark, d).collect()
-    got = {}
-    for r in out:
-        ts = r.c_load_ts.replace(tzinfo=None) if r.c_load_ts else None
-        kinds = {k for k in linkage.KINDS if r[f"agree_{k}"]}
-        got[(r.c_investorid, ts, r.client_id)] = kinds
-        assert 0.0 <= r.match_probability <= 1.0
-        assert r.linked == (r.match_probability >= 0.5)
-    want = brute_force_pairs(d)
-    assert set(got) == set(want)
-    assert all(got[k] == want[k] for k in want)
+def test_held_out_judgements(spark, medium_dir):
+    compared, same = linkage.agreements("master_", "override_"), F.col("same_person") == "1"
+    pairs = Staging(spark, medium_dir)["reviewed_pair"].withColumn("part", F.abs(F.xxhash64("master_investorname")) % 2)
+    weights = learn_agreement(pairs.where("part = 0"), compared, same)
+    right = pairs.where("part = 1").select(((match_weight(compared, weights) >= 0) == same).cast("int").alias("right"))
+    assert right.agg(F.avg("right")).first()[0] > 0.93
 
 
-def test_held_out_accuracy(spark, data_dir):
-    # The score is fitted on half of the records and judged on the other
-    # half's labelled pairs (ids equal: match; ids differ: non-match).  Some
-    # pairs with differing ids are the very duplicates the job looks for, so
-    # the labels are noisy; the score must still clearly beat always
-    # guessing the larger class.
-    for tables in ["sf0.01", "odd"]:
-        rows = linkage.scored_candidates(spark, f"{data_dir}/{tables}", train_share=0.5) \
-                      .where("NOT in_training AND c_investorid IS NOT NULL AND trim(c_investorid, ' ') <> ''").collect()
-        same = sum(r.same_id for r in rows)
-        assert same and same < len(rows)
-        correct = sum(r.linked == r.same_id for r in rows)
-        majority = max(same, len(rows) - same)
-        assert correct >= 0.8 * len(rows)
-        assert correct >= majority + 0.2 * (len(rows) - majority)
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_groups_match_sql(spark, data_dir, matches_sql, tables):
+    matches_sql(linkage.linked_client_groups(spark, f"{data_dir}/{tables}"), linkage.LINKED_CLIENT_GROUPS_SQL,
+                f"{data_dir}/{tables}")
