@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import exact_dedup, language, packing, personal_data, simhash
-from dimforge.llm.common import documents, ordered_rows, unused_name, written
+from dimforge.llm.common import documents, ordered_rows, unused_name
+from dimforge.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

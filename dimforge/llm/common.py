@@ -1,11 +1,11 @@
-"""What the text operators share: reading tables, row identity and work tables."""
+"""What the text operators share: reading tables and row identity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.session import fresh_path
+from dimforge.session import written
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -15,17 +15,6 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared work area and read it back.
-
-    This cuts the lineage: a lost executor then costs the tasks that it ran,
-    not the steps before them.
-    """
-    path = fresh_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, extended until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}

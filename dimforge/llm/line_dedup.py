@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import WHITE_SPACE, documents, ordered_rows, written
+from dimforge.llm.common import WHITE_SPACE, documents, ordered_rows
+from dimforge.session import written
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
