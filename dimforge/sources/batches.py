@@ -61,10 +61,7 @@ class BatchTable:
         """Store the rows of one batch in place of what an earlier try stored for it."""
         location = fresh_path(self.spark, f"batches/{self.name}")
         catalog.conform(rows, self.schema).write.parquet(location)
-        partition = f"PARTITION (batch = {int(batch)})"
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition} LOCATION '{location}'")
-        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(self.name)
+        catalog.point_to(self.spark, self.name, location, f"batch={batch}")
         if batch and batch % FOLD_EVERY == 0:
             self.fold(batch - 1)
 
@@ -85,4 +82,4 @@ class BatchTable:
         catalog.replace_atomically(rows, self.base, f"{work_root(self.spark)}/versions/{self.base}")
         for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
             if int(partition.removeprefix("batch=")) <= through:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({partition})")
+                catalog.point_to(self.spark, self.name, None, partition)

@@ -115,6 +115,42 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType,
     spark.sql(ddl)
 
 
+def location_of(spark: SparkSession, table: str, partition: str | None = None) -> str | None:
+    """The folder that a table, or one partition such as ``ds_date=20261231``, is read from.
+
+    None for a partition that the table lacks.
+    """
+    clause = ""
+    if partition is not None:
+        if partition not in {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}:
+            return None
+        clause = f" PARTITION ({_quoted(partition)})"
+    details = spark.sql(f"DESCRIBE EXTENDED {table}{clause}").where("col_name = 'Location'").collect()
+    return details[0].data_type
+
+
+def _quoted(partition: str) -> str:
+    column, value = partition.split("=")
+    if not _PARTITION_VALUE.match(value):
+        raise ValueError(f"unsafe partition value {value!r}")
+    return f"`{column}` = '{value}'"
+
+
+def point_to(spark: SparkSession, table: str, location: str | None, partition: str | None = None) -> None:
+    """Let a table or one of its partitions be read from ``location``, with one catalog switch.
+
+    Without a location the partition is removed from the table.
+    """
+    if partition is None:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    elif location is None:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_quoted(partition)})")
+    else:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({_quoted(partition)}) LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({_quoted(partition)}) SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
 def replace_atomically(df: DataFrame, table: str, versions_root: str) -> str:
     """Replace all rows of ``table`` with one catalog switch.
 
@@ -128,6 +164,5 @@ def replace_atomically(df: DataFrame, table: str, versions_root: str) -> str:
     conformed = conform(df, _target_schema(spark, table))
     location = f"{versions_root.rstrip('/')}/v_{uuid.uuid4().hex}"
     conformed.write.mode("errorifexists").parquet(location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
+    point_to(spark, table, location)
     return location
