@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.session import DEFAULT_MAX_BROADCAST_ROWS
+from dimforge.session import MAX_BROADCAST_BYTES, row_bytes
 
 BOOK_COLUMNS = ["system", "domain", "code", "value"]
 
@@ -37,7 +37,7 @@ def clean_code_book(book: DataFrame) -> DataFrame:
 
 
 def code_book_problems(book: DataFrame) -> DataFrame:
-    """One-row summary of the book: rows, distinct keys and rows with a NULL field."""
+    """One-row summary of the book: rows, distinct keys, rows with a NULL field and size in bytes."""
     clean = clean_code_book(book)
     any_null = F.lit(False)
     for c in BOOK_COLUMNS:
@@ -46,6 +46,7 @@ def code_book_problems(book: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col("system"), F.col("domain"), F.col("code")).alias("keys"),
         F.sum(F.when(any_null, 1).otherwise(0)).alias("null_rows"),
+        F.sum(row_bytes(*BOOK_COLUMNS)).alias("bytes"),
     )
 
 
@@ -56,7 +57,7 @@ class CodeBook:
     learn its size, which decides whether it is broadcast.
     """
 
-    def __init__(self, book: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
+    def __init__(self, book: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         summary = code_book_problems(book).first()
         if summary["null_rows"]:
             raise CodeBookError(f"code book has {summary['null_rows']} rows with a NULL field")
@@ -64,8 +65,7 @@ class CodeBook:
             raise CodeBookError(
                 f"code book has {summary['rows'] - summary['keys']} keys with conflicting values")
         self.clean = clean_code_book(book)
-        self.rows = summary["rows"]
-        self.broadcastable = self.rows <= max_broadcast_rows
+        self.broadcastable = (summary["bytes"] or 0) <= max_broadcast_bytes
 
     def keyed(self) -> DataFrame:
         """The whole book keyed by ``struct(system, domain, code)``.

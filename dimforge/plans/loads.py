@@ -9,7 +9,7 @@ from dimforge.functions.translate import BOOK_COLUMNS, CodeBook
 from dimforge.plans.branch import branch_rows, ensure_target
 from dimforge.session import work_root
 from dimforge.sources import catalog
-from dimforge.sources.staging import read_staging
+from dimforge.sources.staging import read_staging, require_columns
 
 # A downstream branch roster: it shares some branch columns, orders them its
 # own way and carries columns that other processes fill (manager, head count).
@@ -51,6 +51,7 @@ def code_book_load(spark: SparkSession, staging_dir: str, target: str = "code_bo
     anything is written; exact repeated rows are kept once.  The table is
     replaced in one catalog switch, so readers never see a partial book.
     """
+    require_columns(spark, staging_dir, ["code_book"])
     book = CodeBook(read_staging(spark, staging_dir, "code_book"))
     ensure_target(spark, target, CODE_BOOK_SCHEMA)
     catalog.replace_atomically(book.clean, target, f"{work_root(spark)}/versions/{target}")

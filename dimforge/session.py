@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may hold before it is broadcast.  A
-# broadcast copy goes to every executor, so the bound is kept well below what
-# an executor can hold even for wide values.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Largest size of a lookup side, as text, that is broadcast.  A copy goes to every
+# executor, so the bound is kept well below what an executor can hold.
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def work_root(spark: SparkSession) -> str:
@@ -64,11 +63,16 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+def row_bytes(*columns: str) -> Column:
+    """The size of a row's columns as text."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
 
-    The count is one small action on the lookup side.  Above the bound the
+
+def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only when its rows take at most ``max_bytes``.
+
+    The size is one small aggregate on the lookup side.  Above the bound the
     DataFrame is returned unhinted, so the join shuffles both sides instead.
     """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    size = df.agg(F.sum(row_bytes(*df.columns))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
