@@ -50,11 +50,22 @@ _GAP = r"[\s,-]{1,3}"
 _RUN = re.compile(rf"\b{_WORD}{_GAP}{_WORD}(?:{_GAP}(?:{_WORD}|[0-9]+)){{2,}}", re.IGNORECASE)
 _RUN_PART = re.compile(r"[^\W\d]+|[0-9]+")
 _BRACKETED = re.compile(r"[\[({<]\s*(?:(?P<at>at|arroba|arobase|@)|dot|point|punkt|punto|\.)\s*[\])}>]", re.IGNORECASE)
-# "name at host dot end": an "at" counts only before a host whose dots are spelled in the same language.
-_HOST = r"\s+[A-Za-z0-9-]+(?:\s+{0}\s+[A-Za-z0-9-]+)*\s+{0}\s+[A-Za-z]{{2,}}\b"
-_WORDED = re.compile(r"\s(?:at" + _HOST.format("(?:dot|punkt)") + "|arobase" + _HOST.format("point")
-                     + "|arroba" + _HOST.format("punto") + ")", re.IGNORECASE)
-_WORDED_PART = re.compile(r"\s+(?:(?P<at>at|arobase|arroba)|dot|punkt|point|punto)\s+", re.IGNORECASE)
+# The words for "@" and "." of a language; an "at" counts only where the dots near it are spelled as well.
+_SIGNS = (("at", "(?:dot|punkt)"), ("arobase", "point"), ("arroba", "punto"))
+_HOST = r"[A-Za-z0-9-]+(?:\s+{0}\s+[A-Za-z0-9-]+)*\s+{0}\s+[A-Za-z]{{2,}}\b"
+_WORDED = re.compile("|".join(
+    # "first dot last at host dot end", "name@host dot end"
+    [rf"\s(?:{dot}\s+[A-Za-z0-9_+-]+\s+){{0,4}}{at}\s+{_HOST.format(dot)}|@{_HOST.format(dot)}" for at, dot in _SIGNS]
+    # "name @ host.end", and "first.last at host.end", whose first part can't be a word of a sentence
+    + [r"(?:\s@|(?<=\w)[._+][A-Za-z][A-Za-z0-9]*\s+at)\s+(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b",
+       # "192 dot 168 dot 0 dot 1"
+       r"\b[0-9]{1,3}(?:\s+(?:dot|punkt|point|punto)\s+[0-9]{1,3}){3}\b"]), re.IGNORECASE)
+_WORDED_PART = re.compile(r"\s(?:(?P<at>at|arobase|arroba|@)|dot|punkt|point|punto)\s", re.IGNORECASE)
+# Figures with letters among them that look like 0 or 1.
+_BLENDED = re.compile(r"(?<!\w)(?=[OoIl]*[0-9])(?=[0-9]*[OoIl])[0-9OoIl]+(?!\w)")
+_BLENDED_PART = re.compile("([Oo])|[Il]")
+# Dashes and spaces outside ASCII that part figures.
+_PARTING = re.compile("(?<=[0-9])(?:([\u2010-\u2015\u2212])|[\u00a0\u2000-\u200a\u202f\u3000])(?=[0-9])")
 
 
 def _look_alikes() -> dict[str, str]:
@@ -123,22 +134,31 @@ def plain_spans(text: str) -> dict[str, list[Span]]:
     return spans
 
 
+def _with_spaces(text: str, start: int, end: int) -> Span:
+    """The span and all white space around it."""
+    while start and text[start - 1].isspace():
+        start -= 1
+    while end < len(text) and text[end].isspace():
+        end += 1
+    return start, end
+
+
 def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
     """Source spans to rewrite, and what each of them stands for."""
     if not text.isascii():
         for match in _ODD.finditer(text):
             if match.group() in _PLAIN:
                 yield *match.span(), _PLAIN[match.group()]
+        for match in _PARTING.finditer(text):
+            yield *match.span(), "-" if match[1] else " "
     for match in _BRACKETED.finditer(text):
-        start, end = match.span()
-        while start and text[start - 1].isspace():
-            start -= 1
-        while end < len(text) and text[end].isspace():
-            end += 1
-        yield start, end, "@" if match["at"] else "."
+        yield *_with_spaces(text, *match.span()), "@" if match["at"] else "."
     for match in _WORDED.finditer(text):
         for part in _WORDED_PART.finditer(text, *match.span()):
-            yield *part.span(), "@" if part["at"] else "."
+            yield *_with_spaces(text, *part.span()), "@" if part["at"] else "."
+    for match in _BLENDED.finditer(text) if _DIGIT.search(text) else ():
+        for part in _BLENDED_PART.finditer(text, *match.span()):
+            yield *part.span(), "0" if part[1] else "1"
     for match in _RUN.finditer(text) if _has_spelled_digits(text) else ():
         last = None
         for part in _RUN_PART.finditer(text, *match.span()):
@@ -156,7 +176,8 @@ class Normalised:
         parts, size, at = [], 0, 0
         # Each entry: where a part starts here, its source span, and whether it was rewritten.
         self.parts: list[tuple[int, int, int, bool]] = []
-        for start, end, plain in [*sorted(rewrites), (len(text), len(text), "")]:
+        for start, end, plain in [*sorted(rewrites, key=lambda found: (found[0], -found[1])),
+                                  (len(text), len(text), "")]:
             if start < at:
                 continue
             for source, stop, part, new in ((at, start, text[at:start], False), (start, end, plain, True)):

@@ -107,6 +107,11 @@ def test_plain_identifiers_match_their_patterns():
     ("call plus four nine three zero five five five zero one zero nine today", "call [PHONE] today"),
     ("host one nine two dot zero dot two dot one", "host [IP]"),
     ("at a point in time, at the dot", "at a point in time, at the dot"),
+    ("by ann dot b at mail dot org or ann.b at mail.org", "by [EMAIL] or [EMAIL]"),
+    ("ann @ mail.org, ann@mail dot org", "[EMAIL], [EMAIL]"),
+    ("look at mail.org: 5 @ 1.50, 2 at 3.5 in 10l", "look at mail.org: 5 @ 1.50, 2 at 3.5 in 10l"),
+    ("192 dot 168 dot 0 dot 1 and l92.168.O.1", "[IP] and l92.168.O.1"),
+    ("4III 1111\u00a01111\u20131111", "[CARD]"),
     ("mail a@b.cd, 10.0.0.1", "mail [EMAIL], [IP]"), ("", ""), (None, None)])
 def test_masking(text, masked):
     assert personal_data.mask(text) == masked
