@@ -53,16 +53,20 @@ _BRACKETED = re.compile(r"[\[({<]\s*(?:(?P<at>at|arroba|arobase|@)|dot|point|pun
 # The words for "@" and "." of a language; an "at" counts only where the dots near it are spelled as well.
 _SIGNS = (("at", "(?:dot|punkt)"), ("arobase", "point"), ("arroba", "punto"))
 _HOST = r"[A-Za-z0-9-]+(?:\s+{0}\s+[A-Za-z0-9-]+)*\s+{0}\s+[A-Za-z]{{2,}}\b"
-_WORDED = re.compile("|".join(
-    # "first dot last at host dot end", "name@host dot end"
-    [rf"\s(?:{dot}\s+[A-Za-z0-9_+-]+\s+){{0,4}}{at}\s+{_HOST.format(dot)}|@{_HOST.format(dot)}" for at, dot in _SIGNS]
-    # "name @ host.end", and "first.last at host.end", whose first part can't be a word of a sentence
-    + [r"(?:\s@|(?<=\w)[._+][A-Za-z][A-Za-z0-9]*\s+at)\s+(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b",
-       # "192 dot 168 dot 0 dot 1"
-       r"\b[0-9]{1,3}(?:\s+(?:dot|punkt|point|punto)\s+[0-9]{1,3}){3}\b"]), re.IGNORECASE)
+_NAMED_HOSTS = "|".join(_HOST.format(dot) for _, dot in _SIGNS)
+# "name@host dot end", "first dot last at host dot end"; a set of characters in front makes the search quick.
+_WORDED = re.compile(rf"[@\s](?:(?<=@)(?:{_NAMED_HOSTS})|(?<=\s)(?:" + "|".join(
+    rf"(?:{dot}\s+[A-Za-z0-9_+-]+\s+){{0,4}}{at}\s+{_HOST.format(dot)}" for at, dot in _SIGNS) + "))", re.IGNORECASE)
+# "192 dot 168 dot 0 dot 1", from the last figure before the first sign.
+_WORDED_FIGURES = re.compile(r"[0-9](?:\s+(?:dot|punkt|point|punto)\s+[0-9]{1,3}){3}\b", re.IGNORECASE)
+# "name @ host.end", and "first.last at host.end", whose first part can't be a word of a sentence.
+_SPACED = re.compile(r"\s(?:@|[Aa][Tt])\s+(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b")
+_COMPOUND = re.compile(r"[A-Za-z0-9][._+][A-Za-z][A-Za-z0-9]*\s*$")
+_COMPOUND_CHARS = 64
 _WORDED_PART = re.compile(r"\s(?:(?P<at>at|arobase|arroba|@)|dot|punkt|point|punto)\s", re.IGNORECASE)
 # Figures with letters among them that look like 0 or 1.
 _BLENDED = re.compile(r"(?<!\w)(?=[OoIl]*[0-9])(?=[0-9]*[OoIl])[0-9OoIl]+(?!\w)")
+_BLENDED_PAIR = re.compile(r"[0-9](?:(?<=[OoIl].)|(?=[OoIl]))", re.DOTALL)
 _BLENDED_PART = re.compile("([Oo])|[Il]")
 # Dashes and spaces outside ASCII that part figures.
 _PARTING = re.compile("(?<=[0-9])(?:([\u2010-\u2015\u2212])|[\u00a0\u2000-\u200a\u202f\u3000])(?=[0-9])")
@@ -153,10 +157,15 @@ def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
             yield *match.span(), "-" if match[1] else " "
     for match in _BRACKETED.finditer(text):
         yield *_with_spaces(text, *match.span()), "@" if match["at"] else "."
-    for match in _WORDED.finditer(text):
+    worded = [*_WORDED.finditer(text), *_WORDED_FIGURES.finditer(text)]
+    for match in _SPACED.finditer(text):
+        start = match.start()
+        if text[start + 1] == "@" or _COMPOUND.search(text, max(start - _COMPOUND_CHARS, 0), start):
+            worded.append(match)
+    for match in worded:
         for part in _WORDED_PART.finditer(text, *match.span()):
             yield *_with_spaces(text, *part.span()), "@" if part["at"] else "."
-    for match in _BLENDED.finditer(text) if _DIGIT.search(text) else ():
+    for match in _BLENDED.finditer(text) if _BLENDED_PAIR.search(text) else ():
         for part in _BLENDED_PART.finditer(text, *match.span()):
             yield *part.span(), "0" if part[1] else "1"
     for match in _RUN.finditer(text) if _has_spelled_digits(text) else ():
