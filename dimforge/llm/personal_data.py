@@ -209,7 +209,10 @@ class Normalised:
 
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Identifiers that only the normalised text shows, as spans of the source."""
+    """Identifiers that only the normalised text shows whole, as spans of the source.
+
+    A span may overlap plain ones that cover a part of it.
+    """
     found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     rewrites = list(_rewrites(text))
     if not rewrites:
@@ -218,7 +221,7 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
     for kind, spans in plain_spans(normalised.text).items():
         for start, end in spans:
             left, right, rewritten = normalised.source(start, end)
-            if rewritten and not any(a < right and left < b for a, b in plain[kind]):
+            if rewritten and not any(a <= left and right <= b for a, b in plain[kind]):
                 found[kind].append((left, right))
     return found
 
@@ -258,7 +261,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask(text: str | None) -> str | None:
-    """The text with every identifier replaced by its kind, as in ``[EMAIL]``."""
+    """The text with every identifier replaced by its kind, as in ``[EMAIL]``; overlapping ones count as one."""
     if not text:
         return text
     plain = plain_spans(text)

@@ -112,11 +112,21 @@ def test_plain_identifiers_match_their_patterns():
     ("look at mail.org: 5 @ 1.50, 2 at 3.5 in 10l", "look at mail.org: 5 @ 1.50, 2 at 3.5 in 10l"),
     ("192 dot 168 dot 0 dot 1 and l92.168.O.1", "[IP] and l92.168.O.1"),
     ("4III 1111\u00a01111\u20131111", "[CARD]"),
+    ("to jоhn.smith@example.com now", "to [EMAIL] now"),
+    ("to ann [dot] smith@example.org now", "to [EMAIL] now"),
+    ("call +49 170 1234 five six seven eight now", "call [PHONE] now"),
     ("mail a@b.cd, 10.0.0.1", "mail [EMAIL], [IP]"), ("", ""), (None, None)])
 def test_masking(text, masked):
     assert personal_data.mask(text) == masked
 
 
+def test_disguised_spans_stand_beside_the_plain_ones_they_extend():
+    text = "jоhn.smith@example.com, ann@exаmple.org, bob@example.org"
+    plain = personal_data.plain_spans(text)
+    assert plain["email"] == [(2, 22), (41, 56)]
+    assert personal_data.disguised_spans(text, plain)["email"] == [(0, 22), (24, 39)]
+
+
 def test_personal_data_of_odd_texts(odd_docs, odd_rows, no_docs):
     rows = personal_data.find_personal_data(odd_docs).collect()
     assert len(rows) == len(odd_rows) and not any(row.spans for row in rows)
