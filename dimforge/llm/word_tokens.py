@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -41,18 +42,28 @@ class WordTokenizer:
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = set().union(*split)
-        letters = [word for word in new if word.isalpha()]
+        letters, others = [], []
+        for word in new:
+            (letters if self._is_letters(word) else others).append(word)
         for at in range(0, len(letters), WORDS_AT_A_TIME):
             part = letters[at:at + WORDS_AT_A_TIME]
             ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
             ends = 4 * np.flatnonzero(self.ends_word[ids]) + 4
+            if len(ends) != len(part):
+                # The tokenizer's tables hold fewer letters than Python's and part a word at the others.
+                others += part
+                continue
             raw = ids.tobytes()
             self.known.update(zip(part, [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())], strict=True))
-        others = [word for word in new if not word.isalpha()]
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         return split
 
+    @staticmethod
+    def _is_letters(word: str) -> bool:
+        """Whether a word has only letters once normalised, which turns some letters into a letter and a mark."""
+        return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
     @staticmethod
     def _words(text: str) -> list[str]:
         """Parts of a text that encode alike wherever they stand.

@@ -157,7 +157,9 @@ def test_main_text_of_odd_pages(spark):
 
 def test_word_tokens_equal_the_tokenizer(odd_rows, tokenizer_path):
     texts = [text or "" for _, text in odd_rows] + [
-        "ΑΣ ΑΣΑ", "<|endoftext|> a<|ENDOFTEXT|>b", "it's we'll. a_. _, x... !!. b,　c", "_. a_b, ½ ² ﬁ 12.5."]
+        "ΑΣ ΑΣΑ", "<|endoftext|> a<|ENDOFTEXT|>b", "it's we'll. a_. _, x... !!. b,　c", "_. a_b, ½ ² ﬁ 12.5.",
+        "হয় বড় আষাঢ়", "सड़क पढ़ क़लम", "\u09b9\u09df \u09ac\u09dc \u0938\u095c\u0915 \u0958\u0932\u092e",
+        "\ufb2a\ufb1d\ufb4b שלום", "Σ İstanbul", "new letters \U0002ebf0 \U00031350 \u1c89"]
     want = Tokenizer.from_file(tokenizer_path).encode_batch(texts, add_special_tokens=False)
     assert WordTokenizer(tokenizer_path).encode(texts) == [np.array(one.ids, "<u4").tobytes() for one in want]
 
