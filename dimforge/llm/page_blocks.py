@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 _UNSEEN = frozenset("script style noscript template head title svg iframe object select textarea".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr br img".split())
 # An opening tag ends open elements of these kinds, up to the nearest element that may hold them.
@@ -51,7 +52,16 @@ class BlockParser(HTMLParser):
             self.links -= tag == "a"
         del self.open[depth:]
 
+    def _end_head(self) -> None:
+        """Close a head whose end tag was left out."""
+        for depth, (tag, _) in enumerate(self.open):
+            if tag == "head":
+                self._close_from(depth)
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in _IN_HEAD and self.open and self.open[-1][0] == "head":
+            self._end_head()
         if tag in _INLINE:
             if tag == "br":
                 self.text.append(" ")
@@ -87,6 +97,8 @@ class BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self.unseen:
             self.text.append(data)
             if self.links:

@@ -155,6 +155,16 @@ def test_main_text_of_odd_pages(spark):
     assert page_text.extract_main_text(pages.where("page_id > 9")).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>x</title><body><p>Text",
+    "<head><meta charset=utf-8><title>x</title><p>Text</p>",
+    "<head><title>x</title><a href=/>Text</a>",
+    "<head><title>x</title><style>p {}</style>\nText",
+    "<head><noscript><div>x</div></noscript><template><p>x</p></template></head><body>Text"])
+def test_text_after_a_head_without_end_tag(page):
+    assert [block.text for block in page_blocks.page_blocks(page)] == ["Text"]
+
+
 def test_word_tokens_equal_the_tokenizer(odd_rows, tokenizer_path):
     texts = [text or "" for _, text in odd_rows] + [
         "ΑΣ ΑΣΑ", "<|endoftext|> a<|ENDOFTEXT|>b", "it's we'll. a_. _, x... !!. b,　c", "_. a_b, ½ ² ﬁ 12.5.",
