@@ -20,8 +20,14 @@ from dimforge.session import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text has a language; texts without a letter go."""
-    predict = language.language_predictor(spark, language.learn_languages(docs))
+    """Keep the documents whose text has a language; texts without a letter go.
+
+    Where no document is labelled, no language can be told, and every text with a letter stays.
+    """
+    trees = language.learn_languages(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predict = language.language_predictor(spark, trees)
     return docs.where(predict("text")["lang_pred"] != language.UNDETERMINED)
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -236,6 +237,11 @@ def test_segmented_odd_texts(odd_docs, odd_rows, no_docs, model_path):
     assert segmentation.segment_texts(no_docs, model_path).count() == 0
 
 
+def test_unlabelled_documents_with_letters_stay(spark, odd_docs, odd_rows):
+    kept = corpus_pipeline.known_language(spark, odd_docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {row.doc_id for row in kept.collect()} == {i for i, text in odd_rows if any(map(str.isalpha, text or ""))}
+
+
 def test_pipeline_keeps_one_document_of_each_kind(spark, odd_docs, repeated_docs, no_docs):
     for docs, least in ((odd_docs, 15), (repeated_docs, 1), (no_docs, 0)):
         columns = docs.columns
