@@ -20,15 +20,18 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW_WORDS = 3
 SYMBOLS = "#*$%&|<>"
-# A source with fewer documents is judged by its whole language.
-MIN_SOURCE_DOCUMENTS = 100
-# A text is an outlier beyond the quartiles by so many times their distance,
-# which counts as no less than the second number: even sources lose nothing.
+# The range of a source counts as much as its language's at so many documents, and more with each further one.
+EVEN_DOCUMENTS = 20
+# The usual values are the closest half of all, so that junk in up to half of the texts doesn't widen them.
+# A text is an outlier beyond them by so many times their distance, which counts
+# as no less than the second expression: even sources lose nothing.
 FENCE = 6.0
+# Ranks that a sketch is read at, evenly spaced.
+STEPS = 20
 MEASURES = {
-    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.01),
-    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.1),
-    "word_length": ("word_chars / greatest(n_words, 1)", 1.0),
+    "symbol_share": ("n_symbols / greatest(word_chars, 1)", "0.01"),
+    "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", "0.1"),
+    "word_length": ("word_chars / greatest(n_words, 1)", "1.0"),
 }
 
 
@@ -82,8 +85,20 @@ def measured(docs: DataFrame) -> DataFrame:
         F.col("w.n_repeat").cast("long").alias("n_repeat_words"), F.col("l.n").alias("n_lines"))
 
 
+def _closest_half(sketch: Column) -> Column:
+    """The ends ``low`` and ``high`` of the shortest range that holds half of a sketch's values."""
+    ranks = F.array(*(F.lit(step / STEPS) for step in range(STEPS + 1)))
+
+    def shortest(values: Column) -> Column:
+        return F.array_min(F.zip_with(
+            F.slice(values, 1, STEPS // 2 + 1), F.slice(values, STEPS // 2 + 1, STEPS // 2 + 1),
+            lambda low, high: F.struct((high - low).alias("width"), low.alias("low"), high.alias("high"))))
+
+    return _let(F.kll_sketch_get_quantile_double(sketch, ranks), shortest)
+
+
 def usual_ranges(rows: DataFrame) -> DataFrame:
-    """The range of each measure per language and source, from merged quantile sketches."""
+    """The usual values of each measure per language and source, from merged quantile sketches."""
     sketches = rows.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
         *(F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(name) for name, (value, _) in MEASURES.items()))
@@ -91,11 +106,10 @@ def usual_ranges(rows: DataFrame) -> DataFrame:
         *(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in MEASURES))
     both = sketches.join(languages, F.col("lang").eqNullSafe(F.col("own")))
     ranges = []
-    for name, (_, least) in MEASURES.items():
-        sketch = F.when(F.col("n") < MIN_SOURCE_DOCUMENTS, F.col(f"all_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
-        reach = FENCE * F.greatest(high - low, F.lit(least))
-        ranges += [(low - reach).alias(f"least_{name}"), (high + reach).alias(f"most_{name}")]
+    own = F.col("n") / (F.col("n") + EVEN_DOCUMENTS)
+    for name in MEASURES:
+        source, language = _closest_half(F.col(name)), _closest_half(F.col(f"all_{name}"))
+        ranges += [(own * source[end] + (1 - own) * language[end]).alias(f"{end}_{name}") for end in ("low", "high")]
     return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *ranges)
 
 
@@ -113,8 +127,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     rows = written(measured(docs).withColumn("base_failed", failed), "text-measures")
     usual = F.lit(True)
-    for name, (value, _) in MEASURES.items():
-        usual &= F.expr(value).between(F.col(f"least_{name}"), F.col(f"most_{name}"))
+    for name, (value, least) in MEASURES.items():
+        low, high = F.col(f"low_{name}"), F.col(f"high_{name}")
+        reach = FENCE * F.greatest(high - low, F.expr(least).cast("double"))
+        usual &= F.expr(value).between(low - reach, high + reach)
     ranges = usual_ranges(rows.where("NOT base_failed"))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return rows.join(ranges, same, "left").select(

@@ -61,6 +61,16 @@ def test_quality_ranges_follow_each_source(spark):
     assert dropped == {i for i in range(0, 800, 40)}
 
 
+@pytest.mark.parametrize("size", [90, 110, 1000])
+def test_junk_in_a_third_of_a_source_is_dropped_whatever_its_size(spark, size):
+    pick = random.Random(4)
+    rows = [(i, " ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 8))) + "#" * (i % 10 < 3) for _ in range(60)),
+             "en", "mixed") for i in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {row.doc_id for row in quality.judge_quality(docs).where("NOT kept").collect()}
+    assert dropped == {i for i in range(size) if i % 10 < 3}
+
+
 def test_language_on_held_out_documents(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     found = language.identify_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()
