@@ -31,7 +31,8 @@ STEPS = 20
 MEASURES = {
     "symbol_share": ("n_symbols / greatest(word_chars, 1)", "0.01"),
     "repeated_line_share": ("n_dup_lines / greatest(n_lines, 1)", "0.1"),
-    "word_length": ("word_chars / greatest(n_words, 1)", "1.0"),
+    # The mean of few words varies more.
+    "word_length": ("word_chars / greatest(n_words, 1)", "greatest(0.25, 3.5 / sqrt(greatest(n_words, 1)))"),
 }
 
 

@@ -71,6 +71,15 @@ def test_junk_in_a_third_of_a_source_is_dropped_whatever_its_size(spark, size):
     assert dropped == {i for i in range(size) if i % 10 < 3}
 
 
+def test_word_scraps_are_dropped(spark):
+    pick = random.Random(7)
+    rows = [(i, " ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(2, 8) if i % 20 else 1)) for _ in range(60)),
+             "en", "words") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = quality.judge_quality(docs).where("NOT kept AND NOT base_failed").collect()
+    assert {row.doc_id for row in found} == set(range(0, 400, 20))
+
+
 def test_language_on_held_out_documents(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     found = language.identify_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()
