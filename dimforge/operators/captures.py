@@ -51,8 +51,8 @@ def as_latest_table(state: DataFrame) -> DataFrame:
     return state.select("client_id", *TRACKED_NAMES, F.col("load_ts").alias("last_load_ts"))
 
 
-def versions(caps: DataFrame, bucket: str = "day") -> DataFrame:
-    """Validity intervals of the tracked values per key (type 2 history).
+def versions(caps: DataFrame, bucket: str = "day", names: list[str] = TRACKED_NAMES) -> DataFrame:
+    """Validity intervals of the values in columns ``names`` per key (type 2 history).
 
     Exact copies are removed first.  A version starts at a key's first capture
     and at every capture whose tracked values differ from the previous
@@ -64,7 +64,7 @@ def versions(caps: DataFrame, bucket: str = "day") -> DataFrame:
     A client captured a great many times is thus spread over its buckets
     instead of being ordered in one task.
     """
-    vals = F.struct(*TRACKED_NAMES)
+    vals = F.struct(*names)
     order = ["load_ts", "source_id"]
     d = (caps.dropDuplicates(["client_id", "load_ts", "source_id"])
              .withColumn("bucket", F.date_trunc(bucket, "load_ts")))
@@ -79,7 +79,7 @@ def versions(caps: DataFrame, bucket: str = "day") -> DataFrame:
     first_in_bucket = F.lag("load_ts").over(in_bucket).isNull()
     prev = F.when(first_in_bucket, F.col("prev_bucket_last")).otherwise(F.col("prev_in_bucket"))
     same = F.lit(True)
-    for n in TRACKED_NAMES:
+    for n in names:
         same = same & F.col(n).eqNullSafe(prev[n])
     starts = d.withColumn("is_start", prev.isNull() | ~same).where(F.col("is_start"))
 
@@ -88,7 +88,7 @@ def versions(caps: DataFrame, bucket: str = "day") -> DataFrame:
                    .withColumn("next_bucket_first", F.lead("first_start").over(by_bucket))
                    .select("client_id", "bucket", "next_bucket_first"))
     starts = starts.join(first, ["client_id", "bucket"])
-    return (starts.select("client_id", *TRACKED_NAMES, F.col("load_ts").alias("valid_from"),
+    return (starts.select("client_id", *names, F.col("load_ts").alias("valid_from"),
                           F.coalesce("next_in_bucket", "next_bucket_first").alias("valid_to"))
                   .withColumn("is_current", F.col("valid_to").isNull()))
 

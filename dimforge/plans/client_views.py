@@ -2,7 +2,8 @@
 
 * ``client_golden_record``: one row per client, for facts to join;
 * ``account_client_as_of``: accounts with their client's values of that time;
-* ``client_masked_extract``: the client master without personal data.
+* ``client_masked_extract``: the client master without personal data;
+* ``masked_extract_risk``: that extract, coarse enough that no client stands out.
 """
 
 from __future__ import annotations
@@ -10,18 +11,22 @@ from __future__ import annotations
 import hashlib
 import hmac
 import secrets
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.text import PROFILE_WHITESPACE, bare, strip
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.assemble import home_currency
+from dimforge.operators.coarsening import coarsened, least_coarsening
 from dimforge.plans.branch import ensure_target
 from dimforge.plans.client import CLIENT_MASTER_SQL, CLIENT_SCHEMA, client_master_rows
-from dimforge.session import work_root
+from dimforge.session import checked_broadcast, work_root
 from dimforge.sources import catalog
 from dimforge.sources.staging import STAGING_COLUMNS, Staging, require_columns
 
@@ -153,3 +158,45 @@ def client_masked_extract(spark: SparkSession, staging_dir: str, secret: str | N
     ensure_target(spark, target, masked.schema)
     catalog.replace_atomically(masked, target, f"{work_root(spark)}/versions/{target}")
     return spark.table(target)
+
+
+def _nothing(value: Column) -> Column:
+    return F.lit(None).cast("string")
+
+
+def _prefix(n: int) -> Callable[[Column], Column]:
+    return lambda value: F.substring(value, 1, n)
+
+
+# Fewer steps in the first columns are preferred.
+COARSENING = {
+    "branch_id": [_prefix(6), _prefix(4), _prefix(2), _nothing],
+    "birth_year": [lambda year: F.concat(F.substring(year, 1, 3), F.lit("0")), _nothing],
+    "addr_province": [_nothing],
+    "gender": [_nothing],
+}
+RELEASED_COLUMNS = ["client_token", "birth_year", "branch_id", "gender", "addr_province", "risk_level", "isactive"]
+
+
+def masked_extract_risk(spark: SparkSession, staging_dir: str, least_clients: int = 10, max_small_share: float = 0.05,
+                        target: str = "client_masked_release") -> DataFrame:
+    """Replace the released table: the masked extract, so coarse that values of a few people don't give them away.
+
+    Birth year, branch, gender and province take the fewest steps after which at
+    most ``max_small_share`` of the rows are in combinations that fewer than
+    ``least_clients`` clients have.  Those rows are left out.  If no coarsening
+    suffices, nothing is released.
+    """
+    extract = client_masked_extract(spark, staging_dir)
+    chosen = least_coarsening(extract, "client_token", COARSENING, least_clients, max_small_share)
+    if chosen is None:
+        released = extract.select(RELEASED_COLUMNS).limit(0)
+    else:
+        node, large = chosen
+        rows = extract.select("client_token", "risk_level", "isactive", *coarsened(COARSENING, node))
+        large = checked_broadcast(large.toDF(*[f"large_{column}" for column in large.columns]))
+        same = [F.col(column).eqNullSafe(F.col(f"large_{column}")) for column in COARSENING]
+        released = rows.join(large, reduce(and_, same), "left_semi").select(RELEASED_COLUMNS)
+    ensure_target(spark, target, released.schema)
+    catalog.replace_atomically(released, target, f"{work_root(spark)}/versions/{target}")
+    return spark.table(target)

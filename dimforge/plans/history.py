@@ -4,7 +4,8 @@
 * ``client_master_upsert``: a keyed client table built from earlier captures
   and merged with later ones, newer captures winning;
 * ``client_history_scd2``: versions with validity intervals;
-* ``client_snapshot_diff``: clients added or changed between two times.
+* ``client_snapshot_diff``: clients added or changed between two times;
+* ``frozen_period_overlap``: versions that were valid while the client was frozen.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.captures import (KEYED_SCHEMA, TRACKED_NAMES, as_latest_table, captures, changed_columns,
                                          latest_per_key, versions)
+from dimforge.functions.text import strip
+from dimforge.operators.intervals import overlaps
 from dimforge.session import fresh_name, fresh_path
 from dimforge.sources.batches import BatchTable
 from dimforge.sources.staging import read_staging
 
 UTC = dt.timezone.utc
+FROZEN = "1"
+
 
 def client_latest_capture(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The latest master capture per stripped client id."""
@@ -51,6 +56,32 @@ def client_history_scd2(spark: SparkSession, staging_dir: str, history_path: str
     return spark.read.parquet(path)
 
 
+def frozen_periods(status: DataFrame) -> DataFrame:
+    """Per client the spans in which every status capture said frozen, with ``start`` and ``end`` (NULL: still frozen)."""
+    captured = status.select(strip("investorid").alias("client_id"), F.col("ods_load_ts").alias("load_ts"),
+                             F.col("investorid").alias("source_id"),
+                             F.coalesce(strip("freezestatus") == FROZEN, F.lit(False)).alias("frozen"))
+    return (versions(captured.where("client_id <> ''"), names=["frozen"]).where("frozen")
+            .select("client_id", F.col("valid_from").alias("start"), F.col("valid_to").alias("end")))
+
+
+def frozen_period_overlap(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Client versions that were valid in a frozen period, and whether they began in it as a change."""
+    history = (versions(captures(read_staging(spark, staging_dir, "ctp_investor")))
+               .select("client_id", F.col("valid_from").alias("start"), F.col("valid_to").alias("end")))
+    # Of versions that start together, the one that ends at once is the earlier.
+    first = history.groupBy("client_id").agg(F.min(F.struct(
+        "start", F.col("end").isNull().alias("open"), "end")).alias("first"))
+    marked = history.join(first, "client_id").select(
+        "client_id", "start", "end", (~F.struct("start", F.col("end").isNull().alias("open"), "end")
+                                      .eqNullSafe(F.col("first"))).alias("is_change"))
+    found = overlaps(marked, frozen_periods(read_staging(spark, staging_dir, "investor_property")), "client_id")
+    return found.select(
+        "client_id", F.col("left.start").alias("valid_from"), F.col("left.end").alias("valid_to"),
+        F.col("right.start").alias("frozen_from"), F.col("right.end").alias("frozen_to"),
+        (F.col("left.is_change") & (F.col("left.start") >= F.col("right.start"))).alias("changed_while_frozen"))
+
+
 def state_at(caps: DataFrame, when: dt.datetime) -> DataFrame:
     """The latest capture per key among captures strictly before ``when``."""
     return latest_per_key(caps.where(F.col("load_ts") < F.lit(when)))
@@ -101,6 +132,21 @@ SELECT client_id, mobile, email, isactive, risk_level, load_ts AS valid_from,
 FROM s WHERE is_start
 """
 
+FROZEN_PERIOD_OVERLAP_SQL = f"""
+WITH history AS (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY valid_from, valid_to NULLS LAST) > 1 AS is_change
+                 FROM ({CLIENT_HISTORY_SCD2_SQL})),
+status AS (SELECT trim(investorid, ' ') AS client_id, investorid, ods_load_ts AS ts,
+                  coalesce(trim(freezestatus, ' ') = '1', false) AS frozen
+           FROM investor_property WHERE trim(investorid, ' ') <> ''),
+turns AS (SELECT *, frozen IS DISTINCT FROM lag(frozen) OVER w AS turned
+          FROM status WINDOW w AS (PARTITION BY client_id ORDER BY ts, investorid)),
+periods AS (SELECT *, lead(ts) OVER (PARTITION BY client_id ORDER BY ts, investorid) AS ended FROM turns WHERE turned)
+SELECT h.client_id, valid_from, valid_to, ts AS frozen_from, ended AS frozen_to,
+       is_change AND valid_from >= ts AS changed_while_frozen
+FROM history h JOIN periods p ON p.client_id = h.client_id AND frozen
+WHERE greatest(valid_from, ts) < coalesce(least(valid_to, ended), 'infinity'::TIMESTAMPTZ)
+"""
+
 CLIENT_SNAPSHOT_DIFF_SQL = "WITH" + _CAPTURES_SQL + f""",
 n AS {_latest_sql("load_ts < TIMESTAMPTZ '2027-01-01 00:00:00+00'")},
 o AS {_latest_sql("load_ts < TIMESTAMPTZ '2026-11-15 00:00:00+00'")}

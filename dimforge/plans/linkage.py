@@ -3,6 +3,7 @@
 ``client_identity_linkage`` looks for override records that describe a master
 client under another id or none.  ``linked_client_groups`` groups master and
 override clients who share a phone or an identity document.
+``similar_client_names`` finds names that are nearly the same as another.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from dimforge.functions.text import PROFILE_WHITESPACE, bare
 from dimforge.operators.components import connected_components
 from dimforge.operators.linkage import learn_agreement, match_weight, shared_values, with_values
 from dimforge.operators.quality import union_all
+from dimforge.operators.similar import similar_pairs
+from dimforge.session import written
 from dimforge.sources.staging import Staging
 
 PERSON_FIELDS = ["investorname", "identifiedcardno", "mobile", "telephone", "email", "birthday", "idcardaddress"]
@@ -75,6 +78,25 @@ def client_identity_linkage(spark: SparkSession, staging_dir: str) -> DataFrame:
                        (F.col("match.match_weight") >= 0).alias("linked"))
 
 
+def similar_client_names(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Client names that differ from another in at most one of ten characters.
+
+    Each comes with its number of clients, the number of names like it, and the
+    one of them that most clients have, which is likely the right spelling.
+    """
+    staging = Staging(spark, staging_dir)
+    named = union_all([staging[table].select(bare("investorname").alias("name"), bare("investorid").alias("client_id"))
+                       for table in ["ctp_investor", "cap_investor"]]).where("name IS NOT NULL")
+    pairs = similar_pairs(named, "name")
+    both = written(pairs.union(pairs.select("b", "a")).toDF("name", "other"), "similar-names")
+    clients = (named.join(both.select("name").distinct(), "name").groupBy("name")
+               .agg(F.count_distinct("client_id").alias("clients")))
+    like = both.join(clients.toDF("other", "other_clients"), "other").groupBy("name").agg(
+        F.count("*").alias("similar_names"), F.min(F.struct(-F.col("other_clients"), "other")).alias("closest"))
+    return clients.join(like, "name").select("name", "clients", "similar_names", F.col("closest.other").alias("closest_name"),
+                                             (-F.col("closest.col1")).alias("closest_clients"))
+
+
 def linked_client_groups(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Clients tied by a shared mobile or identity document number, directly or through others.
 

@@ -49,8 +49,9 @@ def read_capture_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def _start(stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool, processing_time: str) -> StreamingQuery:
+def start_batches(stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool, processing_time: str) -> StreamingQuery:
+    """Start a query that passes every micro-batch and its number to ``store``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(store)
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
     return writer.trigger(**trigger).start()
@@ -66,7 +67,7 @@ def start_latest_capture_stream(spark: SparkSession, source: str, table: str, ch
     """Start the latest-capture stream into the keyed ``table``; returns the query."""
     keyed = latest_capture_table(spark, table).create(checkpoint)
     changed = latest_per_key(captures(read_capture_stream(spark, source, max_files_per_trigger)))
-    return _start(changed, "update", keyed.write, checkpoint, available_now, processing_time)
+    return start_batches(changed, "update", keyed.write, checkpoint, available_now, processing_time)
 
 
 def run_latest_capture_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -105,9 +106,9 @@ def start_capture_count_stream(spark: SparkSession, source: str, table: str, che
                                processing_time: str = "0 seconds") -> StreamingQuery:
     """Start the windowed capture counts into ``table``; returns the query."""
     counted = capture_count_table(spark, table).create(checkpoint)
-    return _start(read_capture_stream(spark, source, max_files_per_trigger), "append",
-                  lambda rows, batch: counted.write(count_captures(rows), batch),
-                  checkpoint, available_now, processing_time)
+    return start_batches(read_capture_stream(spark, source, max_files_per_trigger), "append",
+                         lambda rows, batch: counted.write(count_captures(rows), batch),
+                         checkpoint, available_now, processing_time)
 
 
 def run_capture_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
