@@ -1,11 +1,15 @@
 """Record linkage: who shares an identifying value, and how likely is it the same person.
 
-Two steps that know nothing of a particular table:
+Steps that know nothing of a particular table:
 
 * ``shared_values`` reduces the people who hold a value to one row: their number
-  and the first and last of them.  A record then meets one row per value, however
-  many people hold it, so a value that a third of all people share costs no more
-  than any other, and no value has to be left out.
+  and the first and last of them.
+
+* ``candidates`` finds the people that a record has to be compared with.  A value
+  that few people hold leads to each of them.  The holders of a common value are
+  narrowed down by the record's other fields, so that the best match is among the
+  candidates however many people share the value, and no record meets more than
+  a bounded number of people per value.
 
 * ``learn_agreement`` and ``match_weight`` judge a pair by the Fellegi-Sunter
   model.  Each compared field adds the log2 ratio of how often it agrees (or
@@ -16,10 +20,16 @@ Two steps that know nothing of a particular table:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.session import written
+
+# People who hold a value are compared one by one up to this number.
+MAX_COMPARED = 20
+
 
 def with_values(rows: DataFrame, kinds: dict[str, list[str]]) -> DataFrame:
     """One row per row and kind whose columns are all filled, with ``kind`` and ``value``."""
@@ -30,10 +40,45 @@ def with_values(rows: DataFrame, kinds: dict[str, list[str]]) -> DataFrame:
 
 
 def shared_values(people: DataFrame, key: str, kinds: dict[str, list[str]]) -> DataFrame:
-    """Per ``kind`` and ``value``: the number of holders, and the ``first`` and ``last`` of them."""
-    person = F.struct(key, *[column for column in people.columns if column != key])
+    """Per ``kind`` and ``value``: the number of holders and of their rows, and the ``first`` and ``last`` row."""
     return with_values(people, kinds).groupBy("kind", "value").agg(
-        F.count_distinct(key).alias("holders"), F.min(person).alias("first"), F.max(person).alias("last"))
+        F.count_distinct(key).alias("holders"), F.count("*").alias("n_rows"),
+        F.min(_person(people, key)).alias("first"), F.max(_person(people, key)).alias("last"))
+
+
+def _person(people: DataFrame, key: str) -> Column:
+    return F.struct(key, *[column for column in people.columns if column != key])
+
+
+def candidates(records: DataFrame, people: DataFrame, key: str, kinds: dict[str, list[str]], fields: list[str]) -> DataFrame:
+    """Records with the people, as structs ``person``, who may match them through a shared value of ``kinds``.
+
+    ``holders`` is the number of people with the shared value where that value is
+    one of ``kinds`` itself.  Of people who agree with the record in the same
+    ``fields``, more than ``MAX_COMPARED`` can't be told apart: the first and the
+    last of them stand for all.
+    """
+    found, level = [], {kind: sorted(names) for kind, names in kinds.items()}
+    while level:
+        # Read back from a table, the values don't tie the join to the aggregate's
+        # partitions, so Spark can split a value that very many records have.
+        shared = written(shared_values(people, key, level), "shared-values")
+        met = written(with_values(records, level).join(shared, ["kind", "value"]), "records-with-shared-values")
+        columns = [*records.columns, "kind", F.when(F.col("kind").isin(list(kinds)), F.col("holders")).alias("holders")]
+        found.append(met.select(*columns, F.explode(F.array_distinct(F.array("first", "last"))).alias("person")))
+        few = met.where(F.col("n_rows").between(3, MAX_COMPARED)).select(*columns, "value")
+        holders = with_values(people, level).select("kind", "value", _person(people, key).alias("person"))
+        found.append(few.join(holders, ["kind", "value"]).select(*records.columns, "kind", "holders", "person"))
+
+        common = written(shared.where(F.col("n_rows") > MAX_COMPARED).select("kind", "value"), "common-values")
+        wide = {kind: level[kind] for (kind,) in common.select("kind").distinct().collect()}
+        if wide:
+            records, people = (written(with_values(rows, wide).join(common, ["kind", "value"], "left_semi")
+                                       .select(rows.columns).distinct(), "holders-of-common-values")
+                               for rows in (records, people))
+        finer = {tuple(sorted([*names, field])) for names in wide.values() for field in fields if field not in names}
+        level = {"+".join(names): list(names) for names in finer}
+    return reduce(DataFrame.union, found)
 
 
 def learn_agreement(pairs: DataFrame, agreements: dict[str, Column], same: Column) -> dict[str, tuple[float, ...]]:

@@ -8,18 +8,23 @@ override clients who share a phone or an identity document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import PROFILE_WHITESPACE, bare
 from dimforge.operators.components import connected_components
-from dimforge.operators.linkage import learn_agreement, match_weight, shared_values, with_values
+from dimforge.operators.linkage import candidates, learn_agreement, match_weight, with_values
 from dimforge.operators.quality import union_all
 from dimforge.operators.similar import similar_pairs
 from dimforge.session import written
 from dimforge.sources.staging import Staging
 
 PERSON_FIELDS = ["investorname", "identifiedcardno", "mobile", "telephone", "email", "birthday", "idcardaddress"]
+# Parts that the holders of a common value are dealt out to.
+TIE_BUCKETS = 256
 # Values, alone or together, that point to a person.
 IDENTIFYING = {
     "document": ["identifiedcardno"],
@@ -49,11 +54,11 @@ def agreements(left: str, right: str) -> dict[str, Column]:
 def client_identity_linkage(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Override records that share identifying values with a master client of another id.
 
-    A record gets a row per such client: the first holder of a shared value whose
-    id isn't the record's own.  ``clients`` says how many master clients hold the
-    value, so that a value shared by many is one row and not one per client.  The
-    match probability is learned from the pairs that a reviewer has judged;
-    ``linked`` marks pairs that are more likely the same person than not.
+    Of the clients who share a value with a record, the one that matches it best
+    gets a row, so a value shared by many is one row and not one per client.
+    ``clients`` says how many master clients hold the value.  The match probability
+    is learned from the pairs that a reviewer has judged; ``linked`` marks pairs
+    that are more likely the same person than not.
     """
     staging = Staging(spark, staging_dir)
     weights = learn_agreement(staging["reviewed_pair"], agreements("master_", "override_"), F.col("same_person") == "1")
@@ -61,15 +66,23 @@ def client_identity_linkage(spark: SparkSession, staging_dir: str) -> DataFrame:
     records = staging["cap_investor"].select("investorid", "ods_load_ts",
                                              *[bare(field).alias(field) for field in PERSON_FIELDS]).distinct()
     own_id = F.coalesce(bare("investorid"), F.lit(""))
-    other = F.when(F.col("first.client_id") != own_id, F.col("first")).when(F.col("last.client_id") != own_id, F.col("last"))
-    pairs = (with_values(records, IDENTIFYING)
-             .join(shared_values(master_people(staging), "client_id", IDENTIFYING), ["kind", "value"])
-             .withColumn("client", other).where("client IS NOT NULL"))
-
-    compared = agreements("", "client.")
-    best = pairs.select("investorid", "ods_load_ts", "client.client_id", F.struct(
-        match_weight(compared, weights).alias("match_weight"), (-F.col("holders")).alias("fewest"),
-        *[agrees.alias(f"same_{field}") for field, agrees in compared.items()]).alias("match"))
+    pairs = (candidates(records, master_people(staging), "client_id", IDENTIFYING, PERSON_FIELDS)
+             .where(F.col("person.client_id") != own_id))
+
+    compared = agreements("", "person.")
+    match = [match_weight(compared, weights).alias("match_weight"),
+             *[agrees.alias(f"same_{field}") for field, agrees in compared.items()]]
+    # A person found through several fields matches in each kind of value that these make up.
+    matched = F.array_compact(F.array(*[F.when(reduce(and_, [compared[field] for field in fields]), F.lit(kind))
+                                        for kind, fields in IDENTIFYING.items()]))
+    by_value = (pairs.select(*records.columns, "kind", "holders", "person.client_id", F.struct(*match).alias("match"),
+                             F.explode(matched).alias("through"))
+                .groupBy(*records.columns, "through")
+                .agg(F.max(F.struct("match", "client_id")).alias("best"),
+                     F.max(F.when(F.col("kind") == F.col("through"), F.col("holders"))).alias("holders")))
+    best = by_value.select("investorid", "ods_load_ts", "best.client_id", F.struct(
+        "best.match.match_weight", (-F.col("holders")).alias("fewest"),
+        *[f"best.match.same_{field}" for field in compared]).alias("match"))
     best = best.groupBy("investorid", "ods_load_ts", "client_id").agg(F.max("match").alias("match"))
     return best.select(F.col("investorid").alias("c_investorid"), F.col("ods_load_ts").alias("c_load_ts"), "client_id",
                        (-F.col("match.fewest")).alias("clients"), *[f"match.same_{field}" for field in compared],
@@ -97,21 +110,31 @@ def similar_client_names(spark: SparkSession, staging_dir: str) -> DataFrame:
                                              (-F.col("closest.col1")).alias("closest_clients"))
 
 
+def ties(holders: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join everyone who holds the same value.
+
+    The holders of a value are spread over buckets.  Each is tied to the smallest
+    in its bucket, and these to the smallest of all, so no task gets all holders
+    of a common value.
+    """
+    bucket = F.pmod(F.xxhash64("client_id"), F.lit(TIE_BUCKETS))
+    in_bucket = F.min("client_id").over(Window.partitionBy("kind", "value", bucket))
+    near = holders.select("kind", "value", F.col("client_id").alias("a"), in_bucket.alias("b"))
+    smallest = near.select("kind", "value", F.col("b").alias("a")).distinct()
+    far = smallest.select("a", F.min("a").over(Window.partitionBy("kind", "value")).alias("b"))
+    return near.select("a", "b").union(far).where("a <> b")
+
+
 def linked_client_groups(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Clients tied by a shared mobile or identity document number, directly or through others.
 
-    Everyone who holds a value is tied to its smallest holder, which joins the
-    same clients as ties between all of them would.
     """
     staging = Staging(spark, staging_dir)
     holders = with_values(union_all([
         staging[table].select(bare("investorid").alias("client_id"), bare("mobile").alias("mobile"),
                               bare("identifiedcardno").alias("document")).where("client_id IS NOT NULL")
         for table in ["ctp_investor", "cap_investor"]]), {"mobile": ["mobile"], "document": ["document"]})
-    holders = holders.select("kind", "value", "client_id").distinct()
-    smallest = (holders.groupBy("kind", "value").agg(F.min("client_id").alias("b"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
-    links = holders.join(smallest, ["kind", "value"]).select(F.col("client_id").alias("a"), "b")
+    links = ties(holders.select("kind", "value", "client_id").distinct())
     members = connected_components(links).select(F.col("node").alias("client_id"), F.col("root").alias("group_id"))
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     everyone = members.union(sizes.select("group_id", "group_id"))

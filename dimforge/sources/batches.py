@@ -77,9 +77,13 @@ class BatchTable:
         return self.combine(base.drop("through").unionByName(later.drop("batch")))
 
     def fold(self, through: int) -> None:
-        """Move the batches up to ``through``, which can't be replayed any more, into the base."""
+        """Move the batches up to ``through``, which can't be replayed any more, into the base.
+
+        Their partitions stay until the next fold, for readers who still see the former base.
+        """
+        folded = self.spark.table(self.base).agg(F.max("through")).first()[0]
         rows = self.rows(through).withColumn("through", F.lit(through).cast("long"))
         catalog.replace_atomically(rows, self.base, f"{work_root(self.spark)}/versions/{self.base}")
         for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            if int(partition.removeprefix("batch=")) <= through:
+            if folded is not None and int(partition.removeprefix("batch=")) <= folded:
                 catalog.point_to(self.spark, self.name, None, partition)

@@ -1,5 +1,6 @@
 """Streaming jobs: final tables equal the batch answers, also across a stop and restart."""
 
+import datetime as dt
 import time
 
 import pytest
@@ -61,6 +62,19 @@ def test_latest_stream_restarts_exactly_once(spark, data_dir, matches_sql, landi
     matches_sql(again, history.CLIENT_LATEST_CAPTURE_SQL, f"{data_dir}/odd")
 
 
+def test_rows_stay_visible_to_a_reader_while_batches_are_folded(spark):
+    rows = spark.range(3).select(F.lit(dt.date(2026, 12, 1)).alias("day"), F.lit("01").alias("branch_id"),
+                                 F.col("id").cast("string").alias("client_id"), F.lit(1).cast("long").alias("captures"))
+    table = stream_jobs.capture_count_table(spark, fresh_name("folded")).create()
+    for batch in range(3):
+        table.write(rows, batch)
+        reader = table.rows()
+        table.fold(batch)
+        assert [row.captures for row in reader.collect()] == [batch + 1] * 3
+        assert [row.captures for row in table.rows().collect()] == [batch + 1] * 3
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 1
+
+
 def test_count_stream_restarts_exactly_once(spark, data_dir, matches_sql, landing):
     table, checkpoint = fresh_name("counts"), fresh_path(spark, "checkpoints/counts")
     first = stream_jobs.start_capture_count_stream(spark, landing, table, checkpoint, max_files_per_trigger=1,
