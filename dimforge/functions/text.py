@@ -46,6 +46,10 @@ def pick(*cols: ColumnLike, default: str | None = None) -> Column:
     candidate is cast to string first, so ANSI type coercion cannot turn the
     merge numeric.
     """
+    if all(isinstance(c, str) and c.isidentifier() for c in cols):
+        # One parsed expression takes the driver far less time than a call per function.
+        stripped = F.expr(f"coalesce({', '.join(f'trim(cast({c} AS string))' for c in cols)})")
+        return stripped if default is None else F.coalesce(stripped, F.lit(default))
     return first_non_null(*[strip(_col(c).cast("string")) for c in cols], default=default)
 
 

@@ -9,10 +9,11 @@ pass through, and where the back-office copy disagrees with the master.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.functions.text import PROFILE_WHITESPACE, is_eight_digit_date, strip
+from dimforge.functions.text import PROFILE_WHITESPACE, bare, is_eight_digit_date, strip
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.assemble import Side, assemble
 from dimforge.operators.quality import (OTHER_WHITESPACE, column_profile, count_if, exact_repeats, flag_exists,
@@ -23,7 +24,7 @@ from dimforge.plans.fields import master_with_override
 from dimforge.session import fresh_path, work_root
 from dimforge.sources import catalog
 from dimforge.sources.staging import (CLIENT_TABLES, KEY_COLUMNS, SHARED_CLIENT_COLUMNS, STAGING_COLUMNS,
-                                      Staging)
+                                      Staging, require_columns)
 
 AUDITED_TABLES = CLIENT_TABLES + ["department"]
 
@@ -189,6 +190,7 @@ def check_override_keys(overrides: DataFrame) -> DataFrame:
 def null_key_quarantine(spark: SparkSession, staging_dir: str, passed: str = "usable_overrides",
                         quarantine: str = "unusable_overrides") -> DataFrame:
     """Keep override rows without a client id from later merges, which read table ``passed``."""
+    require_columns(spark, staging_dir, ["cap_investor"])
     bad = divert(check_override_keys(Staging(spark, staging_dir)["cap_investor"]), passed, quarantine)
     return bad.select("investorid", "investorname", "identifiedcardno", "mobile", "ods_load_ts", "reason")
 
@@ -212,6 +214,7 @@ def validate_master_rows(m: DataFrame) -> DataFrame:
 def master_row_validation(spark: SparkSession, staging_dir: str, passed: str = "valid_master_rows",
                           quarantine: str = "invalid_master_rows") -> DataFrame:
     """Keep unusable master captures from the client load, which reads table ``passed``."""
+    require_columns(spark, staging_dir, ["ctp_investor"])
     bad = divert(validate_master_rows(Staging(spark, staging_dir)["ctp_investor"]), passed, quarantine)
     return bad.select("investorid", "opendate", "ods_load_ts", "reason")
 
@@ -576,3 +579,25 @@ SELECT s.client_id, s.spellings, s.master_rows,
        (SELECT count(*) FROM cm WHERE cm.client_id = s.client_id) AS client_master_rows
 FROM s
 """)
+
+
+def missing_field_patterns(spark: SparkSession, staging_dir: str, min_percent: int = 5) -> DataFrame:
+    """Sets of master fields that at least ``min_percent`` of the rows lack together.
+
+    ``expected_rows`` is how many rows would lack all of them by chance; sets far
+    above it have a common cause.  Frequent sets are grown from a tree of the
+    rows' patterns, so no set without support is ever counted.
+    """
+    require_columns(spark, staging_dir, ["ctp_investor"])
+    fields = [column for column in STAGING_COLUMNS["ctp_investor"] if column != "ods_load_ts"]
+    rows = Staging(spark, staging_dir)["ctp_investor"].select(F.array_compact(F.array(*[
+        F.when(bare(field).isNull(), F.lit(field)) for field in fields])).alias("missing"))
+    n_rows, *n_missing = rows.agg(F.count("*"), *[
+        F.count_if(F.array_contains("missing", field)) for field in fields]).first()
+    # A little below the limit, as the limit is exact only in whole numbers.
+    grown = FPGrowth(itemsCol="missing", minSupport=0.999 * min_percent / 100).fit(rows).freqItemsets
+    shares = F.create_map(*[F.lit(part) for field, n in zip(fields, n_missing) for part in (field, n / max(n_rows, 1))])
+    return (grown.where((F.size("items") > 1) & (100 * F.col("freq") >= min_percent * n_rows))
+            .select(F.array_join(F.sort_array("items"), ",").alias("fields"), F.col("freq").alias("rows"),
+                    F.aggregate(F.sort_array("items"), F.lit(float(n_rows)), lambda total, field: total * shares[field])
+                    .alias("expected_rows")))

@@ -28,7 +28,7 @@ from dimforge.plans.branch import ensure_target
 from dimforge.plans.client import CLIENT_MASTER_SQL, CLIENT_SCHEMA, client_master_rows
 from dimforge.session import checked_broadcast, work_root
 from dimforge.sources import catalog
-from dimforge.sources.staging import STAGING_COLUMNS, Staging, require_columns
+from dimforge.sources.staging import CLIENT_TABLES, STAGING_COLUMNS, Staging, require_columns
 
 # The table that each source of the client master is read from when captures count.
 CAPTURE_TABLES = {
@@ -147,6 +147,7 @@ def client_masked_extract(spark: SparkSession, staging_dir: str, secret: str | N
     The same ``secret`` gives the same tokens in later runs.  Without one a new
     secret is drawn and forgotten, so the tokens join within this extract only.
     """
+    require_columns(spark, staging_dir, [*CLIENT_TABLES, "code_book"])
     staging = Staging(spark, staging_dir)
     columns = ["client_id", "id_no", "client_birthday", *MASKED_EXTRACT_COLUMNS[3:]]
     rows = client_master_rows(staging, CodeBook(staging["code_book"]), columns)

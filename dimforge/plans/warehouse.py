@@ -1,17 +1,19 @@
 """The daily run: code book, branch dimension and client master of one business date as a unit.
 
-Everything is checked, computed and written to new folders before any table
-changes.  Then the tables are pointed to the new folders, one quick catalog
-switch each; if one of them fails, those before it are switched back.  The run
-log is switched with the targets, so it never tells of a load that didn't happen.
+Every run adds its rows to tables of loads, in partitions of its own, which
+nobody reads yet.  The targets are views that show the loads named in the run
+log.  One catalog switch of the log's partition therefore publishes all targets
+together with their log, and a run that is stopped at any point, even by a lost
+driver, changes nothing.  The next run removes what is no longer shown.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.translate import CodeBook
@@ -23,91 +25,70 @@ from dimforge.sources import catalog
 from dimforge.sources.staging import CLIENT_TABLES, Staging, require_columns
 
 DATE_FIELD = T.StructField("ds_date", T.StringType(), True)
+RUN_FIELD = T.StructField("run", T.LongType(), True)
 LOG_SCHEMA = T.StructType([
     T.StructField("target", T.StringType(), True), T.StructField("rows_read", T.LongType(), True),
-    T.StructField("rows_dropped", T.LongType(), True), T.StructField("rows_loaded", T.LongType(), True), DATE_FIELD])
-
-
-@dataclass(frozen=True)
-class Change:
-    """New contents of a table, or of one of its partitions, written but not yet read by anyone."""
-
-    table: str
-    partition: str | None
-    location: str
-
-
-def switch_together(spark: SparkSession, changes: Sequence[Change]) -> list[str]:
-    """Make all ``changes`` or, if one fails, none.  Returns the folders that are no longer read."""
-    before = [catalog.location_of(spark, change.table, change.partition) for change in changes]
-    try:
-        for change in changes:
-            catalog.point_to(spark, change.table, change.location, change.partition)
-    except Exception:
-        for change, location in zip(changes, before):
-            if catalog.location_of(spark, change.table, change.partition) != location:
-                catalog.point_to(spark, change.table, location, change.partition)
-        raise
-    return [location for location in before if location]
-
-
-def _delete(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    T.StructField("rows_dropped", T.LongType(), True), T.StructField("rows_loaded", T.LongType(), True), RUN_FIELD,
+    DATE_FIELD])
+# The columns of each target, and which of its loads are shown.
+BY_DATE = "(ds_date, run) IN (SELECT ds_date, run FROM {log})"
+TARGETS = {
+    "code_book": (CODE_BOOK_SCHEMA.names, "run = (SELECT max(run) FROM {log})"),
+    "branch": ([*BRANCH_SCHEMA.names[:-1], "ds_date"], BY_DATE),
+    "client": ([*CLIENT_SCHEMA.names, "ds_date"], BY_DATE),
+}
 
 
 class DailyRun:
-    """Loads business dates into tables whose names begin with ``prefix``.
-
-    Replaced data is deleted if this run wrote it; folders from earlier runs are
-    left to whoever cleans the work area.
-    """
+    """Loads business dates into targets whose names begin with ``prefix``, one run at a time."""
 
     def __init__(self, spark: SparkSession, staging_dir: str, prefix: str):
         self.spark, self.staging_dir, self.prefix = spark, staging_dir, prefix
         self.log = f"{prefix}_run_log"
-        self.written: dict[str, str] = {}
-        ensure_target(spark, f"{prefix}_code_book", CODE_BOOK_SCHEMA)
-        ensure_target(spark, f"{prefix}_branch", BRANCH_SCHEMA, ["ds_date"])
-        ensure_target(spark, f"{prefix}_client", T.StructType([*CLIENT_SCHEMA.fields, DATE_FIELD]), ["ds_date"])
         ensure_target(spark, self.log, LOG_SCHEMA, ["ds_date"])
-
-    def _write(self, rows: DataFrame, table: str, partition: str | None) -> Change:
-        folder = fresh_path(self.spark, f"daily/{table}")
-        self.written[folder.rsplit("/", 1)[-1]] = folder
-        rows.drop("ds_date").write.parquet(folder)
-        return Change(table, partition, folder)
-
-    def _remove(self, locations: Sequence[str]) -> None:
-        """Delete those of ``locations`` that this run wrote."""
-        for location in locations:
-            folder = self.written.pop(location.rstrip("/").rsplit("/", 1)[-1], None)
-            if folder:
-                _delete(self.spark, folder)
+        for target, (columns, shown) in TARGETS.items():
+            loads = self._loads(target)
+            if not spark.catalog.tableExists(loads):
+                fields = [T.StructField(column, T.StringType(), True) for column in columns if column != "ds_date"]
+                # Spark manages the files of this table, and removes those of a partition that is dropped.
+                catalog.create_table(spark, loads, T.StructType([*fields, DATE_FIELD, RUN_FIELD]), ["ds_date", "run"])
+            spark.sql(f"CREATE OR REPLACE VIEW {prefix}_{target} AS SELECT {', '.join(columns)} FROM {loads} "
+                      f"WHERE {shown.format(log=self.log)}")
+
+    def _loads(self, target: str) -> str:
+        return f"{self.prefix}_{target}_loads"
+
+    def remove_hidden(self) -> None:
+        """Drop the loads that no target shows: replaced ones, and those of runs that were stopped."""
+        shown = {(row.ds_date, row.run) for row in self.spark.table(self.log).select("ds_date", "run").distinct().collect()}
+        latest = max(shown, key=lambda load: load[1], default=None)
+        for target in TARGETS:
+            for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self._loads(target)}").collect():
+                ds_date, run = (part.split("=")[1] for part in partition.split("/"))
+                if (ds_date, int(run)) not in ({latest} if target == "code_book" else shown):
+                    self.spark.sql(f"ALTER TABLE {self._loads(target)} DROP PARTITION (ds_date = '{ds_date}', run = {run})")
 
     def load(self, ds_date: str) -> None:
-        """Load one business date in place of what its partitions held."""
+        """Load one business date in place of what the targets showed for it."""
         require_columns(self.spark, self.staging_dir, [*CLIENT_TABLES, "department", "code_book"])
+        self.remove_hidden()
         staging = Staging(self.spark, self.staging_dir)
         book = CodeBook(staging["code_book"])
         master = staging["ctp_investor"]
         dropped = master.join(staging["investor_property"], "investorid", "left_anti").count()
-        partition = f"ds_date={ds_date}"
-        earlier = set(self.written.values())
-        try:
-            changes, log = [], []
-            for target, source, lost, rows in [("code_book", staging["code_book"], 0, book.clean),
-                                               ("branch", staging["department"], 0, branch_rows(staging["department"])),
-                                               ("client", master, dropped, client_master_rows(staging, book))]:
-                change = self._write(rows, f"{self.prefix}_{target}", None if target == "code_book" else partition)
-                changes.append(change)
-                log.append((target, source.count(), lost, self.spark.read.parquet(change.location).count()))
-            logged = self.spark.createDataFrame(log, T.StructType(LOG_SCHEMA.fields[:-1]))
-            replaced = switch_together(self.spark, [*changes, self._write(logged, self.log, partition)])
-        except Exception:
-            self._remove([folder for folder in self.written.values() if folder not in earlier])
-            raise
-        self._remove(replaced)
+        last = self.spark.table(self.log).agg(F.max("run")).first()[0] or 0
+        run, log = max(last + 1, time.time_ns() // 1000), []
+        for target, source, lost, rows in [("code_book", staging["code_book"], 0, book.clean),
+                                           ("branch", staging["department"], 0, branch_rows(staging["department"])),
+                                           ("client", master, dropped, client_master_rows(staging, book))]:
+            stamped = rows.withColumns({"ds_date": F.lit(ds_date), "run": F.lit(run)})
+            catalog.load(stamped, self._loads(target), "append")
+            loaded = self.spark.table(self._loads(target)).where(F.col("run") == run).count()
+            log.append((target, source.count(), lost, loaded, run))
+        folder = fresh_path(self.spark, f"daily/{self.log}")
+        self.spark.createDataFrame(log, T.StructType(LOG_SCHEMA.fields[:-1])).coalesce(1).write.parquet(folder)
+        catalog.point_to(self.spark, self.log, folder, f"ds_date={ds_date}")
+        self.remove_hidden()
 
 
 def warehouse_daily_run(spark: SparkSession, staging_dir: str,

@@ -23,12 +23,13 @@ def test_no_python_and_no_cartesian(spark, small_dir, job):
         assert bad not in plan
 
 
-def test_client_master_shuffles_each_input_once(spark, small_dir):
+@pytest.mark.parametrize("max_map_entries", [0, 64])
+def test_client_master_shuffles_each_input_once(spark, small_dir, max_map_entries):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         staging = Staging(spark, small_dir)
-        book = CodeBook(staging["code_book"])
+        book = CodeBook(staging["code_book"], max_map_entries=max_map_entries)
         plan = physical(client.client_master_rows(staging, book))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -40,10 +41,11 @@ def test_client_master_shuffles_each_input_once(spark, small_dir):
     lines = plan.splitlines()
     built = [line for line in lines if "BroadcastExchange" in line and "ReusedExchange" not in line]
     reused = [line for line in lines if "ReusedExchange" in line]
-    # one lookup for each translated field whose domain the book knows
-    known = sum((client.CODE_SYSTEM, client.DOMAIN_PREFIX + domain) in book.domains
-                for _, _, domain in client._code_fields())
-    assert len(built) == 1 and len(reused) == known - 1 > 0
+    # one join for each translated field whose domain has more entries than a map may hold
+    joined = sum(book.domains.get((client.CODE_SYSTEM, client.DOMAIN_PREFIX + domain), 0) > max_map_entries
+                 for _, _, domain in client._code_fields())
+    assert len(built) == 1 and len(reused) == joined - 1
+    assert joined == 1 or not max_map_entries
 
 
 def test_scans_read_only_the_columns_used(spark, small_dir):

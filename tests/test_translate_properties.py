@@ -1,4 +1,4 @@
-"""Join, SQL-function and dictionary forms of translation agree on generated books and codes."""
+"""Map, join, SQL-function and dictionary forms of translation agree on generated books and codes."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -17,15 +17,16 @@ DOMAINS = st.sampled_from(["ct_ck.id_type", "CT_CK.id_type", "ct_ck.isactive"])
 def test_forms_agree(spark, book, probes):
     rows = [(s, d, c, v) for (s, d, c), v in book.items()]
     book_df = spark.createDataFrame(rows + rows[:2], "system string, domain string, code string, value string")
-    cb = CodeBook(book_df)
+    cb, joining = CodeBook(book_df), CodeBook(book_df, max_map_entries=0)
     data = spark.createDataFrame([(i, s, d, c) for i, (s, d, c) in enumerate(probes)],
                                  "i int, s string, d string, c string")
     expected = {i: book.get((s, d, c), c) for i, (s, d, c) in enumerate(probes)}
-    # the join form takes one system and domain per translated column
+    # The map and join forms take one system and domain per translated column.
     for s, d, _ in set(probes):
         part = data.where((F.col("s") == s) & (F.col("d") == d))
-        got = dict(cb.translate(part, [("t", F.col("c"), s, d)]).select("i", "t").collect())
-        assert got == {i: expected[i] for i, (ps, pd, _) in enumerate(probes) if (ps, pd) == (s, d)}
+        both = joining.translate(cb.translate(part, [("mapped", F.col("c"), s, d)]), [("joined", F.col("c"), s, d)])
+        got = {i: {mapped, joined} for i, mapped, joined in both.select("i", "mapped", "joined").collect()}
+        assert got == {i: {expected[i]} for i, (ps, pd, _) in enumerate(probes) if (ps, pd) == (s, d)}
     cb.register_sql_function(spark, "translate_prop")
     data.createOrReplaceTempView("probes")
     got_sql = dict(spark.sql("SELECT i, translate_prop(s, d, c) FROM probes").collect())
