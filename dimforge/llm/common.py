@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,9 @@ def ordered_rows(docs: DataFrame, row: str) -> DataFrame:
     numbered = (docs.repartitionByRange(*order).sortWithinPartitions(*order)
                 .withColumn(row, F.monotonically_increasing_id()))
     return written(numbered, "ordered-rows")
+
+
+def id_lists(encoded: list[bytes]) -> pa.ListArray:
+    """Token ids, given as little-endian 32-bit numbers, as a column of lists."""
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import documents
+from dimforge.llm.common import documents, id_lists
 from dimforge.llm.word_tokens import word_tokenizer
 from dimforge.session import written
 
@@ -34,10 +34,11 @@ THIRDS = (1, 12)
 FIT_STEPS = 400
 TEXTS_AT_A_TIME = 500
 
-_PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long")
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: int,
+            with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Cut encoded documents into pieces, and number the pieces of each length."""
     tokenizer, task = word_tokenizer(tokenizer_path), TaskContext.get().partitionId()
     seen = np.zeros(capacity + 1, np.int64)
@@ -45,7 +46,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: in
     for batch in batches:
         for at in range(0, len(batch), TEXTS_AT_A_TIME):
             part = batch.slice(at, TEXTS_AT_A_TIME)
-            rows = []
+            rows, kept = [], []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(),
                                    tokenizer.encode(part.column("text").to_pylist())):
                 ids += end
@@ -54,9 +55,15 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: in
                     length = len(own) // 4
                     rows.append((doc_id, piece, start, length, zlib.crc32(own), task, seen[length]))
                     seen[length] += 1
+                    if with_ids:
+                        kept.append(own)
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
+            if with_ids:
+                columns.append(id_lists(kept))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def exact_patterns(counts: np.ndarray, n_thirds: int) -> np.ndarray:
@@ -173,34 +180,38 @@ class Places:
 def _placed(batches: Iterator[pa.RecordBatch], places: Places) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sequence, offset = places(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(offset)],
-                                         [*batch.schema.names[:5], "sequence_id", "offset"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
+                                         [*batch.schema.names[:-1], "sequence_id", "offset"])
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of each row of ``docs(doc_id, text)``, with its place in a sequence.
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
+                   with_ids: bool = True) -> DataFrame:
+    """One row per piece of each row of ``docs(doc_id, text)``, with its place in a sequence and its token ids.
 
     A document is its ids and an end mark; a missing text is the mark alone.
+    Without ``with_ids`` the places come with checksums of the ids only.
     Only documents longer than a sequence are cut.  Rows that repeat an id are
     packed each on their own.  Other columns are ignored, and an empty table
     gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    pieces = written(texts.mapInArrow(partial(_pieces, tokenizer_path=tokenizer_path, capacity=capacity), _PIECES),
-                     "pieces")
+    pieces = written(texts.mapInArrow(partial(_pieces, tokenizer_path=tokenizer_path, capacity=capacity,
+                                             with_ids=with_ids), _PIECES + ", ids array<int>" * with_ids), "pieces")
     per_task = pieces.groupBy("task", "length").count()
     counts = np.zeros(capacity + 1, np.int64)
     for row in per_task.groupBy("length").agg(F.sum("count").alias("n")).collect():
         counts[row["length"]] = row["n"]
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     first = per_task.select("task", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    ids = ["ids"] * with_ids
     ranked = pieces.join(first, ["task", "length"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first") + F.col("nth")).alias("rank"))
+        "doc_id", "piece", "start", "length", "ids_crc32", *ids, (F.col("first") + F.col("nth")).alias("rank"))
     return ranked.mapInArrow(partial(_placed, places=Places(pack_lengths(counts))),
                              "doc_id long, piece int, start long, length long, ids_crc32 long, "
-                             "sequence_id long, offset long")
+                             + "ids array<int>, " * with_ids + "sequence_id long, offset long")
 
 
 def pack_all_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents, with the tokenizer of the folder ``TOKENIZER_DIR``."""
-    return pack_documents(documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return pack_documents(documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE),
+                          with_ids=False)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from html import escape
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -18,46 +20,85 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
          "option": ({"option"}, {"select"})}
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TAG_START = re.compile("<[a-zA-Z/!?]")
+
+
+class Place:
+    """An element's place in a page: what its tag and names add to those of the elements around it."""
+
+    __slots__ = ("parent", "fresh", "near", "named", "score")
+
+    def __init__(self, parent: Place | None, marks: tuple[str, ...], fresh: tuple[str, ...]) -> None:
+        self.parent, self.fresh = parent, fresh
+        # The two nearest marks, and the nearest name.
+        self.near = (*marks[::-1], *(parent.near if parent else ()))[:2]
+        self.named = next((mark for mark in reversed(marks) if mark[0] == "."), parent.named if parent else "")
+        self.score: float | None = None
+
+    def marks(self) -> Iterator[str]:
+        """Every different mark of the element and those around it."""
+        place = self
+        while place:
+            yield from place.fresh
+            place = place.parent
 
 
 class Block(NamedTuple):
-    """A leaf block: its text, the marks of its ancestors, outermost first, and how much of it is linked."""
+    """A leaf block: its text, its place in the page, and how much of it is linked."""
 
     text: str
-    path: tuple[str, ...]
+    place: Place
     linked: int
 
 
 class BlockParser(HTMLParser):
-    """Collects the leaf blocks of one page, whatever its tags leave open."""
+    """Collects the leaf blocks of one page, whatever its tags leave open.
+
+    The time is in proportion to the page's length: the open elements of each
+    tag are known, so none has to be searched for.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.places = [Place(None, (), ())]
+        # Per tag, and under "" for all that aren't inline, the depths of its open elements; and how often each mark is open.
+        self.depths: dict[str, list[int]] = {"": []}
+        self.marked: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = 0
-        self.unseen = self.links = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(mark for _, marks in self.open for mark in marks)
-            self.blocks.append(Block(text, path, self.linked))
+            self.blocks.append(Block(text, self.places[-1], self.linked))
         self.text, self.linked = [], 0
 
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of ``tags``, -1 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=-1)
+
+    def _open(self, tag: str, marks: tuple[str, ...]) -> None:
+        for name in (tag,) if tag in _INLINE else (tag, ""):
+            self.depths.setdefault(name, []).append(len(self.open))
+        fresh = tuple(mark for mark in dict.fromkeys(marks) if not self.marked[mark])
+        self.marked.update(marks)
+        self.open.append((tag, marks))
+        self.places.append(Place(self.places[-1], marks, fresh) if marks else self.places[-1])
+
     def _close_from(self, depth: int) -> None:
-        for tag, _ in self.open[depth:]:
-            self.unseen -= tag in _UNSEEN
-            self.links -= tag == "a"
-        del self.open[depth:]
+        for tag, marks in reversed(self.open[depth:]):
+            for name in (tag,) if tag in _INLINE else (tag, ""):
+                self.depths[name].pop()
+            self.marked.subtract(marks)
+        del self.open[depth:], self.places[depth + 1:]
 
     def _end_head(self) -> None:
         """Close a head whose end tag was left out."""
-        for depth, (tag, _) in enumerate(self.open):
-            if tag == "head":
-                self._close_from(depth)
-                break
+        depth = self._nearest(("head",))
+        if depth >= 0:
+            self._close_from(depth)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or tag not in _IN_HEAD and self.open and self.open[-1][0] == "head":
@@ -68,12 +109,9 @@ class BlockParser(HTMLParser):
         else:
             self._end_block()
             ends, within = _ENDS.get(tag, ({"p"}, {"article", "body", "div", "td", "section"}))
-            for depth in range(len(self.open) - 1, -1, -1):
-                if self.open[depth][0] in ends:
-                    self._close_from(depth)
-                    break
-                if self.open[depth][0] in within:
-                    break
+            depth = self._nearest(ends)
+            if depth > self._nearest(within):
+                self._close_from(depth)
         if tag in _VOID:
             return
         marks = () if tag in _INLINE else (tag,)
@@ -82,33 +120,49 @@ class BlockParser(HTMLParser):
                 marks += tuple("." + word.lower() for word in _NAMES.findall(value))
             elif name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", ""):
                 marks += (".hidden",)
-        self.open.append((tag, marks))
-        self.unseen += tag in _UNSEEN
-        self.links += tag == "a"
+        self._open(tag, marks)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self._close_from(depth)
-                break
-            if tag in _INLINE and self.open[depth][0] not in _INLINE:
-                break
+        depth = self._nearest((tag,))
+        # An inline element can't end outside of the block that it is in.
+        if depth >= 0 and (tag not in _INLINE or depth > self._nearest(("",))):
+            self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
             self._end_head()
-        if not self.unseen:
+        if self._nearest(_UNSEEN) < 0:
             self.text.append(data)
-            if self.links:
+            if self.depths.get("a"):
                 self.linked += len(data)
 
 
+def _without_open_end(html: str) -> str:
+    """The page up to a comment or tag that never ends, which hides all that follows.
+
+    Within a script or style, the start of a comment has no meaning.
+    """
+    lower = html.lower() if len(html.lower()) == len(html) else html
+    at = html.rfind("-->") + 3 if "-->" in html else 0
+    while (start := html.find("<!--", at)) >= 0:
+        raw = next((tag for tag in ("script", "style")
+                    if lower.rfind("<" + tag, at, start) > lower.rfind("</" + tag, at, start)), None)
+        if raw is None:
+            html = html[:start]
+            break
+        at = lower.find("</" + raw, start)
+        if at < 0:
+            break
+    cut = _TAG_START.search(html, html.rfind(">") + 1)
+    return html[:cut.start()] if cut else html
+
+
 def page_blocks(html: str) -> list[Block]:
     """The leaf blocks of a page in their order."""
     parser = BlockParser()
-    parser.feed(html)
+    parser.feed(_without_open_end(html))
     parser.close()
     parser._end_block()
     return parser.blocks
@@ -127,7 +181,7 @@ _AROUND = {
     "share": ("div ul", "share social sharing follow buttons tags", "links"),
 }
 _ARTICLE = ("article main div section td", "article post content entry story main body text page single")
-_PLAIN = "div section span td".split()
+_PLAIN = "div section span td p".split()
 
 
 class _Writer:
@@ -150,22 +204,30 @@ class _Writer:
         pick = self.random
         tag = pick.choice(tags.split())
         if tag in _PLAIN or pick.random() < named:
-            name = pick.choice("-_ ").join(pick.sample(names.split(), pick.randint(1, 2)))
+            names = names.split()
+            name = pick.choice("-_ ").join(pick.sample(names, pick.randint(1, min(2, len(names)))))
             return f'<{tag} {pick.choice(("class", "class", "id"))}="{name}">', f"</{tag}>"
         return f"<{tag}>", f"</{tag}>"
 
     def around(self, kind: str) -> str:
         tags, names, holds = _AROUND[kind]
-        start, end = self.opened(tags, names, 0.4)
         pick = self.random
+        # Most sites call a part what it is.
+        start, end = self.opened(tags, kind if pick.random() < 0.5 else names, 0.4)
+        if kind in ("header", "footer", "sidebar") and pick.random() < 0.3:
+            holds = "prose"
         if holds == "links":
             inner = "".join(f'<li><a href="/">{self.words(1, 4)}</a></li>' for _ in range(pick.randint(2, 8)))
             inner = inner if start.startswith(("<ul", "<ol")) else f"<ul>{inner}</ul>"
         elif holds == "short":
+            # The name of the site often is a headline, too.
+            shapes = ("h1", "h1", "h2", "p", "div") if kind == "header" else ("p", "div", "h1", "span", "label")
             inner = "".join(f"<{tag}>{pick.choice(('', '© ', '| '))}{self.words(1, 8)}</{tag}>"
-                            for tag in pick.choices(("p", "div", "h1", "span", "label"), k=pick.randint(1, 3)))
+                            for tag in pick.choices(shapes, k=pick.randint(1, 3)))
         else:
-            inner = "".join(pick.choice(("<p>{}</p>", "<div>{}</div>", "{}")).format(self.sentences(3))
+            # A paragraph can't hold other blocks.
+            forms = ("{}",) if start.startswith("<p") else ("<p>{}</p>", "<div>{}</div>", "{}")
+            inner = "".join(pick.choice(forms).format(self.sentences(3))
                             for _ in range(pick.randint(1, 3)))
         return start + inner + end
 
@@ -188,15 +250,20 @@ class _Writer:
                 parts.append(self.block(pick.choice(("blockquote", "pre", "td", "figcaption")), self.sentences(2)))
             else:
                 parts.append(self.around(pick.choice(("advert", "share", "sidebar", "form", "notice"))))
-        if pick.random() < 0.15:
-            return "<div>" + "".join(parts) + "</div>"
+        if pick.random() < 0.25:
+            parts.append(self.around("comments"))
+        draw = pick.random()
+        if draw < 0.25:
+            # No element of its own, or none that tells what it is.
+            return "".join(parts) if draw < 0.15 else "<div>" + "".join(parts) + "</div>"
         start, end = self.opened(*_ARTICLE, 0.3)
         return start + "".join(parts) + end
 
     def page(self) -> str:
         pick = self.random
-        before = pick.sample(("menu", "header", "notice", "advert", "form"), pick.randint(1, 4))
-        after = pick.sample(("comments", "sidebar", "share", "advert", "footer", "form"), pick.randint(1, 5))
+        bare = pick.random() < 0.1
+        before = pick.sample(("menu", "header", "notice", "advert", "form"), 0 if bare else pick.randint(1, 4))
+        after = pick.sample(("comments", "sidebar", "share", "advert", "footer", "form"), 0 if bare else pick.randint(0, 5))
         parts = [*map(self.around, before), self.article(), *map(self.around, after)]
         return f"<html><head><title>{self.words(1, 5)}</title></head><body>{''.join(parts)}</body></html>"
 

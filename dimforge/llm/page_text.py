@@ -9,27 +9,26 @@ best labels of a page are found by the Viterbi algorithm.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.page_blocks import Block, labelled_page, page_blocks
+from dimforge.llm.page_blocks import Block, Place, labelled_page, page_blocks
 
-TRAINING_PAGES = 600
-TRAINING_STEPS = 150
+TRAINING_PAGES = 1000
+TRAINING_STEPS = 200
 STEP = 0.1
 # Weight of the squared weights in the loss, per block.
-PENALTY = 1e-4
+PENALTY = 1e-5
 _SENTENCE_END = re.compile(r"[.!?…。！？:;\"'”»)]$")
 
 
-def _path_features(path: tuple[str, ...]) -> list[str]:
-    """Every ancestor mark, the nearest ones again with their distance, and the nearest name."""
-    named = [mark for mark in path if mark[0] == "."]
-    return [*set(path), *(f"{i}{mark}" for i, mark in enumerate(path[:-3:-1])), f"named {named[-1] if named else ''}"]
+def _near_features(place: Place) -> list[str]:
+    """The nearest marks with their distance, and the nearest name."""
+    return [*(f"{i}{mark}" for i, mark in enumerate(place.near)), f"named {place.named}"]
 
 
 def _text_features(block: Block) -> list[str]:
@@ -43,7 +42,6 @@ class BlockLabeller:
 
     def __init__(self, pages: list[tuple[list[Block], list[bool]]]) -> None:
         self.numbers: dict[str, int] = {}
-        self._paths: dict[tuple[str, ...], float] = {}
         pages = [page for page in pages if page[0]]
         length = max(len(blocks) for blocks, _ in pages)
         of, features = [], []
@@ -52,7 +50,7 @@ class BlockLabeller:
         for i, (blocks, main) in enumerate(pages):
             labels[i, :len(main)], there[i, :len(main)] = main, True
             for j, block in enumerate(blocks):
-                for feature in _path_features(block.path) + _text_features(block):
+                for feature in [*block.place.marks(), *_near_features(block.place), *_text_features(block)]:
                     of.append(i * length + j)
                     features.append(self.numbers.setdefault(feature, len(self.numbers)))
         self._fit(np.array(of), np.array(features), labels, there)
@@ -82,20 +80,26 @@ class BlockLabeller:
             weights += STEP * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
         self.weights, self.moves = weights[:n].tolist() + [0.0], weights[n:].tolist()
 
-    def _sum(self, features: list[str]) -> float:
+    def _sum(self, features: Iterable[str]) -> float:
         return sum(self.weights[self.numbers.get(feature, -1)] for feature in features)
 
+    def _place_score(self, place: Place) -> float:
+        """The weight of a place's marks, which adds to that of the place around it."""
+        todo = []
+        while place.score is None and place.parent:
+            todo.append(place)
+            place = place.parent
+        score = place.score or 0.0
+        for place in reversed(todo):
+            score = place.score = score + self._sum(place.fresh)
+        return score
+
     def main_text(self, blocks: list[Block]) -> list[bool]:
         """The most likely labels of a page's blocks."""
         (no_no, no_yes, yes_no, yes_yes), back = self.moves, []
         no = yes = 0.0
         for i, block in enumerate(blocks):
-            own = self._paths.get(block.path)
-            if own is None:
-                if len(self._paths) > 50_000:
-                    self._paths.clear()
-                own = self._paths[block.path] = self._sum(_path_features(block.path))
-            own += self._sum(_text_features(block))
+            own = self._place_score(block.place) + self._sum(_near_features(block.place)) + self._sum(_text_features(block))
             if i:
                 back.append((yes + yes_no > no + no_no, yes + yes_yes > no + no_yes))
                 no, yes = max(no + no_no, yes + yes_no), max(no + no_yes, yes + yes_yes)

@@ -68,11 +68,14 @@ class WordTokenizer:
     def _words(text: str) -> list[str]:
         """Parts of a text that encode alike wherever they stand.
 
-        A capital sigma becomes another letter at the end of a word, and
-        special tokens are found before letters are lowered.
+        A capital sigma becomes another letter at the end of a word, special
+        tokens are found before letters are lowered, and some letters merge with
+        a mark only once they are lower-case, which the tokenizer doesn't do.
         """
         if "Σ" not in text and "<|" not in text:
-            text = text.lower()
+            lower = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).lower()
+            if unicodedata.is_normalized("NFC", lower):
+                text = lower
         text = _STOP.sub(r" \g<0>", text)
         return [word for word in _WHITE.split(text) if word] if _SEPARATORS.search(text) else text.split()
 

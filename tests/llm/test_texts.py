@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -175,6 +177,49 @@ def test_main_text_of_odd_pages(spark):
     assert page_text.extract_main_text(pages.where("page_id > 9")).count() == 0
 
 
+STORY = "The long story of a river that runs through the town and never ends."
+
+
+@pytest.fixture(scope="module")
+def field():
+    return page_text.BlockLabeller([page_blocks.labelled_page(i) for i in range(page_text.TRAINING_PAGES)])
+
+
+@pytest.mark.parametrize("page", [
+    "<body><h1>A title</h1><p>{0}</p><p>{0}</p></body>",
+    '<div id="header"><h1>Our site</h1></div><div id="content"><h1>A title</h1><p>{0}</p><p>{0}</p></div>'
+    '<div id="sidebar"><p>About the author of this site, who likes it.</p></div>',
+    '<article><h1>A title</h1><p>{0}</p><p>{0}</p><div class="comments"><p>I liked this story, thanks.</p><p>Me too!</p>'
+    "</div></article>",
+    "<script>if (a <!--b) x()</script><h1>A title</h1><p>{0}</p><p>{0}</p><!-- <p>hidden</p>",
+])
+def test_main_text_of_common_layouts(field, page):
+    assert field.extract(page.format(STORY)) == f"A title\n{STORY}\n{STORY}"
+
+
+def test_labels_are_the_best_of_all(field):
+    def score(blocks, labels):
+        moves = sum(field.moves[2 * a + b] for a, b in zip(labels, labels[1:]))
+        return moves + sum(field._sum([*block.place.marks(), *page_text._near_features(block.place),
+                                       *page_text._text_features(block)]) for block, main in zip(blocks, labels) if main)
+
+    for seed in range(7000, 7040):
+        blocks = page_blocks.labelled_page(seed)[0][-9:]
+        best = max(itertools.product((False, True), repeat=len(blocks)), key=lambda labels: score(blocks, labels))
+        assert score(blocks, field.main_text(blocks)) == pytest.approx(score(blocks, best))
+
+
+@pytest.mark.parametrize("part", ["<ul><li>x", "<!--", "<p>x<b>", "</p>x", "<a ", "<script><!-- </script>", "<div class='a b'>x"])
+def test_bad_pages_take_linear_time(field, part):
+    def seconds(n):
+        start = time.process_time()
+        field.extract(part * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 25 * seconds(4000) + 0.2
+
+
 @pytest.mark.parametrize("page", [
     "<html><head><title>x</title><body><p>Text",
     "<head><meta charset=utf-8><title>x</title><p>Text</p>",
@@ -189,11 +234,21 @@ def test_word_tokens_equal_the_tokenizer(odd_rows, tokenizer_path):
     texts = [text or "" for _, text in odd_rows] + [
         "ΑΣ ΑΣΑ", "<|endoftext|> a<|ENDOFTEXT|>b", "it's we'll. a_. _, x... !!. b,　c", "_. a_b, ½ ² ﬁ 12.5.",
         "হয় বড় আষাঢ়", "सड़क पढ़ क़लम", "\u09b9\u09df \u09ac\u09dc \u0938\u095c\u0915 \u0958\u0932\u092e",
-        "\ufb2a\ufb1d\ufb4b שלום", "Σ İstanbul", "new letters \U0002ebf0 \U00031350 \u1c89"]
+        "\ufb2a\ufb1d\ufb4b שלום", "H\u0331anukkah J\u030c T\u0308 W\u030a", "Σ İstanbul", "new letters \U0002ebf0 \U00031350 \u1c89"]
     want = Tokenizer.from_file(tokenizer_path).encode_batch(texts, add_special_tokens=False)
     assert WordTokenizer(tokenizer_path).encode(texts) == [np.array(one.ids, "<u4").tobytes() for one in want]
 
 
+def test_tokens_of_letters_with_marks(tokenizer_path):
+    pick = random.Random(12)
+    marks = [chr(code) for code in range(0x300, 0x345)]
+    texts = ["".join(pick.choice("AaEehHjJtTwWyYsSıİǰ .,") + pick.choice(["", "", *pick.sample(marks, 2)])
+                     for _ in range(pick.randint(1, 30))) for _ in range(3000)]
+    want = Tokenizer.from_file(tokenizer_path).encode_batch(texts, add_special_tokens=False)
+    for text, found, one in zip(texts, WordTokenizer(tokenizer_path).encode(texts), want):
+        assert found == np.array(one.ids, "<u4").tobytes(), text
+
+
 def test_packing(odd_docs, odd_rows, no_docs, repeated_docs, tokenizer_path):
     rows = packing.pack_documents(odd_docs, tokenizer_path, capacity=256).collect()
     tokenizer, pieces = Tokenizer.from_file(tokenizer_path), {}
@@ -253,6 +308,10 @@ def test_best_segmentations_equal_all_paths(text, model_path):
 def test_segmented_odd_texts(odd_docs, odd_rows, no_docs, model_path):
     rows = segmentation.segment_texts(odd_docs, model_path).collect()
     assert len(rows) == len(odd_rows) and all(row.restored for row in rows)
+    assert all(zlib.crc32(np.array(row.ids, "<u4").tobytes()) == row.ids_crc32 for row in rows)
+    decoded = segmentation.segment_texts(odd_docs, model_path).select(
+        "doc_id", segmentation.decoded_texts(model_path)("ids"))
+    assert dict(map(tuple, decoded.collect())) == {doc_id: text or "" for doc_id, text in odd_rows}
     assert segmentation.segment_texts(no_docs, model_path).count() == 0
 
 
@@ -261,7 +320,20 @@ def test_unlabelled_documents_with_letters_stay(spark, odd_docs, odd_rows):
     assert {row.doc_id for row in kept.collect()} == {i for i, text in odd_rows if any(map(str.isalpha, text or ""))}
 
 
-def test_pipeline_keeps_one_document_of_each_kind(spark, odd_docs, repeated_docs, no_docs):
+def test_predicted_languages_take_effect(spark):
+    """Made-up texts, some without a label, and some that could be any of three languages."""
+    rows = [(i, text, lang, "s") for i, (text, lang) in enumerate(
+        [("the river and the stone " * 9, "en"), ("der Fluss und das Licht " * 9, "de")] * 8
+        + [("the stone and the river", None), ("das Licht und der Fluss", None), ("12 34", "en"), (None, "de")]
+        + [("la casa grande " * 9, lang) for lang in ("es", "it", "pt")] * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, found string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {row.doc_id: row.lang for row in kept.collect()} == {i: lang or {16: "en", 17: "de"}[i]
+                                                               for i, _, lang, _ in rows if i < 18}
+
+
+def test_pipeline_keeps_one_document_of_each_kind(spark, odd_docs, repeated_docs, no_docs, tokenizer_path):
     for docs, least in ((odd_docs, 15), (repeated_docs, 1), (no_docs, 0)):
         columns = docs.columns
         for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -269,4 +341,9 @@ def test_pipeline_keeps_one_document_of_each_kind(spark, odd_docs, repeated_docs
             assert docs.columns == columns
         texts = [row.text for row in docs.collect()]
         assert len(texts) == len(set(texts)) >= least
-        assert corpus_pipeline.packed(spark, docs, "").count() >= least
+        pieces = corpus_pipeline.packed(spark, docs, "").orderBy("doc_id", "start").collect()
+        assert len(pieces) >= least
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        sequences = Counter(token for piece in pieces for token in piece.ids)
+        assert sequences == Counter(token for text in texts for token in [
+            *tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT])
