@@ -19,16 +19,26 @@ from dimforge.llm.common import documents, ordered_rows, unused_name
 from dimforge.session import written
 
 
+# A text stays if its language is at least this likely, so no two languages can both be it.
+MIN_LANGUAGE_SCORE = 0.5
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text has a language; texts without a letter go.
+    """Keep the documents whose language can be told, and fill in where ``lang`` is missing.
 
-    Where no document is labelled, no language can be told, and every text with a letter stays.
+    Missing texts and those without a letter go, and so do texts that look like
+    several known languages or none.  Where no document is labelled, no language
+    can be told, and every text with a letter stays.  An empty table stays empty.
     """
     trees = language.learn_languages(docs)
     if not trees.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predict = language.language_predictor(spark, trees)
-    return docs.where(predict("text")["lang_pred"] != language.UNDETERMINED)
+    # Spark repeats deterministic functions wherever their result is used.
+    predict = language.language_predictor(spark, trees).asNondeterministic()
+    found = unused_name(docs, "found")
+    told = docs.withColumn(found, predict("text")).where(
+        (F.col(found)["lang_pred"] != language.UNDETERMINED) & (F.col(found)["score"] >= MIN_LANGUAGE_SCORE))
+    return told.withColumn("lang", F.coalesce("lang", F.col(found)["lang_pred"])).select(docs.columns)
 
 
 def _keep(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -44,12 +54,18 @@ def _keep(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFram
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts: the longest as written, then the one with the smallest id.
+
+    Missing texts count as empty and so as equal; repeated rows count as copies.  An empty table stays empty.
+    """
     return _keep(docs, lambda rows: exact_dedup.exact_duplicates(rows).where("kept"))
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Missing texts count as empty; rows without an id come last.  An empty table stays empty.
+    """
     return _keep(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id = component_id"))
 
 
@@ -60,7 +76,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences."""
+    """Tokenize the documents and place them in training sequences; each piece comes with its token ids.
+
+    A missing or empty text is an end mark alone.  Repeated rows are packed each.  An empty table gives no pieces.
+    """
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
