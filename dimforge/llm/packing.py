@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -177,11 +178,17 @@ class Places:
         return run[:, 2] + rank - run[:, 1], run[:, 3]
 
 
-def _placed(batches: Iterator[pa.RecordBatch], places: Places) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sequence, offset = places(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
-                                         [*batch.schema.names[:-1], "sequence_id", "offset"])
+def _placed(places: Places) -> Callable:
+    """A column function from a piece's length and rank to its ``sequence_id`` and ``offset``.
+
+    Only these two columns go through Python, however long the ids are.
+    """
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def placed(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), places(length.to_numpy(), rank.to_numpy()))))
+
+    return placed
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
@@ -206,9 +213,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     ids = ["ids"] * with_ids
     ranked = pieces.join(first, ["task", "length"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", *ids, (F.col("first") + F.col("nth")).alias("rank"))
-    return ranked.mapInArrow(partial(_placed, places=Places(pack_lengths(counts))),
-                             "doc_id long, piece int, start long, length long, ids_crc32 long, "
-                             + "ids array<int>, " * with_ids + "sequence_id long, offset long")
+    place = _placed(Places(pack_lengths(counts)))("length", "rank").alias("place")
+    return ranked.select(*ranked.columns[:-1], place).select(*ranked.columns[:-1], "place.sequence_id", "place.offset")
 
 
 def pack_all_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
