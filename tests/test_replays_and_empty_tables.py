@@ -74,7 +74,9 @@ def test_daily_load_stops_when_a_column_is_missing(spark, small_dir):
 
 
 def _lookups(df):
-    return df._jdf.queryExecution().optimizedPlan().toString().count("__key_")
+    """Lookups by a join and in a map."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan.count("__key_") + plan.count("element_at(map(")
 
 
 def test_reports_look_up_only_the_codes_they_show(spark, small_dir):
