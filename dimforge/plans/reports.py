@@ -19,7 +19,7 @@ from dimforge.functions.translate import CodeBook
 from dimforge.operators.quality import column_profile, count_if
 from dimforge.plans.branch import branch_rows
 from dimforge.plans.client import CLIENT_COLUMNS, CLIENT_MASTER_SQL, TRANSLATED_COLUMNS, client_master_rows
-from dimforge.session import checked_broadcast
+from dimforge.session import checked_broadcast, written
 from dimforge.sources.staging import Staging
 
 
@@ -158,11 +158,14 @@ def client_audit_sample(spark: SparkSession, staging_dir: str, seed: int = 17, p
     sizes = clients.groupBy(F.col("branch_id").alias("size_branch")).agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.withColumn("k", F.greatest(F.lit(1), F.round(F.col("n") / per).cast("bigint")))
     sizes = sizes.withColumn("t", F.least(F.lit(1.0), (F.col("k") + 4 * F.sqrt("k") + 8) / F.col("n")))
+    # One row per branch: broadcast, so that the clients of a hot branch stay where they are.
+    sizes = checked_broadcast(written(sizes, "branch-sizes"))
     keyed = clients.join(sizes, F.col("branch_id").eqNullSafe(F.col("size_branch"))).drop("size_branch")
     short = (keyed.groupBy(F.col("branch_id").alias("short_branch"))
                   .agg(F.count(F.when(F.col("u") < F.col("t"), 1)).alias("m"), F.first("k").alias("k2"))
                   .where(F.col("m") < F.col("k2"))
                   .select("short_branch", F.lit(True).alias("short")))
+    short = checked_broadcast(written(short, "short-samples"))
     keyed = (keyed.join(short, F.col("branch_id").eqNullSafe(F.col("short_branch")), "left")
                   .where(F.col("short").isNotNull() | (F.col("u") < F.col("t"))))
     ranked = keyed.withColumn("pos", F.row_number().over(
