@@ -152,23 +152,30 @@ TRANSLATED_COLUMNS = ("client_type", "id_type", "gender", "profession_code", "na
                       "assetmanagetype", "addr_province", "addr_city")
 
 
-def client_master_rows(staging: Staging, book: CodeBook, columns: Sequence[str] = CLIENT_COLUMNS) -> DataFrame:
-    """The client master's ``columns``, by default all 50, one row per join match.
+def merged_rows(joined: DataFrame, book: CodeBook, columns: Sequence[str] = CLIENT_COLUMNS,
+                carried: Sequence[str] = ()) -> DataFrame:
+    """The client master's ``columns`` from rows that hold all sources, whose names are prefixed by source.
 
-    Only the codes among them are looked up.
+    Only the codes among them are looked up.  The ``carried`` columns of
+    ``joined`` follow as they are.
     """
-    joined = client_joined(staging)
     plain = {name: expr for name, expr in _plain_fields().items() if name in columns}
     codes = [field for field in _code_fields() if field[0] in columns]
     merged = joined.select(
         *[expr.alias(name) for name, expr in plain.items()],
         *[expr.alias(f"raw_{name}") for name, expr, _ in codes],
+        *carried,
     )
     translated = book.translate(merged, [
         (name, F.col(f"raw_{name}"), CODE_SYSTEM, DOMAIN_PREFIX + domain)
         for name, _, domain in codes
     ])
-    return translated.select(*columns)
+    return translated.select(*columns, *carried)
+
+
+def client_master_rows(staging: Staging, book: CodeBook, columns: Sequence[str] = CLIENT_COLUMNS) -> DataFrame:
+    """The client master's ``columns``, by default all 50, one row per join match."""
+    return merged_rows(client_joined(staging), book, columns)
 
 
 def client_master_with_date(staging: Staging, book: CodeBook, ds_date: str | None) -> DataFrame:
