@@ -54,15 +54,19 @@ _BRACKETED = re.compile(r"[\[({<]\s*(?:(?P<at>at|arroba|arobase|@)|dot|point|pun
 _SIGNS = (("at", "(?:dot|punkt)"), ("arobase", "point"), ("arroba", "punto"))
 _HOST = r"[A-Za-z0-9-]+(?:\s+{0}\s+[A-Za-z0-9-]+)*\s+{0}\s+[A-Za-z]{{2,}}\b"
 _NAMED_HOSTS = "|".join(_HOST.format(dot) for _, dot in _SIGNS)
+# An address has at most 64 characters before its "@", so at most 31 dots part them.
+_NAME_CHARS, _NAME_DOTS = 64, 31
 # "name@host dot end", "first dot last at host dot end"; a set of characters in front makes the search quick.
 _WORDED = re.compile(rf"[@\s](?:(?<=@)(?:{_NAMED_HOSTS})|(?<=\s)(?:" + "|".join(
-    rf"(?:{dot}\s+[A-Za-z0-9_+-]+\s+){{0,4}}{at}\s+{_HOST.format(dot)}" for at, dot in _SIGNS) + "))", re.IGNORECASE)
+    rf"(?:{dot}\s+[A-Za-z0-9_+-]+\s+){{0,{_NAME_DOTS}}}{at}\s+{_HOST.format(dot)}"
+    for at, dot in _SIGNS) + "))", re.IGNORECASE)
 # "192 dot 168 dot 0 dot 1", from the last figure before the first sign.
 _WORDED_FIGURES = re.compile(r"[0-9](?:\s+(?:dot|punkt|point|punto)\s+[0-9]{1,3}){3}\b", re.IGNORECASE)
-# "name @ host.end", and "first.last at host.end", whose first part can't be a word of a sentence.
-_SPACED = re.compile(r"\s(?:@|[Aa][Tt])\s+(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b")
-_COMPOUND = re.compile(r"[A-Za-z0-9][._+][A-Za-z][A-Za-z0-9]*\s*$")
-_COMPOUND_CHARS = 64
+# "name @ host.end", and "first.last at host.end", whose first part can't be a word of a sentence.  Code and
+# web pages are written about in the same way, so hosts of pages, names of files and other endings don't count.
+_END = r"(?:com|org|net|edu|gov|mil|info|biz|(?!py|rs|sh|md|cc)[a-z]{2})(?![\w-]|\.\w)"
+_SPACED = re.compile(rf"\s(?:@|at)\s+(?!(?:www|docs?|api|wiki|blog|help)\.)(?:[a-z0-9-]+\.)+{_END}", re.IGNORECASE)
+_COMPOUND = re.compile(r"[A-Za-z][0-9]*[._+][A-Za-z][A-Za-z0-9]*$")
 _WORDED_PART = re.compile(r"\s(?:(?P<at>at|arobase|arroba|@)|dot|punkt|point|punto)\s", re.IGNORECASE)
 # Figures with letters among them that look like 0 or 1.
 _BLENDED = re.compile(r"(?<!\w)(?=[OoIl]*[0-9])(?=[0-9]*[OoIl])[0-9OoIl]+(?!\w)")
@@ -159,8 +163,8 @@ def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
         yield *_with_spaces(text, *match.span()), "@" if match["at"] else "."
     worded = [*_WORDED.finditer(text), *_WORDED_FIGURES.finditer(text)]
     for match in _SPACED.finditer(text):
-        start = match.start()
-        if text[start + 1] == "@" or _COMPOUND.search(text, max(start - _COMPOUND_CHARS, 0), start):
+        name_end, _ = _with_spaces(text, match.start(), match.start())
+        if text[match.start() + 1] == "@" or _COMPOUND.search(text, max(name_end - _NAME_CHARS, 0), name_end):
             worded.append(match)
     for match in worded:
         for part in _WORDED_PART.finditer(text, *match.span()):

@@ -130,6 +130,7 @@ def _without_repeats(rows):
 
 def test_repeated_passages(odd_docs, odd_rows, monkeypatch):
     want = _without_repeats(odd_rows)
+    monkeypatch.setattr(passages, "PARTITION_BYTES", sum(len((text or "").encode()) for _, text in odd_rows) // 20)
     rows = passages.remove_repeated_passages(odd_docs).collect()
     assert {row.doc_id: (bytes(row.kept), row.n_spans) for row in rows} == want
     assert sum(row.n_removed for row in rows) > 10_000

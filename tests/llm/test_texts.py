@@ -131,6 +131,11 @@ def test_plain_identifiers_match_their_patterns():
     ("at a point in time, at the dot", "at a point in time, at the dot"),
     ("by ann dot b at mail dot org or ann.b at mail.org", "by [EMAIL] or [EMAIL]"),
     ("ann @ mail.org, ann@mail dot org", "[EMAIL], [EMAIL]"),
+    ("a dot b dot c dot d dot e dot f dot g at mail dot org", "[EMAIL]"),
+    ("ann." + "b" * 59 + " " * 70 + "at mail.org", "[EMAIL]"),
+    ("see fn.call at module.path, 4.a at python.org and os.walk at docs.python.org",
+     "see fn.call at module.path, 4.a at python.org and os.walk at docs.python.org"),
+    ("run.me at main.py, x @ self.weight, a.b at c.io.path", "run.me at main.py, x @ self.weight, a.b at c.io.path"),
     ("look at mail.org: 5 @ 1.50, 2 at 3.5 in 10l", "look at mail.org: 5 @ 1.50, 2 at 3.5 in 10l"),
     ("192 dot 168 dot 0 dot 1 and l92.168.O.1", "[IP] and l92.168.O.1"),
     ("4III 1111\u00a01111\u20131111", "[CARD]"),
