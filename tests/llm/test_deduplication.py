@@ -136,6 +136,18 @@ def test_repeated_passages(odd_docs, odd_rows, monkeypatch):
     assert sum(row.n_removed for row in rows) > 10_000
 
 
+def test_passages_shuffle_the_texts_once(spark, odd_rows, tmp_path):
+    spark.createDataFrame(odd_rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = passages.remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
+        found.collect()
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_long_texts_are_parsed_in_parts_and_common_triggers_by_passage():
     text = np.frombuffer(np.random.default_rng(4).bytes(5000), np.uint8)
     data = np.concatenate([text, text[1000:1400]])
