@@ -310,6 +310,13 @@ def test_best_segmentations_equal_all_paths(text, model_path):
         assert lattice.decode(ids) == text == model.decode(np.frombuffer(ids, "<u4").tolist())
 
 
+def test_segmented_documents_have_their_ids(spark, odd_docs, odd_rows, model_path, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = segmentation.segment_documents(spark, str(tmp_path)).select(
+        "doc_id", segmentation.decoded_texts(model_path)("ids")).collect()
+    assert dict(map(tuple, rows)) == {i: text or "" for i, text in odd_rows}
+
+
 def test_segmented_odd_texts(odd_docs, odd_rows, no_docs, model_path):
     rows = segmentation.segment_texts(odd_docs, model_path).collect()
     assert len(rows) == len(odd_rows) and all(row.restored for row in rows)
