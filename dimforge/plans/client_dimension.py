@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from dimforge.functions.text import PROFILE_WHITESPACE, bare
 from dimforge.functions.translate import CodeBook
-from dimforge.operators.assemble import home_currency
+from dimforge.operators.assemble import home_currency, hot_keys
 from dimforge.operators.captures import versions
 from dimforge.plans.branch import ensure_target
 from dimforge.plans.client import CLIENT_COLUMNS, CLIENT_MASTER_SQL, CLIENT_SCHEMA, merged_rows
@@ -28,16 +28,15 @@ from dimforge.sources.staging import STAGING_COLUMNS, Staging, require_columns
 SOURCES = {"ctp_investor": "m", "cap_investor": "c", "investor_property": "s", "investor_ex": "a",
            "trading_account": "t", "investor_edu": "e"}
 REQUIRED = ("m", "s")
+# The captures of a client with at least this many are spread over tasks by day.
+BUSY_CAPTURES = 1_000_000
 HISTORY_SCHEMA = T.StructType([
     *CLIENT_SCHEMA.fields, T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
     T.StructField("is_current", T.BooleanType())])
 
 
-def capture_times(staging: Staging) -> DataFrame:
-    """One row per client and time of a capture, with what each source captured then, NULL for nothing.
-
-    Of rows that a source captured at the same time the greater one counts.
-    """
+def source_captures(staging: Staging) -> DataFrame:
+    """The captures of all sources: client, time, and the values in the column of their source."""
     parts = []
     for source, name in SOURCES.items():
         rows = staging[CAPTURE_TABLES[source]]
@@ -47,8 +46,15 @@ def capture_times(staging: Staging) -> DataFrame:
         values = F.struct(*[column for column in others if column != "ods_load_ts"])
         parts.append(rows.select(bare(key).alias("client_id"), F.col("ods_load_ts").alias("load_ts"), values.alias(name))
                      .where("client_id IS NOT NULL"))
-    union = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return union.groupBy("client_id", "load_ts").agg(*[F.max(name).alias(name) for name in SOURCES.values()])
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def capture_times(captures: DataFrame) -> DataFrame:
+    """One row per client and time of a capture, with what each source captured then, NULL for nothing.
+
+    Of rows that a source captured at the same time the greater one counts.
+    """
+    return captures.groupBy("client_id", "load_ts").agg(*[F.max(name).alias(name) for name in SOURCES.values()])
 
 
 def known_rows(times: DataFrame) -> DataFrame:
@@ -71,15 +77,37 @@ def known_rows(times: DataFrame) -> DataFrame:
         "client_id", "load_ts", *[F.coalesce(name, f"earlier_{name}").alias(name) for name in names])
 
 
-def client_states(staging: Staging, book: CodeBook) -> DataFrame:
-    """The merged client at every time of a capture from which both required sources know it, as of ``load_ts``."""
-    known = known_rows(written(capture_times(staging), "client-captures"))
+def client_states(known: DataFrame, book: CodeBook) -> DataFrame:
+    """The merged client at every time from which both required sources know it, as of ``load_ts``.
+
+    ``source_id`` is the client's id as it is in ``known``.
+    """
     for name in REQUIRED:
         known = known.where(F.col(name).isNotNull())
-    joined = known.select("load_ts", F.col("client_id").alias("m_investorid"), *[
+    joined = known.select("load_ts", F.col("client_id").alias("source_id"), F.col("client_id").alias("m_investorid"), *[
         F.col(f"{name}.{column}").alias(f"{name}_{column}") for source, name in SOURCES.items()
         for column in STAGING_COLUMNS[source][1:] if column != "ods_load_ts"])
-    return merged_rows(joined, book, carried=["load_ts"])
+    return merged_rows(joined, book, carried=["load_ts", "source_id"])
+
+
+def history_in_order(captures: DataFrame, book: CodeBook) -> DataFrame:
+    """The history of clients whose captures fit a task: one shuffle brings those of a client together, in order."""
+    by_time = Window.partitionBy("client_id").orderBy("load_ts")
+    known = capture_times(captures.repartition("client_id")).select(
+        "client_id", "load_ts", *[F.last(name, ignorenulls=True).over(by_time).alias(name) for name in SOURCES.values()])
+    by_time = Window.partitionBy("source_id").orderBy("load_ts")
+    values = F.struct(*CLIENT_COLUMNS)
+    starts = (client_states(known, book).withColumn("before", F.lag(values).over(by_time))
+              .where(~values.eqNullSafe(F.col("before"))))
+    return (starts.withColumn("valid_to", F.lead("load_ts").over(by_time))
+            .select(*CLIENT_COLUMNS, F.col("load_ts").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
+
+
+def history_by_day(captures: DataFrame, book: CodeBook) -> DataFrame:
+    """The same history for very busy clients, put together from their days."""
+    known = known_rows(written(capture_times(captures), "client-captures"))
+    return versions(written(client_states(known, book), "client-states"), names=CLIENT_COLUMNS[1:])
 
 
 def client_dimension_history(spark: SparkSession, staging_dir: str, target: str = "client_dimension_history") -> DataFrame:
@@ -89,8 +117,12 @@ def client_dimension_history(spark: SparkSession, staging_dir: str, target: str
     """
     require_columns(spark, staging_dir, [*CAPTURE_TABLES.values(), "code_book"])
     staging = Staging(spark, staging_dir)
-    states = written(client_states(staging, CodeBook(staging["code_book"])), "client-states")
-    history = versions(states.withColumn("source_id", F.col("client_id")), names=CLIENT_COLUMNS[1:])
+    captures, book = source_captures(staging), CodeBook(staging["code_book"])
+    busy = hot_keys(captures, "client_id", BUSY_CAPTURES)
+    is_busy = F.col("client_id").isin(busy)
+    history = history_in_order(captures.where(~is_busy) if busy else captures, book)
+    if busy:
+        history = history.unionByName(history_by_day(captures.where(is_busy), book))
     ensure_target(spark, target, HISTORY_SCHEMA)
     catalog.replace_atomically(history, target, f"{work_root(spark)}/versions/{target}")
     return spark.table(target)
