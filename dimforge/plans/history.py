@@ -19,7 +19,7 @@ from dimforge.operators.captures import (KEYED_SCHEMA, TRACKED_NAMES, as_latest_
                                          latest_per_key, versions)
 from dimforge.functions.text import strip
 from dimforge.operators.intervals import overlaps
-from dimforge.session import fresh_name, fresh_path
+from dimforge.session import fresh_name, fresh_path, written
 from dimforge.sources.batches import BatchTable
 from dimforge.sources.staging import read_staging
 
@@ -67,15 +67,17 @@ def frozen_periods(status: DataFrame) -> DataFrame:
 
 def frozen_period_overlap(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Client versions that were valid in a frozen period, and whether they began in it as a change."""
-    history = (versions(captures(read_staging(spark, staging_dir, "ctp_investor")))
-               .select("client_id", F.col("valid_from").alias("start"), F.col("valid_to").alias("end")))
+    history = written(versions(captures(read_staging(spark, staging_dir, "ctp_investor")))
+                      .select("client_id", F.col("valid_from").alias("start"), F.col("valid_to").alias("end")), "history")
     # Of versions that start together, the one that ends at once is the earlier.
     first = history.groupBy("client_id").agg(F.min(F.struct(
         "start", F.col("end").isNull().alias("open"), "end")).alias("first"))
     marked = history.join(first, "client_id").select(
         "client_id", "start", "end", (~F.struct("start", F.col("end").isNull().alias("open"), "end")
                                       .eqNullSafe(F.col("first"))).alias("is_change"))
-    found = overlaps(marked, frozen_periods(read_staging(spark, staging_dir, "investor_property")), "client_id")
+    # The join reads each side several times, so the spans are written before it.
+    frozen = frozen_periods(read_staging(spark, staging_dir, "investor_property"))
+    found = overlaps(written(marked, "client-versions"), written(frozen, "frozen-periods"), "client_id")
     return found.select(
         "client_id", F.col("left.start").alias("valid_from"), F.col("left.end").alias("valid_to"),
         F.col("right.start").alias("frozen_from"), F.col("right.end").alias("frozen_to"),

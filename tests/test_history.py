@@ -69,3 +69,9 @@ def test_merging_twice_changes_nothing(spark, data_dir):
 
     once = spark_rows(history.client_master_upsert(spark, f"{data_dir}/odd", target="client_latest_twice"))
     assert spark_rows(history.client_master_upsert(spark, f"{data_dir}/odd", target="client_latest_twice")) == once
+
+
+def test_frozen_periods_join_written_spans(spark, small_dir):
+    files = history.frozen_period_overlap(spark, small_dir).inputFiles()
+    assert any("client-versions" in file for file in files)
+    assert not any("ctp_investor" in file or "investor_property" in file for file in files)
