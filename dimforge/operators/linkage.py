@@ -5,6 +5,9 @@ Steps that know nothing of a particular table:
 * ``shared_values`` reduces the people who hold a value to one row: their number
   and the first and last of them.
 
+* ``sharing_with_others`` leaves out all whose values nobody else has, which are
+  most, before whole rows are shuffled.
+
 * ``candidates`` finds the people that a record has to be compared with.  A value
   that few people hold leads to each of them.  The holders of a common value are
   narrowed down by the record's other fields, so that the best match is among the
@@ -46,6 +49,31 @@ def shared_values(people: DataFrame, key: str, kinds: dict[str, list[str]]) -> D
         F.min(_person(people, key)).alias("first"), F.max(_person(people, key)).alias("last"))
 
 
+def sharing_with_others(records: DataFrame, people: DataFrame, own: Column, key: str,
+                        kinds: dict[str, list[str]]) -> tuple[DataFrame, DataFrame]:
+    """The ``records`` and ``people`` without those who can't match anyone of another id.
+
+    ``own`` is the id of the person that a record belongs to, NULL if unknown.  All
+    who hold a value of ``kinds`` that a record shares with someone else stay, so
+    such a value keeps its number of holders.  Only hashes of values are compared:
+    equal hashes of different values keep someone in vain, but lose nobody.
+    """
+    fields = sorted({field for names in kinds.values() for field in names})
+    held = written(with_values(
+        records.select(own.alias("owner"), F.lit(True).alias("recorded"), *fields).union(
+            people.select(key, F.lit(False), *fields)), kinds)
+        .select(F.xxhash64("kind", "value").alias("hash"), "owner", "recorded"), "held-values")
+    shared = (held.groupBy("hash").agg(
+        F.bool_or("recorded").alias("in_records"), F.bool_or(~F.col("recorded")).alias("in_people"),
+        (F.bool_or(F.col("owner").isNull()) | (F.min("owner") < F.max("owner"))).alias("by_several"))
+        .where("in_records AND in_people AND by_several").select("hash"))
+    sharers = written(held.join(written(shared, "shared-hashes"), "hash").select(F.col("owner").alias("sharer"))
+                      .where("sharer IS NOT NULL").distinct(), "sharers")
+    kept = records.where(own.isNull()).union(records.join(sharers, own == F.col("sharer"), "left_semi"))
+    return (written(kept, "sharing-records"),
+            written(people.join(sharers, F.col(key) == F.col("sharer"), "left_semi"), "sharing-people"))
+
+
 def _person(people: DataFrame, key: str) -> Column:
     return F.struct(key, *[column for column in people.columns if column != key])
 

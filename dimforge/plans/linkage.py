@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.text import PROFILE_WHITESPACE, bare
 from dimforge.operators.components import connected_components
-from dimforge.operators.linkage import candidates, learn_agreement, match_weight, with_values
+from dimforge.operators.linkage import candidates, learn_agreement, match_weight, sharing_with_others, with_values
 from dimforge.operators.quality import union_all
 from dimforge.operators.similar import similar_pairs
 from dimforge.session import written
@@ -65,8 +65,11 @@ def client_identity_linkage(spark: SparkSession, staging_dir: str) -> DataFrame:
 
     records = staging["cap_investor"].select("investorid", "ods_load_ts",
                                              *[bare(field).alias(field) for field in PERSON_FIELDS]).distinct()
+    records, people = sharing_with_others(written(records, "override-records"),
+                                          written(master_people(staging), "master-people"),
+                                          bare("investorid"), "client_id", IDENTIFYING)
     own_id = F.coalesce(bare("investorid"), F.lit(""))
-    pairs = (candidates(records, master_people(staging), "client_id", IDENTIFYING, PERSON_FIELDS)
+    pairs = (candidates(records, people, "client_id", IDENTIFYING, PERSON_FIELDS)
              .where(F.col("person.client_id") != own_id))
 
     compared = agreements("", "person.")

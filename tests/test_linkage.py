@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.text import PROFILE_WHITESPACE
 from dimforge.operators.components import connected_components
-from dimforge.operators.linkage import candidates, learn_agreement, match_weight, shared_values
+from dimforge.operators.linkage import candidates, learn_agreement, match_weight, shared_values, sharing_with_others
 from dimforge.plans import linkage
 from dimforge.sources.staging import Staging
 
@@ -79,6 +79,14 @@ def test_the_match_among_many_holders_is_found(spark, n_people):
     assert len(rows) < 60 and {row.holders for row in rows if row.kind == "mobile"} == {n_people}
 
 
+def test_those_who_share_no_value_with_others_are_left_out(spark):
+    """Made-up people: a and b share a phone, c has one of its own, and d's is on a record without an id."""
+    people = spark.createDataFrame([("a", "1"), ("b", "1"), ("c", "3"), ("d", "4"), ("e", None)], "id string, phone string")
+    records = spark.createDataFrame([("a", "1"), ("c", "3"), (None, "4"), ("f", "5")], "own string, phone string")
+    kept = sharing_with_others(records, people, F.col("own"), "id", {"phone": ["phone"]})
+    assert [sorted(map(str, (row[0] for row in rows.collect()))) for rows in kept] == [["None", "a"], ["a", "b", "d"]]
+
+
 def test_holders_of_a_common_value_are_spread(spark):
     people = spark.range(30_000).select(F.lit("mobile").alias("kind"), F.format_string("%05d", "id").alias("client_id"),
                                         F.when(F.col("id") % 3 == 0, "shared").otherwise(F.col("id").cast("string")).alias("value"))
