@@ -20,7 +20,7 @@ from dimforge.functions.translate import CodeBook
 from dimforge.plans.branch import BRANCH_SCHEMA, branch_rows, ensure_target
 from dimforge.plans.client import CLIENT_MASTER_SQL, CLIENT_SCHEMA, client_master_rows
 from dimforge.plans.loads import CODE_BOOK_SCHEMA
-from dimforge.session import fresh_path
+from dimforge.session import fresh_path, written
 from dimforge.sources import catalog
 from dimforge.sources.staging import CLIENT_TABLES, Staging, require_columns
 
@@ -68,23 +68,31 @@ class DailyRun:
                 if (ds_date, int(run)) not in ({latest} if target == "code_book" else shown):
                     self.spark.sql(f"ALTER TABLE {self._loads(target)} DROP PARTITION (ds_date = '{ds_date}', run = {run})")
 
-    def load(self, ds_date: str) -> None:
-        """Load one business date in place of what the targets showed for it."""
+    def prepare(self, n_loads: int = 1) -> list[tuple[str, int, int, DataFrame]]:
+        """Per target the rows read and dropped, and the rows to load, from the staging tables as they are now.
+
+        For several loads the client rows are written first, so the sources are joined once.
+        """
         require_columns(self.spark, self.staging_dir, [*CLIENT_TABLES, "department", "code_book"])
-        self.remove_hidden()
         staging = Staging(self.spark, self.staging_dir)
         book = CodeBook(staging["code_book"])
         master = staging["ctp_investor"]
         dropped = master.join(staging["investor_property"], "investorid", "left_anti").count()
+        clients = client_master_rows(staging, book)
+        return [("code_book", staging["code_book"].count(), 0, book.clean),
+                ("branch", staging["department"].count(), 0, branch_rows(staging["department"])),
+                ("client", master.count(), dropped, written(clients, "client-rows") if n_loads > 1 else clients)]
+
+    def load(self, ds_date: str, prepared: list[tuple[str, int, int, DataFrame]]) -> None:
+        """Load the ``prepared`` rows for one business date in place of what the targets showed for it."""
+        self.remove_hidden()
         last = self.spark.table(self.log).agg(F.max("run")).first()[0] or 0
         run, log = max(last + 1, time.time_ns() // 1000), []
-        for target, source, lost, rows in [("code_book", staging["code_book"], 0, book.clean),
-                                           ("branch", staging["department"], 0, branch_rows(staging["department"])),
-                                           ("client", master, dropped, client_master_rows(staging, book))]:
+        for target, read, dropped, rows in prepared:
             stamped = rows.withColumns({"ds_date": F.lit(ds_date), "run": F.lit(run)})
             catalog.load(stamped, self._loads(target), "append")
             loaded = self.spark.table(self._loads(target)).where(F.col("run") == run).count()
-            log.append((target, source.count(), lost, loaded, run))
+            log.append((target, read, dropped, loaded, run))
         folder = fresh_path(self.spark, f"daily/{self.log}")
         self.spark.createDataFrame(log, T.StructType(LOG_SCHEMA.fields[:-1])).coalesce(1).write.parquet(folder)
         catalog.point_to(self.spark, self.log, folder, f"ds_date={ds_date}")
@@ -96,8 +104,9 @@ def warehouse_daily_run(spark: SparkSession, staging_dir: str,
                         prefix: str = "warehouse") -> DataFrame:
     """Load the business dates in order and return the run log: rows read, dropped and loaded per target."""
     run = DailyRun(spark, staging_dir, prefix)
+    prepared = run.prepare(len(dates))
     for ds_date in dates:
-        run.load(ds_date)
+        run.load(ds_date, prepared)
     return spark.table(run.log).select("ds_date", "target", "rows_read", "rows_dropped", "rows_loaded")
 
 

@@ -63,6 +63,16 @@ def test_a_stopped_run_changes_all_or_nothing(spark, small_dir, medium_dir, monk
     assert _contents(spark, prefix)[:3] == before[:3] and _loads(spark, prefix) == [(1, 1)] * 3
 
 
+def test_the_sources_are_joined_once_for_all_dates(spark, small_dir, monkeypatch):
+    calls, original = [], warehouse.client_master_rows
+    monkeypatch.setattr(warehouse, "client_master_rows", lambda *args: calls.append(args) or original(*args))
+    prefix = fresh_name("daily")
+    warehouse.warehouse_daily_run(spark, small_dir, prefix=prefix)
+    assert len(calls) == 1
+    per_date = spark.table(f"{prefix}_client").groupBy("ds_date").count().collect()
+    assert len(per_date) == 2 and per_date[0]["count"] == per_date[1]["count"] > 0
+
+
 def test_a_missing_column_stops_the_run(spark, small_dir):
     folder, prefix = fresh_path(spark, "without-education"), fresh_name("daily")
     for name in os.listdir(small_dir):
