@@ -218,18 +218,20 @@ def client_master_daily_load(spark: SparkSession, staging_dir: str,
     return spark.table(target).select(*CLIENT_COLUMNS, "ds_date")
 
 
-def client_master_replace(spark: SparkSession, staging_dir: str, target: str) -> DataFrame:
+def client_master_replace(spark: SparkSession, staging_dir: str, target: str,
+                          prepared: DataFrame | None = None) -> DataFrame:
     """Replace the client target atomically (write a new version, then switch).
 
     A run stopped part way leaves the target as it was; running again ends as
-    one clean run, with no partial or repeated rows.
+    one clean run, with no partial or repeated rows.  If the stopped run had
+    written its ``prepared`` client rows, the next one needs no join for them.
     """
     require_columns(spark, staging_dir, CLIENT_TABLES + ["code_book"])
-    staging = Staging(spark, staging_dir)
-    book = CodeBook(staging["code_book"])
     ensure_target(spark, target, CLIENT_SCHEMA)
-    catalog.replace_atomically(client_master_rows(staging, book), target,
-                               f"{work_root(spark)}/versions/{target}")
+    if prepared is None:
+        staging = Staging(spark, staging_dir)
+        prepared = client_master_rows(staging, CodeBook(staging["code_book"]))
+    catalog.replace_atomically(prepared, target, f"{work_root(spark)}/versions/{target}")
     return spark.table(target)
 
 
