@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import PROFILE_WHITESPACE
-from dimforge.operators import intervals
+from dimforge.operators import intervals, similar
 from dimforge.operators.coarsening import least_coarsening
 from dimforge.operators.similar import similar_pairs
 from dimforge.plans import client_views, history, linkage, streams
@@ -108,6 +108,16 @@ def test_similar_strings_of_all_lengths(spark):
     assert len(want) > 100 and sorted(found) == sorted(want)
 
 
+def test_strings_one_edit_apart_are_joined_without_comparing(spark, monkeypatch):
+    """Many names end alike; only those long enough for two edits are compared one by one."""
+    compared, original = [], similar._some_edits_apart
+    monkeypatch.setattr(similar, "_some_edits_apart", lambda strings, *rest: compared.append(strings) or original(strings, *rest))
+    names = [f"{number:04d} Trading Co" for number in range(0, 3000, 7)] + ["x" * 18, "x" * 20]
+    found = similar_pairs(spark.createDataFrame([(name,) for name in names], "name string"), "name").collect()
+    assert {tuple(row) for row in found} == _similar(names)
+    assert {row.name for row in compared[0].collect()} == {"x" * 18, "x" * 20}
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_frozen_periods_match_sql(spark, data_dir, matches_sql, tables):
     matches_sql(history.frozen_period_overlap(spark, f"{data_dir}/{tables}"), history.FROZEN_PERIOD_OVERLAP_SQL,
