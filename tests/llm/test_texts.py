@@ -310,6 +310,15 @@ def test_best_segmentations_equal_all_paths(text, model_path):
         assert lattice.decode(ids) == text == model.decode(np.frombuffer(ids, "<u4").tolist())
 
 
+@pytest.mark.parametrize("unit", ["▁thethe", "▁☃☃", "ation", "▁é☃a", "a"])
+def test_a_unit_knows_its_best_path_and_what_the_next_one_loses(unit, model_path):
+    lattice = segmentation.PieceLattice(model_path)
+    scores = sorted((score for score, _ in _all_paths(lattice, unit)), reverse=True)
+    loss, score, ids = lattice.known[unit]
+    assert score == scores[0] and (score, ids) in _all_paths(lattice, unit)
+    assert loss == (scores[0] - scores[1] if len(scores) > 1 else np.inf)
+
+
 def test_segmented_documents_have_their_ids(spark, odd_docs, odd_rows, model_path, tmp_path):
     odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = segmentation.segment_documents(spark, str(tmp_path)).select(
