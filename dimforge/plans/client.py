@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from dimforge.functions.text import equals_then, first_non_null, pick, strip
 from dimforge.functions.translate import CodeBook
 from dimforge.operators.assemble import Side, assemble, cleaned_side, home_currency_accounts
+from dimforge.operators.membership import KeySet
 from dimforge.plans.branch import business_date, ensure_target
 from dimforge.session import ensure_checkpoint_dir, work_root, written
 from dimforge.sources import catalog
@@ -397,14 +398,20 @@ class _SinceStaging(Staging):
 
 
 class _KeyedStaging(Staging):
-    """Staging tables restricted to the rows of some stripped client ids."""
+    """Staging tables cut down to some stripped client ids before they are joined.
 
-    def __init__(self, base: Staging, keys: DataFrame):
+    The master has only rows of these clients.  The other tables may have a few
+    more, which find no master row.
+    """
+
+    def __init__(self, base: Staging, clients: KeySet, mistaken: DataFrame):
         super().__init__(base.spark, base.staging_dir)
-        self._base, self._keys = base, keys
+        self._base, self._clients, self._mistaken = base, clients, mistaken
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._base[name].join(self._keys, strip(KEY_COLUMNS[name]) == F.col("changed_id"), "left_semi")
+        rows, key = self._base[name], strip(KEY_COLUMNS[name])
+        return (self._clients.within(rows, key, self._mistaken) if name == "ctp_investor"
+                else self._clients.likely(rows, key))
 
 
 def changed_clients(staging: Staging, cutoff) -> DataFrame:
@@ -421,15 +428,16 @@ def changed_clients(staging: Staging, cutoff) -> DataFrame:
 def client_master_merge_changed(staging: Staging, book: CodeBook, target: str, cutoff) -> None:
     """Recompute the rows of clients captured since ``cutoff`` and swap them into ``target``.
 
-    Every source is cut down to the changed clients before it is joined; the
-    target's other rows are kept as they are.  The merged contents replace the
-    target in one catalog switch.
+    Every source is cut down to the changed clients before it is shuffled for
+    the joins; the target's other rows are kept as they are, without a shuffle.
+    The merged contents replace the target in one catalog switch.
     """
     spark = staging.spark
-    changed = written(changed_clients(staging, cutoff), "changed-clients")
-    recomputed = client_master_rows(_KeyedStaging(staging, changed), book)
+    changed = KeySet(written(changed_clients(staging, cutoff), "changed-clients"))
     current = spark.table(target)
-    kept = current.join(changed, current["client_id"] == changed["changed_id"], "left_anti")
+    mistaken = changed.mistaken(current.select("client_id").union(staging["ctp_investor"].select(strip("investorid"))))
+    recomputed = client_master_rows(_KeyedStaging(staging, changed, mistaken), book)
+    kept = changed.outside(current, F.col("client_id"), mistaken)
     catalog.replace_atomically(kept.unionByName(recomputed), target, f"{work_root(spark)}/versions/{target}")
 
 
